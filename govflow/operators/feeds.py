@@ -65,9 +65,11 @@ def line_stats(lines: DataFrame) -> DataFrame:
     )
 
 
-def expected_columns(kind: Column) -> Column:
-    return F.when(kind == F.lit(DC), F.array(*[F.lit(c) for c in DC_COLUMNS])) \
-        .when(kind == F.lit(PTT), F.array(*[F.lit(c) for c in PTT_COLUMNS]))
+def expected_table(spark) -> DataFrame:
+    """Lower-cased expected header names per feed kind (a two-row lookup)."""
+    return spark.createDataFrame(
+        [(DC, [c.lower() for c in DC_COLUMNS]), (PTT, [c.lower() for c in PTT_COLUMNS])],
+        "kind string, expected array<string>")
 
 
 def validate_headers(classified: DataFrame, lines: DataFrame) -> DataFrame:
@@ -80,26 +82,27 @@ def validate_headers(classified: DataFrame, lines: DataFrame) -> DataFrame:
     """
     feeds = classified.filter(F.col("kind").isin(DC, PTT)) \
         .select("feed_id", "kind", "received_at", "object_name", "bucket", "file_name")
+    expected = F.broadcast(expected_table(classified.sparkSession))
     stats = line_stats(lines)
-    joined = feeds.join(stats, "feed_id", "left")
+    joined = feeds.join(expected, "kind").join(stats, "feed_id", "left")
     n_lines = F.coalesce(F.col("n_lines"), F.lit(0))
     empty = (n_lines == 0) | ((n_lines == 1) & (F.col("header_text") == F.lit("")))
-    cells = split_record(F.col("header_text"))
-    lowered = F.transform(cells, lambda c: F.lower(c))
-    expected = F.transform(expected_columns(F.col("kind")), lambda c: F.lower(c))
-    all_present = F.forall(expected, lambda e: F.array_contains(F.col("_lower"), e))
-    status = (F.when(empty, F.lit("EMPTY"))
-              .when((F.size(F.col("_lower")) == F.size(expected)) & all_present, F.lit("VALID"))
-              .otherwise(F.lit("INVALID")))
-    return (joined
-            .withColumn("_lower", F.when(~empty, lowered))
-            .withColumn("status", status)
-            .withColumn("n_columns", F.when(empty, F.lit(0)).otherwise(F.size(F.col("_lower"))).cast("int"))
-            .withColumn("perm", F.when(F.col("status") == "VALID",
-                                       F.transform(expected, lambda e: F.array_position(F.col("_lower"), e) - 1)))
-            .withColumn("n_data", F.coalesce(F.col("n_data"), F.lit(0)).cast("long"))
-            .withColumn("n_lines", n_lines.cast("long"))
-            .drop("_lower", "header_text"))
+    named = joined.select(
+        "*", empty.alias("_empty"),
+        F.when(~empty, F.transform(split_record(F.col("header_text")), lambda c: F.lower(c))).alias("_lower"))
+    valid = (F.size("_lower") == F.size("expected")) & (F.size(F.array_except("expected", "_lower")) == 0)
+    judged = named.select(
+        "*",
+        F.when(F.col("_empty"), F.lit("EMPTY")).when(valid, F.lit("VALID")).otherwise(F.lit("INVALID"))
+        .alias("status"))
+    return judged.select(
+        "feed_id", "kind", "received_at", "object_name", "bucket", "file_name", "status",
+        F.when(F.col("_empty"), F.lit(0)).otherwise(F.size("_lower")).cast("int").alias("n_columns"),
+        F.when(F.col("status") == "VALID",
+               F.transform("expected", lambda e: F.array_position(F.col("_lower"), e).cast("int") - 1))
+        .alias("perm"),
+        F.coalesce(F.col("n_data"), F.lit(0)).cast("long").alias("n_data"),
+        n_lines.cast("long").alias("n_lines"))
 
 
 def feed_records(headers: DataFrame, lines: DataFrame) -> DataFrame:

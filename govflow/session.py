@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+    # Plain JVM case mapping: lower()/upper() are used on ASCII names, and
+    # the ICU tables cost tens of seconds to load on first use.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
