@@ -299,3 +299,107 @@ def dc_ingest_rows(job: FeedJob) -> DataFrame:
         F.when(F.col("_route") == routing.ACCEPTED, F.lit("QUEUED")).otherwise(F.lit("REJECTED_PROJECT"))
         .alias("outcome"), "n_rows")
     return feed_rows.unionByName(split_rows)
+
+
+def dc_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Take DC uploads from arrival to queued splits; returns feed- and split-level outcomes.
+
+    With ``out_dir`` the side outputs are written there as well: raw
+    archive, ledger, split files, quarantine, queue state, history,
+    attempts, stats and trace.  Every side output is overwritten by batch
+    content, so replaying the same arrivals leaves the same files.
+    """
+    job = DeliveryJob(spark, root)
+    rows = dc_ingest_rows(job)
+    if out_dir:
+        write_side_outputs(spark, root, out_dir, "dc")
+    return rows
+
+
+def write_side_outputs(spark: SparkSession, root: str, out_dir: str, kind: str) -> None:
+    """Write the intake and drain side outputs of one batch of arrivals."""
+    from govflow.plans import classification
+    from govflow.sources import sinks
+    job = DeliveryJob(spark, root)
+    sinks.overwrite_parquet(feeds.archive_rows(job.classified, job.lines), f"{out_dir}/archive", ["kind", "feed_id"])
+    sinks.overwrite_parquet(feeds.feed_ledger(job.headers), f"{out_dir}/ledger")
+    if kind == "dc":
+        classification.dc_split_write(spark, root, f"{out_dir}/splits").count()
+    sinks.overwrite_parquet(classification.quarantine_lines(job), f"{out_dir}/quarantine", ["reason", "feed_id"])
+    sinks.overwrite_parquet(queue_enqueue(spark, root), f"{out_dir}/queue_enqueued")
+    sinks.overwrite_parquet(delivery.settle(job.states, job.now_col), f"{out_dir}/queue")
+    sinks.overwrite_parquet(delivery.history_rows(job.states), f"{out_dir}/history")
+    sinks.overwrite_parquet(delivery.attempt_rows(job.states, job.now_col), f"{out_dir}/attempts")
+    sinks.overwrite_parquet(split_stats(spark, root), f"{out_dir}/stats")
+    sinks.overwrite_parquet(trace_step_rows(spark, root), f"{out_dir}/trace")
+
+
+def ptt_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per policy snapshot upload: its intake outcome, data rows and fan-out size."""
+    job = DeliveryJob(spark, root)
+    o = job.outcomes.filter(F.col("kind") == feeds.PTT)
+    pairs = job.fan_out.groupBy("feed_id").agg(F.count(F.lit(1)).alias("_n"))
+    outcome = (F.when(F.col("outcome") == "INVALID", F.lit("INVALID_HEADER"))
+               .when((F.col("outcome") == "VALID") & (F.col("n_data") == 0), F.lit("HEADER_ONLY"))
+               .when(F.col("outcome") == "VALID", F.lit("FANNED_OUT"))
+               .otherwise(F.col("outcome")))
+    res = o.join(pairs, "feed_id", "left").select(
+        "feed_id", outcome.alias("outcome"), F.col("n_data").alias("n_rows"),
+        F.when(outcome == "FANNED_OUT", F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0)).cast("long")
+        .alias("n_targets"))
+    if out_dir:
+        write_side_outputs(spark, root, out_dir, "ptt")
+        from govflow.sources import sinks
+        staged = job.records.join(job.snapshots.select("feed_id"), "feed_id", "left_semi")
+        sinks.overwrite_parquet(staged, f"{out_dir}/staged", ["feed_id"])
+        sinks.overwrite_parquet(ptt_fan_out_complete(spark, root), f"{out_dir}/release")
+    return res
+
+
+def ptt_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Element ids added, removed or changed by each policy snapshot against the one before it."""
+    from govflow.operators import snapshots
+    job = DeliveryJob(spark, root)
+    ordered = snapshots.ordered_snapshots(job.snapshots)
+    entries = snapshots.snapshot_entries(job.records, job.snapshots)
+    return snapshots.snapshot_diff(entries, ordered)
+
+
+def delivery_publish(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Copy each deliverable item's rows to its project's destination file, in queue order.
+
+    Items that the drain would attempt (not blocked, withheld or
+    unregistered) are joined to their rows: DC splits from the conformed
+    feed rows, PTT items from their snapshot's records.  Rows are
+    partitioned by project and written in (delivery_seq, line) order into
+    one folder per destination; the destination name carries no timestamp,
+    so the last item written is what a project sees.  One outcome per item:
+    1 delivered, 0 failed (answer was a failure, or no rows to copy),
+    2 rejected by the sensitive gate.
+    """
+    from govflow.session import shared_dir
+    from govflow.sources import sinks
+    job = DeliveryJob(spark, root)
+    out_dir = out_dir or shared_dir(spark, "publish")
+    s = job.states
+    plan = s.filter(F.col("state").isin(delivery.DELIVERED, delivery.FAILED, delivery.WITHHELD))
+    dc = job.dc_rows.select("feed_id", F.col("project_name").alias("delivery_project_id"), "line_no",
+                            F.to_json(F.array("PHYSICAL_NM", "ELEMENT_NM", "COLUMN_NM", "SECURITY_ELEMENT_ID"))
+                            .alias("payload"))
+    ptt = job.records.filter(F.col("kind") == feeds.PTT).select("feed_id", "line_no",
+                                                                  F.to_json("values").alias("payload"))
+    delivered = plan.filter(F.col("state") == delivery.DELIVERED)
+    dc_items = delivered.filter(F.col("kind") == "DC").join(dc, ["feed_id", "delivery_project_id"])
+    ptt_items = delivered.filter(F.col("kind") == "PTT").join(ptt, "feed_id")
+    rows = dc_items.unionByName(ptt_items).select("delivery_project_id", "destination", "delivery_seq",
+                                                  "feed_id", "split_file_name", "line_no", "payload")
+    (rows.repartition("delivery_project_id")
+         .sortWithinPartitions("delivery_project_id", "delivery_seq", "line_no")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("delivery_project_id").parquet(out_dir))
+    counts = rows.groupBy(*delivery.ITEM_KEY).agg(F.count(F.lit(1)).alias("n_rows_written"))
+    return plan.join(counts, list(delivery.ITEM_KEY), "left").select(
+        *delivery.ITEM_KEY, "kind", "delivery_seq", "destination",
+        F.when(F.col("state") == delivery.DELIVERED, F.lit(1)).when(F.col("state") == delivery.WITHHELD, F.lit(2))
+        .otherwise(F.lit(0)).alias("outcome"),
+        F.coalesce(F.col("n_rows_written"), F.lit(0)).cast("long").alias("n_rows_written"))
