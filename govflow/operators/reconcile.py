@@ -36,6 +36,8 @@ def reconcile_rounds(expanded: DataFrame, messages: DataFrame, max_retries: int
     the shared checkpoint folder so the next round starts from a short
     lineage; the loop is bounded by ``max_retries``.
     """
+    from govflow.session import checkpoint_dir
+    checkpoint_dir(expanded.sparkSession)
     processed = processed_tables(messages)
     submitted = expanded
     reports = []

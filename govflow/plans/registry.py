@@ -63,3 +63,16 @@ def target_config_apply(spark: SparkSession, root: str, out_dir: str | None = No
         sinks.overwrite_parquet(texts.filter("NOT valid").drop("valid").withColumn("reason", F.lit("BAD_CONFIG")),
                                 f"{out_dir}/quarantine", ["reason", "feed_id"])
     return result
+
+
+def target_config_read(spark: SparkSession, root: str) -> DataFrame:
+    """One row per entry of each parseable registry config upload, in file order."""
+    entries, _, _ = _configs(FeedJob(spark, root))
+    return entries.filter(F.col("project_name").isNotNull()).select(
+        "feed_id", F.col("pos").cast("int").alias("position"), "project_name", "module_name", "delivery_path",
+        F.col("flag").alias("check_902_flag"), "status", "entry_ok")
+
+
+def targets_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The registry after applying every valid config upload in (received_at, feed_id) order."""
+    return merged_registry(spark, root)

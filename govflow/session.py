@@ -49,18 +49,28 @@ def local_session(app: str = "govflow", cores: str = "*", shuffle_partitions: in
     return spark
 
 
-def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint location.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, as the session names it.
 
-    Side outputs (splits, quarantine, snapshots, state tables) of the
-    registered jobs go here.  The location is read from the session; it must
-    be set by whoever builds the session (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``).
+    Read from ``SparkContext.getCheckpointDir()`` or ``spark.checkpoint.dir``.
+    Only when neither is set is one chosen: a folder under the session's
+    warehouse location, which a cluster keeps on shared storage.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("no shared checkpoint directory is set on this session")
-    base = base.rstrip("/")
-    return "/".join([base, "govflow", *parts])
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base.rstrip("/")
+
+
+def shared_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder for side outputs (splits, quarantine, snapshots, state) under the shared checkpoint folder."""
+    return "/".join([checkpoint_dir(spark), "govflow", *parts])
+
+
+def input_key(root: str) -> str:
+    """A short stable name for an input root, so stream checkpoints of different inputs never mix."""
+    import hashlib
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]

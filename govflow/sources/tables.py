@@ -39,3 +39,22 @@ class Tables:
 
     def schema_of(self, name: str):
         return load(self.spark, self.root, name).schema
+
+
+def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file-source stream over a landed table, with the table's own schema.
+
+    A table landed as a folder is streamed as that folder.  A table landed as
+    one file is streamed from its parent folder, restricted to that file
+    name, because a file source watches folders.
+    """
+    import os
+    schema = load(spark, root, name).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(root, name)
+    local = path.startswith("/") or path.startswith("file:")
+    if local and os.path.isfile(path.removeprefix("file:")):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
