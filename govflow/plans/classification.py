@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from govflow.operators import feeds, routing, snapshots
 from govflow.operators.ordering import blocked_row_number
 from govflow.plans.context import FeedJob
-from govflow.session import shared_dir
+from govflow.session import checkpoint_dir, shared_dir
 from govflow.sources import sinks
 
 SPLIT_FILE_SCHEMA = StructType([
@@ -36,26 +36,38 @@ def sensitive_split_gate(spark: SparkSession, root: str, sensitive_ids=(902,), h
         .select("feed_id", "project_name", "n_rows", "has_sensitive", "outcome")
 
 
-def _split_write_frame(rows: DataFrame) -> DataFrame:
-    return rows.select("PHYSICAL_NM", "ELEMENT_NM", "COLUMN_NM", "SECURITY_ELEMENT_ID", "feed_id", "project_name")
+def dc_split_write(spark: SparkSession, root: str, out_dir: str | None = None,
+                   read_back: bool = False) -> DataFrame:
+    """Write one headed CSV per accepted split, in source row order, without the project column.
 
-
-def dc_split_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the split files and return their contents, numbered in file order."""
+    Rows of a split are hashed to one writer task, sorted by line number
+    there and written as one file (folder ``feed_id=<id>/project_name=<p>``).
+    The result is the rows as written, numbered from 1 in file order; with
+    ``read_back`` they are read from the files themselves.
+    """
     job = FeedJob(spark, root)
     out_dir = out_dir or shared_dir(spark, "splits", "dc")
-    rows = routing.split_rows(job.routed, job.arrivals)
-    ordered = rows.repartition("feed_id", "project_name").sortWithinPartitions("feed_id", "project_name", "line_no")
-    (_split_write_frame(ordered).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**sinks.CSV_WRITE_OPTIONS).partitionBy("feed_id", "project_name").csv(out_dir))
-    back = sinks.read_csv_partitions(spark, out_dir, SPLIT_FILE_SCHEMA) \
-        .withColumn("_pos", F.monotonically_increasing_id())
-    numbered = blocked_row_number(back, ["feed_id", "project_name"], F.shiftright(F.col("_pos"), 16),
-                                  [F.col("_pos")], "row_order")
+    # Computed once: the files and the returned rows come from this checkpoint.
+    checkpoint_dir(spark)
+    rows = routing.split_rows(job.routed, job.arrivals).checkpoint()
+    written = rows.select("PHYSICAL_NM", "ELEMENT_NM", "COLUMN_NM", "SECURITY_ELEMENT_ID", "feed_id",
+                          "project_name", "line_no")
+    sinks.write_csv_partitions(written, out_dir, ["feed_id", "project_name"], ["line_no"], drop=["line_no"])
+    cols = ["feed_id", "project_name", "split_file_name", "row_order",
+            "PHYSICAL_NM", "ELEMENT_NM", "COLUMN_NM", "SECURITY_ELEMENT_ID"]
+    if not read_back:
+        return rows.select(*cols)
+    back = read_splits(spark, out_dir)
     names = rows.select("feed_id", "project_name", "split_file_name").distinct()
-    return numbered.join(names, ["feed_id", "project_name"]).select(
-        "feed_id", "project_name", "split_file_name", "row_order",
-        "PHYSICAL_NM", "ELEMENT_NM", "COLUMN_NM", "SECURITY_ELEMENT_ID")
+    return back.join(names, ["feed_id", "project_name"]).select(*cols)
+
+
+def read_splits(spark: SparkSession, path: str) -> DataFrame:
+    """Split files read back, each row numbered from 1 in its file's order."""
+    back = sinks.read_csv_partitions(spark, path, SPLIT_FILE_SCHEMA) \
+        .withColumn("_pos", F.monotonically_increasing_id())
+    return blocked_row_number(back, ["feed_id", "project_name"], F.shiftright(F.col("_pos"), 16),
+                              [F.col("_pos")], "row_order").drop("_pos")
 
 
 def quarantine_lines(job: FeedJob) -> DataFrame:
@@ -85,7 +97,8 @@ def quarantine_write(spark: SparkSession, root: str, out_dir: str | None = None)
     """Write rejected lines partitioned by reason and feed; return them."""
     job = FeedJob(spark, root)
     q = quarantine_lines(job)
-    sinks.overwrite_parquet(q, out_dir or shared_dir(spark, "quarantine"), ["reason", "feed_id"])
+    sinks.overwrite_parquet(q, out_dir or shared_dir(spark, "quarantine"), ["reason", "feed_id"],
+                            sinks.line_spread())
     return q
 
 
@@ -93,7 +106,8 @@ def feed_archive(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """Retain a raw, stamped copy of every DC, PTT and config upload, partitioned by kind and feed."""
     job = FeedJob(spark, root)
     rows = feeds.archive_rows(job.classified, job.lines)
-    sinks.overwrite_parquet(rows, out_dir or shared_dir(spark, "archive"), ["kind", "feed_id"])
+    sinks.overwrite_parquet(rows, out_dir or shared_dir(spark, "archive"), ["kind", "feed_id"],
+                            sinks.line_spread())
     return rows
 
 

@@ -104,38 +104,44 @@ class HarvestJob:
     def missing(self) -> DataFrame:
         return reconcile.find_missing(self.expanded_columns, self.t.processed_messages)
 
-    def outcomes(self) -> DataFrame:
-        """Status of each refresh mode run over the landed responses (three rows)."""
+    def outcome(self, mode: str) -> DataFrame:
+        """Status of one refresh mode run over the landed responses (one row).
+
+        The first failing stage decides: no policy category (FAIL 1031), no
+        terms or policy terms (FAIL 1033), no connection for a full refresh,
+        an incomplete search behind the table selection, no selected tables
+        (COMP for an incremental run, FAIL otherwise).
+        """
         def exists(df):
             return df.agg(F.count(F.lit(1)) > 0).scalar()
         has_cat = exists(self.categories.filter("ok"))
         has_terms = exists(self.expanded_terms) & exists(self.policy_terms)
-        has_conn = exists(self.connections)
-        rows = None
-        for mode in MODES:
-            kinds = [SELECTION_KIND[mode]] + (["connection_search"] if mode == "FR" else [])
-            incomplete = exists(self.search_status.filter(F.col("request_kind").isin(*kinds) & ~F.col("complete")))
-            has_tables = exists(self.selection(mode))
-            empty_status = "COMP" if mode == "IR" else "FAIL"
-            conn_fail = (~has_conn) if mode == "FR" else F.lit(False)
-            status = (F.when(~has_cat, F.lit("FAIL")).when(~has_terms, F.lit("FAIL")).when(conn_fail, F.lit("FAIL"))
-                      .when(incomplete, F.lit("FAIL")).when(~has_tables, F.lit(empty_status))
-                      .otherwise(F.lit("COMP")))
-            code = F.when(~has_cat, F.lit(1031)).when(~has_terms, F.lit(1033))
-            stage = (F.when(~has_cat, F.lit("categories")).when(~has_terms, F.lit("terms"))
-                     .when(conn_fail, F.lit("connections")).when(incomplete, F.lit("table_search"))
-                     .when(~has_tables, F.lit("tables")))
-            row = (self.spark.range(1)
-                   .select(F.lit(mode).alias("refresh_mode"), status.alias("status"),
-                           code.cast("int").alias("error_code"), stage.alias("failed_stage")))
-            rows = row if rows is None else rows.unionByName(row)
+        kinds = [SELECTION_KIND[mode]] + (["connection_search"] if mode == "FR" else [])
+        incomplete = exists(self.search_status.filter(F.col("request_kind").isin(*kinds) & ~F.col("complete")))
+        has_tables = exists(self.selection(mode))
+        empty_status = "COMP" if mode == "IR" else "FAIL"
+        conn_fail = (~exists(self.connections)) if mode == "FR" else F.lit(False)
+        status = (F.when(~has_cat, F.lit("FAIL")).when(~has_terms, F.lit("FAIL")).when(conn_fail, F.lit("FAIL"))
+                  .when(incomplete, F.lit("FAIL")).when(~has_tables, F.lit(empty_status))
+                  .otherwise(F.lit("COMP")))
+        code = F.when(~has_cat, F.lit(1031)).when(~has_terms, F.lit(1033))
+        stage = (F.when(~has_cat, F.lit("categories")).when(~has_terms, F.lit("terms"))
+                 .when(conn_fail, F.lit("connections")).when(incomplete, F.lit("table_search"))
+                 .when(~has_tables, F.lit("tables")))
+        return self.spark.range(1).select(F.lit(mode).alias("refresh_mode"), status.alias("status"),
+                                          code.cast("int").alias("error_code"), stage.alias("failed_stage"))
+
+    def outcomes(self) -> DataFrame:
+        """Status of each refresh mode (three rows)."""
+        rows = self.outcome(MODES[0])
+        for mode in MODES[1:]:
+            rows = rows.unionByName(self.outcome(mode))
         return rows
 
-    def run_ok(self) -> DataFrame:
-        """One boolean: the run reached table tagging (did not fail before it)."""
-        o = self.outcomes().filter(F.col("refresh_mode") == self.mode)
-        return o.select(~F.coalesce(F.col("failed_stage").isin("categories", "terms", "connections", "table_search"),
-                                    F.lit(False)))
+    def reached_tagging(self) -> bool:
+        """Whether this run's mode got past the categories, terms, connections and search checks."""
+        o = self.outcome(self.mode).first()
+        return o["failed_stage"] not in ("categories", "terms", "connections", "table_search")
 
 
 def search_pages_read(spark: SparkSession, root: str) -> DataFrame:
@@ -333,27 +339,39 @@ def run_refresh(spark: SparkSession, root: str, mode: str, out_dir: str | None =
     """Run one harvest in ``mode`` and return its tagged column rows (empty when the run failed early).
 
     Side outputs under ``out_dir``: snapshots, dead letters, acknowledged
-    error log, closed jobs, run counts and (FR/IR on success) watermarks.
+    error log, closed jobs and (FR/IR) watermarks.  The run's verdict is
+    one driver-side boolean; the table branch is persisted while the
+    several outputs that share it are written.
     """
     job = HarvestJob(spark, root, mode)
     out_dir = out_dir or shared_dir(spark, "harvest", mode.lower())
-    ok = job.run_ok().scalar()
-    tagged = job.tagged.filter(ok)
-    sinks.overwrite_json(job.policy_rules, f"{out_dir}/snapshots/policy_terms")
-    sinks.overwrite_json(job.records.filter(ok), f"{out_dir}/snapshots/tables")
-    sinks.overwrite_json(tagged, f"{out_dir}/snapshots/columns")
-    _, leftover = reconcile.reconcile_rounds(job.expanded_columns.filter(ok), job.t.processed_messages,
-                                             job.max_retries)
-    letters = reconcile.dead_letters(leftover, _default_job_id(job), job.run_date_col, job.user)
-    acked = reconcile.acknowledge(job.t.error_log, job.t.processed_messages, job.run_date_col, job.user)
-    sinks.overwrite_parquet(acked.unionByName(letters), f"{out_dir}/error_log")
-    closed = reconcile.close_jobs(job.t.harvest_jobs.filter(F.col("refresh_mode") == mode), job.outcomes(),
-                                  job.run_date_col, job.user)
-    sinks.overwrite_parquet(closed, f"{out_dir}/harvest_jobs")
-    if mode in ("FR", "IR"):
-        sinks.overwrite_parquet(reconcile.advance_watermarks(job.t.catalog_watermarks, closed),
-                                f"{out_dir}/catalog_watermarks")
-    return tagged
+    ok = job.reached_tagging()
+    policy_rules = job.policy_rules.persist()
+    expanded = job.expanded_columns.persist()
+    try:
+        tagged = tables.tag_columns(expanded, job.t.catalog_columns, policy_rules)
+        records = job.records if ok else job.records.filter(F.lit(False))
+        if not ok:
+            tagged = tagged.filter(F.lit(False))
+        sinks.overwrite_json(policy_rules, f"{out_dir}/snapshots/policy_terms")
+        sinks.overwrite_json(records, f"{out_dir}/snapshots/tables")
+        sinks.overwrite_json(tagged, f"{out_dir}/snapshots/columns")
+        submitted = expanded if ok else expanded.filter(F.lit(False))
+        _, leftover = reconcile.reconcile_rounds(submitted, job.t.processed_messages, job.max_retries)
+        letters = reconcile.dead_letters(leftover, _default_job_id(job), job.run_date_col, job.user)
+        acked = reconcile.acknowledge(job.t.error_log, job.t.processed_messages, job.run_date_col, job.user)
+        sinks.overwrite_parquet(acked.unionByName(letters), f"{out_dir}/error_log")
+        closed = reconcile.close_jobs(job.t.harvest_jobs.filter(F.col("refresh_mode") == mode), job.outcome(mode),
+                                      job.run_date_col, job.user)
+        sinks.overwrite_parquet(closed, f"{out_dir}/harvest_jobs")
+        if mode in ("FR", "IR"):
+            sinks.overwrite_parquet(reconcile.advance_watermarks(job.t.catalog_watermarks, closed),
+                                    f"{out_dir}/catalog_watermarks")
+        result = spark.read.schema(tagged.schema).json(f"{out_dir}/snapshots/columns")
+    finally:
+        policy_rules.unpersist()
+        expanded.unpersist()
+    return result
 
 
 def harvest_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Rows of one feed are spread over writers in blocks of this many lines.
+LINE_SPREAD = 1_000_000
+
 # Cells are written verbatim: no trimming, quotes doubled inside quoted cells.
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -37,8 +41,22 @@ CSV_READ_OPTIONS = {
 }
 
 
-def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    """Overwrite a Parquet table; with partitions, only those present in ``df``."""
+def _writers(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
+                      spread: Column | None = None) -> None:
+    """Overwrite a Parquet table; with partitions, only those present in ``df``.
+
+    Partitioned writes first hash rows to a fixed number of writer tasks by
+    the partition values (and ``spread``, a coarse block of the rows, so a
+    partition holding a large share of the data is written by several
+    tasks), giving few files per partition folder and parallel writers.
+    """
+    if partition_by:
+        keys = [F.col(c) for c in partition_by] + ([spread] if spread is not None else [])
+        df = df.repartition(_writers(df), *keys)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -52,15 +70,17 @@ def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None
     w.parquet(path)
 
 
-def write_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[str], order_by: Sequence[str]) -> None:
+def write_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[str], order_by: Sequence[str],
+                         drop: Sequence[str] = ()) -> None:
     """One headed CSV file per partition value combination, rows in ``order_by`` order.
 
     Rows of one partition are brought to one task, sorted there, and written
     as a single file; the partition columns become folder names and are
     left out of the file.
     """
-    (df.repartition(*partition_by)
+    (df.repartition(_writers(df), *partition_by)
        .sortWithinPartitions(*partition_by, *order_by)
+       .drop(*drop)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .options(**CSV_WRITE_OPTIONS)
        .partitionBy(*partition_by)
@@ -75,3 +95,8 @@ def read_csv_partitions(spark: SparkSession, path: str, schema: StructType) -> D
 
 def overwrite_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
+
+
+def line_spread() -> Column:
+    """Coarse block of a line-keyed row, used to split very large feeds across writers."""
+    return F.floor(F.col("line_no") / F.lit(LINE_SPREAD))
