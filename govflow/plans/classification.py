@@ -40,8 +40,9 @@ def dc_split_write(spark: SparkSession, root: str, out_dir: str | None = None,
                    read_back: bool = False) -> DataFrame:
     """Write one headed CSV per accepted split, in source row order, without the project column.
 
-    Rows of a split are hashed to one writer task, sorted by line number
-    there and written as one file (folder ``feed_id=<id>/project_name=<p>``).
+    Rows are range-partitioned by (feed, project, line number) and written
+    under ``feed_id=<id>/project_name=<p>``: a split is one file, or several
+    part files in line order when it is too large for one writer task.
     The result is the rows as written, numbered from 1 in file order; with
     ``read_back`` they are read from the files themselves.
     """
@@ -64,10 +65,10 @@ def dc_split_write(spark: SparkSession, root: str, out_dir: str | None = None,
 
 def read_splits(spark: SparkSession, path: str) -> DataFrame:
     """Split files read back, each row numbered from 1 in its file's order."""
-    back = sinks.read_csv_partitions(spark, path, SPLIT_FILE_SCHEMA) \
-        .withColumn("_pos", F.monotonically_increasing_id())
-    return blocked_row_number(back, ["feed_id", "project_name"], F.shiftright(F.col("_pos"), 16),
-                              [F.col("_pos")], "row_order").drop("_pos")
+    back = sinks.read_csv_partitions(spark, path, SPLIT_FILE_SCHEMA)
+    block = F.struct("_file", "_block", F.shiftright(F.col("_pos"), 16))
+    return blocked_row_number(back, ["feed_id", "project_name"], block,
+                              [F.col("_pos")], "row_order").drop("_file", "_block", "_pos")
 
 
 def quarantine_lines(job: FeedJob) -> DataFrame:

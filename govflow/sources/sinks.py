@@ -72,13 +72,17 @@ def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None
 
 def write_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[str], order_by: Sequence[str],
                          drop: Sequence[str] = ()) -> None:
-    """One headed CSV file per partition value combination, rows in ``order_by`` order.
-
-    Rows of one partition are brought to one task, sorted there, and written
-    as a single file; the partition columns become folder names and are
-    left out of the file.
+    """Headed CSV part files per partition value combination, rows in ``order_by`` order.
+
+    Rows are range-partitioned on the partition columns and then the order
+    columns, so each writer task holds one contiguous slice of the global
+    order.  A small group lands in one task and one file; a group holding a
+    large share of the rows is cut across several tasks, each writing its own
+    part file.  Part files are numbered by task, so reading a group's files
+    in name order (``read_csv_partitions``) gives its rows in order.  The
+    partition columns become folder names and are left out of the files.
     """
-    (df.repartition(_writers(df), *partition_by)
+    (df.repartitionByRange(_writers(df), *partition_by, *order_by)
        .sortWithinPartitions(*partition_by, *order_by)
        .drop(*drop)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -88,9 +92,17 @@ def write_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
 
 
 def read_csv_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back files written by ``write_csv_partitions`` with an explicit schema."""
+    """Read back files written by ``write_csv_partitions`` with an explicit schema.
+
+    Adds ``_file`` (part file name), ``_block`` (start offset of the file
+    split the row was read from) and ``_pos`` (increasing within one split):
+    ordered together they give each row's position in its group.
+    """
     opts = {k: v for k, v in CSV_READ_OPTIONS.items() if v is not None}
-    return spark.read.schema(schema).options(**opts).csv(path)
+    return (spark.read.schema(schema).options(**opts).csv(path)
+            .select("*", F.col("_metadata.file_name").alias("_file"),
+                    F.col("_metadata.file_block_start").alias("_block"))
+            .withColumn("_pos", F.monotonically_increasing_id()))
 
 
 def overwrite_json(df: DataFrame, path: str) -> None:
