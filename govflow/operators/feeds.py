@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from govflow.functions.csv import split_record
 from govflow.functions.text import backup_name, base_name
+from govflow.operators.routing import bounded_broadcast
 
 # Output names of a classification (DC) feed, in contract order.
 DC_COLUMNS = ("projectName", "PHYSICAL_NM", "ELEMENT_NM", "COLUMN_NM", "SECURITY_ELEMENT_ID")
@@ -55,14 +56,17 @@ def classify_arrivals(arrivals: DataFrame, prefix: str = DEFAULT_PREFIX,
 def line_stats(lines: DataFrame) -> DataFrame:
     """Per feed: number of lines, of data lines, and the header text.
 
-    One aggregation with map-side combine, so a feed holding a large share
-    of all lines costs no more than its partial aggregates.
+    The counts are one hash aggregation with map-side combine, so a feed
+    holding a large share of all lines costs no more than its partial
+    aggregates.  The header text comes from the line-0 rows alone (one per
+    feed), so only those few rows reach the text aggregate.
     """
-    return lines.groupBy("feed_id").agg(
+    counts = lines.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("line_no") >= 1).alias("n_data"),
-        F.max(F.when(F.col("line_no") == 0, F.col("text"))).alias("header_text"),
-    )
+        F.count_if(F.col("line_no") >= 1).alias("n_data"))
+    header = lines.filter(F.col("line_no") == 0).groupBy("feed_id") \
+        .agg(F.max("text").alias("header_text"))
+    return counts.join(header, "feed_id", "left")
 
 
 def expected_table(spark) -> DataFrame:
@@ -108,11 +112,15 @@ def validate_headers(classified: DataFrame, lines: DataFrame) -> DataFrame:
 def feed_records(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Data records of VALID feeds, cells bound by their own file's header.
 
+    The header statuses (one row per feed) are broadcast after a row-count
+    check, so the lines are split where they are read, with no shuffle.
+
     ``values`` holds the cells in expected-column order (missing cells of a
     short record are null); ``surplus`` marks a record with more cells than
     its header.
     """
-    valid = headers.filter(F.col("status") == "VALID").select("feed_id", "kind", "n_columns", "perm")
+    valid = bounded_broadcast(
+        headers.filter(F.col("status") == "VALID").select("feed_id", "kind", "n_columns", "perm"))
     data = lines.filter(F.col("line_no") >= 1).select("feed_id", "line_no", "text")
     cells = split_record(F.col("text"))
     return (data.join(valid, "feed_id")
@@ -136,10 +144,15 @@ def conform_dc(records: DataFrame) -> DataFrame:
         v[3].alias("COLUMN_NM"), v[4].alias("SECURITY_ELEMENT_ID"))
 
 
-def clean_dc_rows(records: DataFrame) -> DataFrame:
-    """Conformed DC rows of feeds without any surplus record."""
+def clean_dc_rows(records: DataFrame, surplus: DataFrame | None = None) -> DataFrame:
+    """Conformed DC rows of feeds without any surplus record.
+
+    The surplus feed ids (at most one per feed) are broadcast after a
+    row-count check, so the records are never shuffled by feed.
+    """
     dc = records.filter(F.col("kind") == DC)
-    return conform_dc(dc.join(surplus_feeds(dc), "feed_id", "left_anti"))
+    surplus = surplus_feeds(dc) if surplus is None else surplus
+    return conform_dc(dc.join(bounded_broadcast(surplus), "feed_id", "left_anti"))
 
 
 def feed_ledger(headers: DataFrame) -> DataFrame:
@@ -162,9 +175,9 @@ def archive_rows(classified: DataFrame, lines: DataFrame) -> DataFrame:
         "feed_id", "kind", "backup_name", "received_at", "line_no", "text")
 
 
-def intake_outcomes(headers: DataFrame, records: DataFrame) -> DataFrame:
+def intake_outcomes(headers: DataFrame, records: DataFrame, surplus: DataFrame | None = None) -> DataFrame:
     """Per DC/PTT arrival: header status, with VALID feeds holding a surplus record as SURPLUS."""
-    sp = surplus_feeds(records).withColumn("_surplus", F.lit(True))
+    sp = (surplus_feeds(records) if surplus is None else surplus).withColumn("_surplus", F.lit(True))
     return headers.join(sp, "feed_id", "left").withColumn(
         "outcome",
         F.when((F.col("status") == "VALID") & F.col("_surplus").isNotNull(), F.lit("SURPLUS"))

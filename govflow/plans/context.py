@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from govflow.operators import feeds, routing
+from govflow.session import checkpoint_dir
 from govflow.sources.tables import Tables
 
 
@@ -37,7 +38,10 @@ class FeedJob:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return feeds.validate_headers(self.classified, self.lines)
+        """Header status per DC/PTT feed, checkpointed: one small row per feed,
+        reused by every later step without another pass over the lines."""
+        checkpoint_dir(self.spark)
+        return feeds.validate_headers(self.classified, self.lines).checkpoint()
 
     @cached_property
     def records(self) -> DataFrame:
@@ -45,17 +49,19 @@ class FeedJob:
 
     @cached_property
     def surplus(self) -> DataFrame:
-        return feeds.surplus_feeds(self.records)
+        """Feed ids holding a surplus record, checkpointed (at most one row per feed)."""
+        checkpoint_dir(self.spark)
+        return feeds.surplus_feeds(self.records).checkpoint()
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """DC/PTT arrivals with intake outcome EMPTY, INVALID, SURPLUS or VALID."""
-        return feeds.intake_outcomes(self.headers, self.records)
+        return feeds.intake_outcomes(self.headers, self.records, self.surplus)
 
     @cached_property
     def dc_rows(self) -> DataFrame:
         """Conformed DC rows of feeds without surplus records."""
-        return feeds.clean_dc_rows(self.records)
+        return feeds.clean_dc_rows(self.records, self.surplus)
 
     @cached_property
     def registry(self) -> DataFrame:
