@@ -20,8 +20,8 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry text that the jobs parse (CSV records, JSON bodies).
-TEXT_TABLES = ("feed_lines", "catalog_responses")
+# Tables whose rows carry CSV text that the jobs parse record by record.
+TEXT_TABLES = ("feed_lines",)
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
