@@ -97,7 +97,9 @@ def quarantine_lines(job: FeedJob) -> DataFrame:
 def quarantine_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write rejected lines partitioned by reason and feed; return them."""
     job = FeedJob(spark, root)
-    q = quarantine_lines(job)
+    # Computed once: the files and the returned rows come from this checkpoint.
+    checkpoint_dir(spark)
+    q = quarantine_lines(job).checkpoint()
     sinks.overwrite_parquet(q, out_dir or shared_dir(spark, "quarantine"), ["reason", "feed_id"],
                             sinks.line_spread())
     return q
@@ -106,7 +108,9 @@ def quarantine_write(spark: SparkSession, root: str, out_dir: str | None = None)
 def feed_archive(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Retain a raw, stamped copy of every DC, PTT and config upload, partitioned by kind and feed."""
     job = FeedJob(spark, root)
-    rows = feeds.archive_rows(job.classified, job.lines)
+    # Computed once: the files and the returned rows come from this checkpoint.
+    checkpoint_dir(spark)
+    rows = feeds.archive_rows(job.classified, job.lines).checkpoint()
     sinks.overwrite_parquet(rows, out_dir or shared_dir(spark, "archive"), ["kind", "feed_id"],
                             sinks.line_spread())
     return rows

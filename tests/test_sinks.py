@@ -1,4 +1,5 @@
-"""Split CSV files: a hot split written by several tasks reads back whole and in line order."""
+"""Sinks: a hot split written by several tasks reads back whole and in line order;
+quarantine and archive files hold exactly the rows their jobs return."""
 
 from __future__ import annotations
 
@@ -6,8 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from govflow.plans.classification import read_splits
+from govflow.plans.classification import feed_archive, quarantine_write, read_splits
 from govflow.sources import sinks
+from tests.conftest import data_dir
 
 
 def _split_rows(spark):
@@ -78,3 +80,24 @@ def test_split_file_text_is_verbatim(spark, out_dir):
     for r in rows.orderBy("line_no").collect():
         want.append(",".join(cell(v) for v in (r.PHYSICAL_NM, r.ELEMENT_NM, r.COLUMN_NM, r.SECURITY_ELEMENT_ID)))
     assert lines == want
+
+
+def _as_rows(df, cols):
+    return sorted(tuple(r) for r in df.select(*cols).collect())
+
+
+def test_quarantine_files_hold_exactly_the_returned_rows(spark, out_dir):
+    path = os.path.join(out_dir, "quarantine")
+    cols = ["feed_id", "line_no", "reason", "text"]
+    returned = _as_rows(quarantine_write(spark, data_dir("sf0.001"), path), cols)
+    written = _as_rows(spark.read.parquet(path), cols)
+    assert returned == written
+    assert returned, "the sample holds rejected uploads"
+
+
+def test_archive_files_hold_exactly_the_returned_rows(spark, out_dir):
+    path = os.path.join(out_dir, "archive")
+    returned_df = feed_archive(spark, data_dir("sf0.001"), path)
+    cols = returned_df.columns
+    written = spark.read.parquet(path).select(*cols)
+    assert _as_rows(returned_df, cols) == _as_rows(written, cols)
