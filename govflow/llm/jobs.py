@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from govflow.llm import line_dedup, near_duplicates, piece_codec, quality_rules
+from govflow.llm import (
+    fingerprints, license_scan, line_dedup, near_duplicates, packing, passage_dedup, piece_codec, quality_model,
+    quality_rules, token_files,
+)
 from govflow.llm.common import stored
+from govflow.session import checkpoint_dir
 
 
 def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -38,3 +44,61 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that have 80 % of their two-word shingles in common, one row per document."""
     out = near_duplicates.near_duplicates(documents(spark, root), shingle=2)
     return out.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document stands in sequences of at most 4096 ids."""
+    return packing.pack_documents(documents(spark, root)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents to compressed token files and report what the files hold."""
+    path = f"{checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    token_files.write_token_files(documents(spark, root), path)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def license_references(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and other licence references of every document."""
+    return license_scan.scan_licenses(documents(spark, root)).drop("text", "references")
+
+
+def repeated_passages_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that a document with a smaller id has too."""
+    return passage_dedup.drop_repeated_passages(documents(spark, root))
+
+
+def fingerprint_likeness(spark: SparkSession, root: str) -> DataFrame:
+    """How alike each document's fingerprint is to that of an edited copy and to the next document's.
+
+    The copy has its second half replaced by the start of the next document
+    in descending order of ids.
+    """
+    placed = fingerprints.with_next_text(documents(spark, root))
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = placed.withColumn("edited", F.concat(
+        F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half)))
+    facts = edited.select("block", "rank", "doc_id", "next_block", "next_rank", F.length("text").cast("long").alias("n_chars"),
+                          F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
+    versions = edited.select("block", "rank", F.explode(F.array(
+        F.struct(F.lit(False).alias("changed"), "text"), F.struct(F.lit(True).alias("changed"), F.col("edited").alias("text")))).alias("v")) \
+        .select("block", "rank", "v.*")
+    prints = fingerprints.fingerprints(versions, "block", "rank", "changed")
+    pairs = prints.groupBy("block", "rank").agg(
+        F.max(F.when(~F.col("changed"), F.col("samples"))).alias("own"), F.max(F.when(F.col("changed"), F.col("samples"))).alias("copy"))
+    known = stored(facts.join(pairs, ["block", "rank"]))
+    following = known.select(F.col("block").alias("next_block"), F.col("rank").alias("next_rank"), F.col("own").alias("following"))
+    return known.join(following, ["next_block", "next_rank"]).select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.printed(F.col("own")).alias("fingerprint"),
+        fingerprints.printed(F.col("copy")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("copy")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.col("following")).alias("near_next"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones outside a held-out fifth."""
+    texts = documents(spark, root)
+    model = quality_model.learn_quality(texts, spark.read.parquet(f"{root.rstrip('/')}/labels.parquet"))
+    return quality_model.score_quality(texts, model).select(
+        "doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")

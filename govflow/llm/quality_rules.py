@@ -26,23 +26,30 @@ def _share(part: str, whole: str) -> Column:
 
 
 def rules() -> dict[str, tuple[Column, Column]]:
-    """For each rule, when it votes bad and when it votes good; otherwise it abstains."""
+    """For each rule, when it votes bad and when it votes good; otherwise it abstains.
+
+    Most rules know one defect and say nothing of texts without it.  ``prose``
+    votes good for texts that have none of these defects.
+    """
+    never = F.lit(False)
     letters = F.col("stats.n_upper") + F.col("stats.n_lower")
     upper = F.col("stats.n_upper") / F.greatest(letters, F.lit(1))
     length = _share("word_chars", "n_words")
     symbols = _share("n_symbols", "n_words")
+    outcries = _share("n_marks", "n_words")
     repeated = _share("n_repeat_words", "n_words")
     distinct = _share("n_distinct_words", "n_words")
     lines = _share("n_dup_lines", "n_lines")
+    prose = (symbols < 0.08) & (upper < 0.35) & (outcries < 0.15) & (repeated < 0.5) & (lines < 0.5) & length.between(2, 15)
     return {
-        "symbols": (symbols > 0.1, symbols < 0.01),
-        "capitals": (upper > 0.4, upper < 0.1),
-        "outcries": (_share("n_marks", "n_words") > 0.2, F.lit(False)),
-        "repeated_words": (repeated > 0.3, repeated < 0.1),
-        "repeated_lines": (lines > 0.3, F.lit(False)),
-        "word_length": ((length < 2.5) | (length > 12), F.lit(False)),
-        "variety": (distinct < 0.15, distinct > 0.4),
-        "sentences": ((_share("n_stops", "n_words") < 0.01) & (F.col("stats.n_words") >= MIN_WORDS), F.lit(False)),
+        "symbols": (symbols > 0.1, never),
+        "capitals": (upper > 0.4, never),
+        "outcries": (outcries > 0.2, never),
+        "repeated_words": (repeated > 0.5, never),
+        "repeated_lines": (lines > 0.5, never),
+        "word_length": ((length < 2) | (length > 15), never),
+        "variety": (distinct < 0.1, never),
+        "prose": (never, prose),
     }
 
 
@@ -54,23 +61,23 @@ def votes() -> Column:
 def estimate(counts: dict[str, int], rounds: int = 100) -> dict[str, float]:
     """Probability of quality for each combination of votes, given how many documents cast it.
 
-    Starts from "bad if any rule says so" and alternates between the rules'
-    rates on either class and the documents' class probabilities.  Abstentions
-    carry no evidence.  One unit of smoothing keeps every rate inside (0, 1).
+    Starts from "bad if any rule says so" and alternates between how often each
+    rule votes bad, good or not at all on either class, and the documents' class
+    probabilities.  One unit of smoothing keeps every rate above 0.
     """
     if not counts:
         return {}
-    cast = np.array([[{"-": 0, "+": 1, "0": -1}[v] for v in pattern] for pattern in counts])
+    cast = np.array([["-+0".index(vote) for vote in pattern] for pattern in counts])
     weight = np.array(list(counts.values()), float)
     good = np.where((cast == 0).any(1), 0.1, 0.9)
     for _ in range(rounds):
         evidence = np.zeros(len(weight))
         for sign, belief in ((1, good), (-1, 1 - good)):
-            mass = (weight * belief)[:, None]
-            says_bad, says_good = (mass * (cast == 0)).sum(0), (mass * (cast == 1)).sum(0)
-            rate = (says_bad + 1) / (says_bad + says_good + 2)
-            evidence += sign * (np.log((weight * belief).sum() + 1)
-                                + np.where(cast == 0, np.log(rate), np.where(cast == 1, np.log1p(-rate), 0)).sum(1))
+            mass = weight * belief
+            evidence += sign * np.log(mass.sum() + 1)
+            for votes_of_rule in cast.T:
+                rates = np.bincount(votes_of_rule, mass, 3) + 1
+                evidence += sign * np.log(rates / rates.sum())[votes_of_rule]
         good = 1 / (1 + np.exp(-np.clip(evidence, -500, 500)))
     return dict(zip(counts, good.tolist()))
 
