@@ -148,11 +148,11 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, end_id: i
     tokenizer = tokenizer or tokenizer_file("word_bpe_49k.json")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chunks, end = word_chunks(tokenizer), np.array([end_id], IDS).tobytes()
+        chunks, end = word_chunks(tokenizer), np.array([end_id], IDS)
         packer = _Packer(capacity, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                packer.add(None if pd.isna(doc_id) else int(doc_id), np.frombuffer(chunks.encode(text) + end, IDS))
+            for doc_id, ids in zip(batch["doc_id"], chunks.encode_all(batch["text"])):
+                packer.add(None if pd.isna(doc_id) else int(doc_id), np.concatenate([ids, end]))
                 if len(packer.placed) >= 4096:
                     yield packer.taken()
         packer.finish()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -115,8 +116,8 @@ def id_counts(documents: DataFrame, tokenizer: str, end_id: int) -> np.ndarray:
         for batch in batches:
             total = np.append(total, np.zeros(max(0, end_id + 1 - len(total)), np.int64))
             total[end_id] += len(batch)
-            for text in batch["text"]:
-                found = np.bincount(np.frombuffer(chunks.encode(text), IDS), minlength=len(total))
+            for some in batched(chunks.encode_all(batch["text"]), 1000):
+                found = np.bincount(np.concatenate(some), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[total > 0]})
@@ -142,19 +143,19 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str | None = N
         .write.parquet(f"{path}/codebook")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chunks, end, part = word_chunks(tokenizer), np.array([end_id], IDS).tobytes(), TaskContext.get().partitionId()
+        chunks, end, part = word_chunks(tokenizer), np.array([end_id], IDS), TaskContext.get().partitionId()
         held, size, block, start = [], 0, 0, 0
 
         def closed() -> pd.DataFrame:
-            ids = np.frombuffer(b"".join(x for _, x in held), IDS)
+            ids = np.concatenate([x for _, x in held])
             bits, offsets = encode_ids(ids, codes, lengths)
-            row = (part, block, start, len(ids), [None if pd.isna(d) else int(d) for d, _ in held], [len(x) // 4 for _, x in held], offsets, bits)
+            row = (part, block, start, len(ids), [None if pd.isna(d) else int(d) for d, _ in held], [len(x) for _, x in held], offsets, bits)
             return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCK_COLUMNS.split(", ")])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                held.append((doc_id, chunks.encode(text) + end))
-                size += len(held[-1][1]) // 4
+            for doc_id, ids in zip(batch["doc_id"], chunks.encode_all(batch["text"])):
+                held.append((doc_id, np.concatenate([ids, end])))
+                size += len(ids) + 1
                 if size >= BLOCK:
                     yield closed()
                     held, size, block, start = [], 0, block + 1, start + size

@@ -2,8 +2,7 @@
 
 Both kinds of tokenizer never join text across certain spaces, so a text's ids
 are the ids of its space-separated chunks, one after the other.  Each distinct
-chunk is segmented once per Python worker; after that a text costs a split and
-a look-up per word.  A table stops growing at ``TABLE_ENTRIES`` chunks, which
+chunk is segmented once per Python worker, and ids are joined back by position.  A table stops growing at ``TABLE_ENTRIES`` chunks, which
 bounds its memory: frequent chunks are in it by then, and rarer ones are
 segmented each time.
 """
@@ -14,10 +13,14 @@ import functools
 import os
 import re
 import struct
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-TABLE_ENTRIES = 500_000
+TABLE_ENTRIES = 1_000_000
+CHARS_AT_ONCE = 6_000_000
 IDS = np.dtype("<u4")
 
 _LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -112,12 +115,15 @@ class WordChunks:
         return [token.id for piece in self._pieces(text) for token in self.model.tokenize(piece)]
 
     def _segment(self, chunk: str, table: _Table, space: str) -> bytes:
-        """Ids of a chunk; letters, a stop or comma after them, and a line's end are never joined."""
+        """Ids of a chunk.
+
+        Letters, a stop or comma after them, and a line's end are never joined,
+        so chunks made of these are put together from the table's entries.
+        """
         if _LATIN.fullmatch(chunk):
             return _packed([t.id for t in self.model.tokenize(self.prefix[space] + chunk.translate(self.letters))])
-        if chunk[-1:] in self.marks and _LATIN.fullmatch(chunk, 0, len(chunk) - 1):
-            if chunk[-1] != "\n":
-                return table[chunk[:-1]] + self.marks[chunk[-1]]
+        if chunk[-1:] in (".", ",") and _LATIN.fullmatch(chunk, 0, len(chunk) - 1):
+            return table[chunk[:-1]] + self.marks[chunk[-1]]
         head, line, tail = chunk.partition("\n")
         if head and tail and not head[-1].isspace() and not tail[0].isspace():
             return table[head] + self.marks[line] + self.bare[tail]
@@ -127,9 +133,41 @@ class WordChunks:
         """Packed ids of the text, without special ids."""
         if not text:
             return b""
-        first, *rest = _CUT.split(text) if _UNEVEN.search(text) else text.split(" ")
+        first, *rest = _CUT.split(text)
         return b"".join([self.bare[first] if first else b"", *map(self.spaced.__getitem__, rest)])
 
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each text; distinct chunks are looked up once for many texts."""
+        held, chars = [], 0
+        for text in texts:
+            held.append(text or "")
+            chars += len(held[-1])
+            if chars >= CHARS_AT_ONCE:
+                yield from self._encode_some(held)
+                held, chars = [], 0
+        yield from self._encode_some(held)
+
+    def _encode_some(self, texts: list[str]) -> Iterator[np.ndarray]:
+        even = [text for text in texts if text and not _UNEVEN.search(text)]
+        found = iter(self._gather(even) if even else ())
+        for text in texts:
+            yield next(found) if text and not _UNEVEN.search(text) else np.frombuffer(self.encode(text), IDS)
+
+    def _gather(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of texts in which each space is followed by something else."""
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        coded = split.values.dictionary_encode()
+        number, words = coded.indices.to_numpy().copy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        bounds = split.offsets.to_numpy()
+        first = [self.bare[words[i]] if words[i] else b"" for i in number[bounds[:-1]]]
+        number[bounds[:-1]] = np.arange(len(words), len(words) + len(texts))  # no space stands before these
+        entries = [*map(self.spaced.__getitem__, words), *first]
+        sizes = np.fromiter(map(len, entries), np.int64, len(entries)) // IDS.itemsize
+        starts, taken = np.cumsum(sizes) - sizes, sizes[number]
+        ends = np.cumsum(taken)
+        places = np.repeat(starts[number] - ends + taken, taken) + np.arange(ends[-1])
+        return np.split(np.frombuffer(b"".join(entries), IDS)[places], ends[bounds[1:-1] - 1])
+
 
 @functools.lru_cache(maxsize=None)
 def piece_chunks(path: str) -> PieceChunks:
