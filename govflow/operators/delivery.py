@@ -141,25 +141,16 @@ def attempt_rows(states: DataFrame, now: Column) -> DataFrame:
         F.when(F.col("state") == DELIVERED, F.lit("PASS")).otherwise(F.lit("FAILED")).alias("status"))
 
 
-def snapshot_fan_out(snapshots: DataFrame, reg: DataFrame, max_targets: int = 1_000_000) -> DataFrame:
+def snapshot_fan_out(snapshots: DataFrame, reg: DataFrame, buckets: int = 64) -> DataFrame:
     """Pair each valid, non-empty snapshot with every ACTIVE registry project.
 
-    The active project list is bounded by the registry; after a row-count
-    check it travels as one scalar-subquery value and is exploded per
-    snapshot, so no join is planned.  Above the bound, snapshots are
-    replicated to hash buckets of projects and joined on the bucket.
+    Projects are dealt to hash buckets and each snapshot is joined with every
+    bucket, so even a registry too large to broadcast is spread over tasks.
     """
-    active = reg.filter(F.col("status") == "ACTIVE").select("project_name", "module_name")
     name = F.concat(F.lit("Policy_Term_Treatments_"), split_stamp(F.col("received_at")), F.lit(".csv"))
-    snaps = snapshots.select("feed_id", "received_at", F.col("n_data").alias("n_rows"),
-                             name.alias("split_file_name"))
-    if active.count() <= max_targets:
-        targets = active.agg(F.collect_list(F.struct("project_name", "module_name")).alias("t"))
-        pairs = snaps.select("*", F.explode(targets.scalar()).alias("_t"))
-        return pairs.select("feed_id", "_t.project_name", "_t.module_name", "split_file_name", "n_rows",
-                            "received_at")
-    buckets = 1024
-    b = active.withColumn("_b", F.pmod(F.xxhash64("project_name"), F.lit(buckets)))
-    s = snaps.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return s.join(b, "_b").select("feed_id", "project_name", "module_name", "split_file_name", "n_rows",
-                                  "received_at")
+    snaps = snapshots.select("feed_id", "received_at", F.col("n_data").alias("n_rows"), name.alias("split_file_name"),
+                             F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_b"))
+    active = reg.filter(F.col("status") == "ACTIVE").select(
+        "project_name", "module_name", F.pmod(F.xxhash64("project_name"), F.lit(buckets)).cast("int").alias("_b"))
+    return snaps.join(bounded_broadcast(active), "_b").select(
+        "feed_id", "project_name", "module_name", "split_file_name", "n_rows", "received_at")

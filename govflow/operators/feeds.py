@@ -113,7 +113,7 @@ def feed_records(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Data records of VALID feeds, cells bound by their own file's header.
 
     The header statuses (one row per feed) are broadcast after a row-count
-    check, so the lines are split where they are read, with no shuffle.
+    comparison, so the lines are split where they are read, with no shuffle.
 
     ``values`` holds the cells in expected-column order (missing cells of a
     short record are null); ``surplus`` marks a record with more cells than
@@ -148,7 +148,7 @@ def clean_dc_rows(records: DataFrame, surplus: DataFrame | None = None) -> DataF
     """Conformed DC rows of feeds without any surplus record.
 
     The surplus feed ids (at most one per feed) are broadcast after a
-    row-count check, so the records are never shuffled by feed.
+    row-count comparison, so the records are never shuffled by feed.
     """
     dc = records.filter(F.col("kind") == DC)
     surplus = surplus_feeds(dc) if surplus is None else surplus

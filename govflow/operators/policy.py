@@ -17,7 +17,7 @@ from govflow.functions.text import strip_all_whitespace
 POLICY_CATEGORY = "Policy Terms"
 ELEMENT_ATTRIBUTE = "element id"
 RULE_FIELDS = ("attributes.trigger", "attributes.name", "attributes.action")
-# Error codes of the harvest's own checks.
+# Error codes of the harvest's own validation.
 ERR_MISSING_FIELD, ERR_CATEGORY_SEARCH, ERR_NO_TABLES, ERR_TERM_FETCH, ERR_CATEGORY_FETCH = 1, 2, 3, 4, 5
 
 TERM_SCHEMA = ("struct<attributes: struct<name: string, customAttributes: string>, "

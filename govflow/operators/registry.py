@@ -3,8 +3,8 @@
 A config upload is a dict literal ``{project: {module: path, FLAG: 'TRUE',
 'STATUS': 'ACTIVE'}}``, on one line or spread over several.  It is parsed as
 JSON with single quotes allowed, never evaluated: a function call, a
-trailing comma or any other non-literal text makes the file unparseable.  A
-file applies wholly or not at all.
+trailing comma, a second dict or any other text makes the file unparseable.
+A file applies wholly or not at all.
 """
 
 from __future__ import annotations
@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from govflow.operators.feeds import CONFIG
 
-FLAG_KEY = "CHECK_902_FLAG"
 STATUS_KEY = "STATUS"
 FLAG_VALUES = ("TRUE", "FALSE")
 STATUS_VALUES = ("ACTIVE", "INACTIVE")
-REGISTRY_FIELDS = ("module_name", "delivery_path", "check_902_flag", "status")
+REGISTRY_FIELDS = ("module_name", "delivery_path", "gate_flag", "status")
 
 
 def config_texts(classified: DataFrame, lines: DataFrame) -> DataFrame:
@@ -36,16 +35,18 @@ def config_texts(classified: DataFrame, lines: DataFrame) -> DataFrame:
     return cfg.join(texts, "feed_id", "left")
 
 
-def config_entries(classified: DataFrame, lines: DataFrame, flag_key: str = FLAG_KEY) -> DataFrame:
+def config_entries(classified: DataFrame, lines: DataFrame, flag_key: str) -> DataFrame:
     """One row per CONFIG arrival and entry; unparseable files keep one row with null entry.
 
     Columns: feed_id, file_name, received_at, landed_at, parsed (bool), pos,
     project_name, module_name, delivery_path, flag, status, entry_ok.
     """
     texts = config_texts(classified, lines)
-    parsed = texts.withColumn(
-        "_m", F.from_json(F.col("config_text"), "map<string,map<string,string>>",
-                          {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}))
+    # Read as the only member of a list: text after the dict then breaks the list.
+    members = F.from_json(F.concat(F.lit("["), F.col("config_text"), F.lit("]")), "array<map<string,map<string,string>>>",
+                          {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    alone = F.col("config_text").rlike(r"\}\s*$")
+    parsed = texts.withColumn("_l", members).withColumn("_m", F.when(alone & (F.size("_l") == 1), F.get("_l", 0)))
     exploded = parsed.select(
         "feed_id", "file_name", "received_at", "landed_at",
         F.col("_m").isNotNull().alias("parsed"),
@@ -84,7 +85,7 @@ def applied_entries(entries: DataFrame, validity: DataFrame) -> DataFrame:
     e = entries.join(valid_ids, "feed_id", "left_semi")
     return e.select(
         "feed_id", "project_name", "module_name", "delivery_path",
-        F.coalesce(F.col("flag"), F.lit("FALSE")).alias("check_902_flag"),
+        F.coalesce(F.col("flag"), F.lit("FALSE")).alias("gate_flag"),
         F.coalesce(F.col("status"), F.lit("ACTIVE")).alias("status"),
         F.col("received_at").alias("entry_dt"), F.col("file_name").alias("filename"),
         F.struct(F.lit(1).alias("stage"), F.col("received_at").alias("t"), F.col("feed_id").alias("f"),

@@ -2,7 +2,7 @@
 
 The registry (``targets``) is one row per project and is small by nature: it
 has one row per delivery project.  It is broadcast only after its row count
-is checked against a bound; above the bound the join shuffles.
+is compared with a bound; above the bound the join shuffles.
 """
 
 from __future__ import annotations
@@ -13,13 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govflow.functions.text import is_sensitive_id, split_stamp
-from govflow.operators.ordering import blocked_row_number
 
 ACCEPTED = "ACCEPTED"
 INVALID_PROJECT = "INVALID PROJECT ID"
 REGISTRY_BROADCAST_MAX_ROWS = 1_000_000
-# Rows of one split are numbered in blocks of this many line numbers.
-LINE_BLOCK = 1 << 16
 
 
 def flag_column(targets: DataFrame) -> str:
@@ -40,7 +37,7 @@ def registry(targets: DataFrame) -> DataFrame:
     flag = flag_column(targets)
     t = targets.distinct().select(
         "project_name", "module_name", "delivery_path",
-        F.coalesce(F.col(flag), F.lit("FALSE")).alias("check_902_flag"),
+        F.coalesce(F.col(flag), F.lit("FALSE")).alias("gate_flag"),
         F.coalesce(F.col("status"), F.lit("ACTIVE")).alias("status"),
         "entry_dt", "filename")
     latest = t.groupBy("project_name").agg(
@@ -88,20 +85,22 @@ def gate_splits(routed: DataFrame, reg: DataFrame, sensitive_ids: Sequence[int]
     groups = acc.groupBy("feed_id", "project_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.bool_or(is_sensitive_id(F.col("SECURITY_ELEMENT_ID"), sensitive_ids)).alias("has_sensitive"))
-    r = bounded_broadcast(reg.select(F.col("project_name").alias("_p"), F.col("check_902_flag").alias("_f")))
+    r = bounded_broadcast(reg.select(F.col("project_name").alias("_p"), F.col("gate_flag").alias("_f")))
     j = groups.join(r, groups.project_name == r._p, "left")
     withheld = F.col("has_sensitive") & (F.lit(not honor_flag) | (F.col("_f") == "TRUE"))
     return j.select("feed_id", "project_name", "n_rows", "has_sensitive",
                     F.when(withheld, F.lit("WITHHELD")).otherwise(F.lit("PASSED")).alias("outcome"))
 
 
-def split_rows(routed: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Accepted rows with their split name and 1-based ``row_order`` by line number."""
-    acc = routed.filter(F.col("route") == ACCEPTED)
+def split_names(splits: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Accepted splits (``feed_id, project_name, module_name``) with their file name."""
     times = arrivals.select("feed_id", "received_at")
-    named = acc.join(times, "feed_id").withColumn(
-        "split_file_name",
+    return splits.join(times, "feed_id").select(
+        "feed_id", "project_name", "module_name",
         F.concat(F.col("module_name"), F.lit("_DATA_CLASSIFICATION_"), split_stamp(F.col("received_at")),
-                 F.lit(".csv")))
-    return blocked_row_number(named, ["feed_id", "project_name"],
-                              F.floor(F.col("line_no") / F.lit(LINE_BLOCK)), [F.col("line_no")], "row_order")
+                 F.lit(".csv")).alias("split_file_name"))
+
+
+def accepted_splits(routed: DataFrame) -> DataFrame:
+    """One row per feed and accepted project."""
+    return routed.filter(F.col("route") == ACCEPTED).select("feed_id", "project_name", "module_name").distinct()

@@ -44,7 +44,10 @@ def snapshot_diff(entries: DataFrame, ordered: DataFrame) -> DataFrame:
                                            F.col("treatment").alias("_now"))
     before = entries.withColumnRenamed("feed_id", "prev_feed_id").join(pairs, "prev_feed_id") \
         .select("feed_id", "prev_feed_id", "security_element_id", F.col("treatment").alias("_before"))
-    both = now.join(before, ["feed_id", "prev_feed_id", "security_element_id"], "full")
+    # An id may be null: a struct around it is not, and compares equal.
+    keyed = [df.withColumn("_id", F.struct("security_element_id")).drop("security_element_id") for df in (now, before)]
+    both = keyed[0].join(keyed[1], ["feed_id", "prev_feed_id", "_id"], "full").withColumn(
+        "security_element_id", F.col("_id.security_element_id"))
     change = (F.when(F.col("_before").isNull(), F.lit("ADDED"))
               .when(F.col("_now").isNull(), F.lit("REMOVED"))
               .when(~F.col("_now").eqNullSafe(F.col("_before")), F.lit("CHANGED")))

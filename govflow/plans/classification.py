@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from govflow.operators import feeds, routing, snapshots
 from govflow.operators.ordering import blocked_row_number
 from govflow.plans.context import FeedJob
-from govflow.session import checkpoint_dir, shared_dir
+from govflow.session import checkpoint_dir, run_dir
 from govflow.sources import sinks
 
 SPLIT_FILE_SCHEMA = StructType([
@@ -36,31 +36,24 @@ def sensitive_split_gate(spark: SparkSession, root: str, sensitive_ids=(902,), h
         .select("feed_id", "project_name", "n_rows", "has_sensitive", "outcome")
 
 
-def dc_split_write(spark: SparkSession, root: str, out_dir: str | None = None,
-                   read_back: bool = False) -> DataFrame:
-    """Write one headed CSV per accepted split, in source row order, without the project column.
+def dc_split_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write one headed CSV per accepted split, in source row order, and return what the files hold.
 
-    Rows are range-partitioned by (feed, project, line number) and written
-    under ``feed_id=<id>/project_name=<p>``: a split is one file, or several
-    part files in line order when it is too large for one writer task.
-    The result is the rows as written, numbered from 1 in file order; with
-    ``read_back`` they are read from the files themselves.
+    Files lie under ``feed_id=<id>/project_name=<p>``, without the project
+    column.  Rows are numbered from 1 in file order as they are read back.
     """
     job = FeedJob(spark, root)
-    out_dir = out_dir or shared_dir(spark, "splits", "dc")
-    # Computed once: the files and the returned rows come from this checkpoint.
-    checkpoint_dir(spark)
-    rows = routing.split_rows(job.routed, job.arrivals).checkpoint()
-    written = rows.select("PHYSICAL_NM", "ELEMENT_NM", "COLUMN_NM", "SECURITY_ELEMENT_ID", "feed_id",
-                          "project_name", "line_no")
-    sinks.write_csv_partitions(written, out_dir, ["feed_id", "project_name"], ["line_no"], drop=["line_no"])
-    cols = ["feed_id", "project_name", "split_file_name", "row_order",
-            "PHYSICAL_NM", "ELEMENT_NM", "COLUMN_NM", "SECURITY_ELEMENT_ID"]
-    if not read_back:
-        return rows.select(*cols)
+    out_dir = out_dir or run_dir(spark, root, "splits")
+    accepted = job.routed.filter(F.col("route") == routing.ACCEPTED).select(
+        "PHYSICAL_NM", "ELEMENT_NM", "COLUMN_NM", "SECURITY_ELEMENT_ID", "feed_id", "project_name", "line_no")
+    sinks.write_csv_partitions(accepted, out_dir, ["feed_id", "project_name"], ["line_no"], drop=["line_no"])
     back = read_splits(spark, out_dir)
-    names = rows.select("feed_id", "project_name", "split_file_name").distinct()
-    return back.join(names, ["feed_id", "project_name"]).select(*cols)
+    modules = job.registry.select("project_name", "module_name")
+    splits = back.select("feed_id", "project_name").distinct().join(modules, "project_name")
+    names = routing.split_names(splits, job.arrivals).drop("module_name")
+    return back.join(names, ["feed_id", "project_name"]).select(
+        "feed_id", "project_name", "split_file_name", "row_order",
+        "PHYSICAL_NM", "ELEMENT_NM", "COLUMN_NM", "SECURITY_ELEMENT_ID")
 
 
 def read_splits(spark: SparkSession, path: str) -> DataFrame:
@@ -74,7 +67,7 @@ def read_splits(spark: SparkSession, path: str) -> DataFrame:
 def quarantine_lines(job: FeedJob) -> DataFrame:
     """Every rejected line of incoming uploads with its first-matching reason."""
     from govflow.operators import registry as reg_ops
-    cfg = reg_ops.validate_configs(reg_ops.config_entries(job.classified, job.lines))
+    cfg = reg_ops.validate_configs(reg_ops.config_entries(job.classified, job.lines, job.flag_key))
     bad_cfg = cfg.filter(~F.col("valid")).select("feed_id", F.lit("BAD_CONFIG").alias("reason"))
     by_kind = job.classified.filter(F.col("kind").isin(feeds.EXCLUDED, feeds.UNKNOWN)) \
         .select("feed_id", F.col("kind").alias("reason"))
@@ -100,7 +93,7 @@ def quarantine_write(spark: SparkSession, root: str, out_dir: str | None = None)
     # Computed once: the files and the returned rows come from this checkpoint.
     checkpoint_dir(spark)
     q = quarantine_lines(job).checkpoint()
-    sinks.overwrite_parquet(q, out_dir or shared_dir(spark, "quarantine"), ["reason", "feed_id"],
+    sinks.overwrite_parquet(q, out_dir or run_dir(spark, root, "quarantine"), ["reason", "feed_id"],
                             sinks.line_spread())
     return q
 
@@ -108,12 +101,10 @@ def quarantine_write(spark: SparkSession, root: str, out_dir: str | None = None)
 def feed_archive(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Retain a raw, stamped copy of every DC, PTT and config upload, partitioned by kind and feed."""
     job = FeedJob(spark, root)
-    # Computed once: the files and the returned rows come from this checkpoint.
-    checkpoint_dir(spark)
-    rows = feeds.archive_rows(job.classified, job.lines).checkpoint()
-    sinks.overwrite_parquet(rows, out_dir or shared_dir(spark, "archive"), ["kind", "feed_id"],
-                            sinks.line_spread())
-    return rows
+    rows = feeds.archive_rows(job.classified, job.lines)
+    out_dir = out_dir or run_dir(spark, root, "archive")
+    sinks.overwrite_parquet(rows, out_dir, ["kind", "feed_id"], sinks.line_spread())
+    return spark.read.schema(rows.schema).parquet(out_dir).select(*rows.columns)
 
 
 def dc_row_conservation(spark: SparkSession, root: str) -> DataFrame:
@@ -187,5 +178,5 @@ def project_skew_heavy_hitters(spark: SparkSession, root: str, share: float = 0.
     """Project values holding at least ``share`` of all DC rows (counted exactly, so within any bound)."""
     rows = feeds.conform_dc(FeedJob(spark, root).records)
     counts = rows.groupBy("project_name").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = rows.agg(F.count(F.lit(1)))
+    total = counts.agg(F.sum("est_rows"))
     return counts.filter(F.col("est_rows") >= F.lit(share) * total.scalar())

@@ -63,6 +63,11 @@ class FeedJob:
         """Conformed DC rows of feeds without surplus records."""
         return feeds.clean_dc_rows(self.records, self.surplus)
 
+    @cached_property
+    def flag_key(self) -> str:
+        """How registry configs name the sensitive-gate flag: the registry's own column in capitals."""
+        return routing.flag_column(self.t.targets).upper()
+
     @cached_property
     def registry(self) -> DataFrame:
         return routing.registry(self.t.targets)

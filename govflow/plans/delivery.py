@@ -5,12 +5,17 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govflow.functions.text import backup_name
 from govflow.operators import delivery, feeds, routing
 from govflow.plans.context import FeedJob
+from govflow.session import run_dir
+from govflow.sources import sinks
+from govflow.sources.tables import Tables
 
 DEFAULT_NOW = dt.datetime(2026, 7, 1)
 
@@ -32,9 +37,16 @@ class DeliveryJob(FeedJob):
     def items(self) -> DataFrame:
         return delivery.pending_items(self.queue)
 
+    @cached_property
+    def queued_rows(self) -> DataFrame:
+        """Conformed rows of the feeds that the queue still holds; other feeds' lines are not parsed."""
+        queued = routing.bounded_broadcast(self.queue.select("feed_id").distinct())
+        lines = self.lines.join(queued, "feed_id", "left_semi")
+        return feeds.clean_dc_rows(feeds.feed_records(self.headers, lines), self.surplus)
+
     @cached_property
     def states(self) -> DataFrame:
-        facts = delivery.split_facts(self.dc_rows, self.sensitive_ids)
+        facts = delivery.split_facts(self.queued_rows, self.sensitive_ids)
         outcomes = delivery.latest_outcomes(self.t.copy_outcomes)
         return delivery.drain_states(self.items, self.registry, facts, outcomes)
 
@@ -236,8 +248,7 @@ def queue_enqueue(spark: SparkSession, root: str) -> DataFrame:
     """Queue after adding one item per accepted DC split and per policy fan-out pair."""
     job = DeliveryJob(spark, root)
     arr = job.classified.select("feed_id", "file_name", "received_at", "bucket")
-    dc_splits = routing.split_rows(job.routed, job.arrivals).select(
-        "feed_id", "project_name", "module_name", "split_file_name").distinct()
+    dc_splits = routing.split_names(routing.accepted_splits(job.routed), job.arrivals)
     ptt_pairs = job.fan_out.select("feed_id", "project_name", "module_name", "split_file_name")
     new = dc_splits.unionByName(ptt_pairs).join(arr, "feed_id").select(
         "feed_id", F.col("file_name").alias("source_file_name"),
@@ -319,7 +330,6 @@ def dc_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -
 def write_side_outputs(spark: SparkSession, root: str, out_dir: str, kind: str) -> None:
     """Write the intake and drain side outputs of one batch of arrivals."""
     from govflow.plans import classification
-    from govflow.sources import sinks
     job = DeliveryJob(spark, root)
     sinks.overwrite_parquet(feeds.archive_rows(job.classified, job.lines), f"{out_dir}/archive", ["kind", "feed_id"])
     sinks.overwrite_parquet(feeds.feed_ledger(job.headers), f"{out_dir}/ledger")
@@ -349,7 +359,6 @@ def ptt_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None)
         .alias("n_targets"))
     if out_dir:
         write_side_outputs(spark, root, out_dir, "ptt")
-        from govflow.sources import sinks
         staged = job.records.join(job.snapshots.select("feed_id"), "feed_id", "left_semi")
         sinks.overwrite_parquet(staged, f"{out_dir}/staged", ["feed_id"])
         sinks.overwrite_parquet(ptt_fan_out_complete(spark, root), f"{out_dir}/release")
@@ -365,41 +374,70 @@ def ptt_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.snapshot_diff(entries, ordered)
 
 
-def delivery_publish(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Copy each deliverable item's rows to its project's destination file, in queue order.
+def delivery_publish(spark: SparkSession, root: str, out_dir: str | None = None, max_tries: int = 3) -> DataFrame:
+    """Copy each deliverable item's rows to its project's destination file; one outcome per item.
 
-    Items that the drain would attempt (not blocked, withheld or
-    unregistered) are joined to their rows: DC splits from the conformed
-    feed rows, PTT items from their snapshot's records.  Rows are
-    partitioned by project and written in (delivery_seq, line) order into
-    one folder per destination; the destination name carries no timestamp,
-    so the last item written is what a project sees.  One outcome per item:
-    1 delivered, 0 failed (answer was a failure, or no rows to copy),
-    2 rejected by the sensitive gate.
+    A destination's name carries no time, so of the items delivered to it the
+    last in queue order is what it holds in the end, and only that one is
+    written: headless CSV lines in source order under ``destination=<name>``,
+    a large item as several part files.  A write that fails is tried again,
+    ``max_tries`` times in all.  Outcomes are 1 delivered, 0 failed (the answer
+    was a failure, or there were no rows to copy) and 2 withheld for a
+    sensitive id; ``n_rows`` counts the rows of delivered items.
     """
-    from govflow.session import shared_dir
-    from govflow.sources import sinks
     job = DeliveryJob(spark, root)
-    out_dir = out_dir or shared_dir(spark, "publish")
-    s = job.states
-    plan = s.filter(F.col("state").isin(delivery.DELIVERED, delivery.FAILED, delivery.WITHHELD))
-    dc = job.dc_rows.select("feed_id", F.col("project_name").alias("delivery_project_id"), "line_no",
-                            F.to_json(F.array("PHYSICAL_NM", "ELEMENT_NM", "COLUMN_NM", "SECURITY_ELEMENT_ID"))
-                            .alias("payload"))
-    ptt = job.records.filter(F.col("kind") == feeds.PTT).select("feed_id", "line_no",
-                                                                  F.to_json("values").alias("payload"))
+    out_dir = out_dir or run_dir(spark, root, "publish")
+    plan = job.states.filter(F.col("state").isin(delivery.DELIVERED, delivery.FAILED, delivery.WITHHELD)).select(
+        *delivery.ITEM_KEY, "kind", "delivery_seq", "destination", "state").checkpoint()
     delivered = plan.filter(F.col("state") == delivery.DELIVERED)
-    dc_items = delivered.filter(F.col("kind") == "DC").join(dc, ["feed_id", "delivery_project_id"])
-    ptt_items = delivered.filter(F.col("kind") == "PTT").join(ptt, "feed_id")
-    rows = dc_items.unionByName(ptt_items).select("delivery_project_id", "destination", "delivery_seq",
-                                                  "feed_id", "split_file_name", "line_no", "payload")
-    (rows.repartition("delivery_project_id")
-         .sortWithinPartitions("delivery_project_id", "delivery_seq", "line_no")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("delivery_project_id").parquet(out_dir))
-    counts = rows.groupBy(*delivery.ITEM_KEY).agg(F.count(F.lit(1)).alias("n_rows_written"))
-    return plan.join(counts, list(delivery.ITEM_KEY), "left").select(
-        *delivery.ITEM_KEY, "kind", "delivery_seq", "destination",
-        F.when(F.col("state") == delivery.DELIVERED, F.lit(1)).when(F.col("state") == delivery.WITHHELD, F.lit(2))
-        .otherwise(F.lit(0)).alias("outcome"),
-        F.coalesce(F.col("n_rows_written"), F.lit(0)).cast("long").alias("n_rows_written"))
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    dc = job.queued_rows.select("feed_id", "project_name", "line_no", F.to_csv(F.struct(
+        "PHYSICAL_NM", "ELEMENT_NM", "COLUMN_NM", "SECURITY_ELEMENT_ID"), options).alias("record"))
+    ptt = job.records.filter(F.col("kind") == feeds.PTT).select("feed_id", "line_no", F.to_csv(F.struct(
+        *[F.col("values")[i].alias(c) for i, c in enumerate(feeds.PTT_COLUMNS)]), options).alias("record"))
+
+    def rows_of(items: DataFrame) -> DataFrame:
+        classified = items.filter(F.col("kind") == feeds.DC).withColumn("project_name", F.col("delivery_project_id"))
+        return classified.join(dc, ["feed_id", "project_name"]).drop("project_name").unionByName(
+            items.filter(F.col("kind") == feeds.PTT).join(ptt, "feed_id"))
+
+    last = delivered.groupBy("destination").agg(F.max_by(F.struct(*delivery.ITEM_KEY), F.struct(
+        "delivery_seq", *delivery.ITEM_KEY)).alias("item")).select("destination", "item.*")
+    final = rows_of(delivered.join(last, ["destination", *delivery.ITEM_KEY], "left_semi"))
+    for tried in range(1, max_tries + 1):
+        try:
+            sinks.write_text_partitions(final.select("destination", "line_no", "record"), out_dir, "destination", "line_no")
+            break
+        except (Py4JJavaError, PySparkException):
+            if tried == max_tries:
+                raise
+    counts = rows_of(delivered).groupBy(*delivery.ITEM_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
+    found = plan.join(counts, list(delivery.ITEM_KEY), "left")
+    n_rows = F.coalesce(F.col("n_rows"), F.lit(0))
+    outcome = F.when(F.col("state") == delivery.WITHHELD, 2).when(n_rows > 0, 1).otherwise(0)
+    return found.select(*delivery.ITEM_KEY, "kind", "delivery_seq", "destination", outcome.alias("outcome"),
+                        n_rows.alias("n_rows"))
+
+
+def delivery_retry_backoff(spark: SparkSession, root: str, base_delay: dt.timedelta = dt.timedelta(hours=1),
+                           max_delay: dt.timedelta = dt.timedelta(days=7), max_failures: int = 10) -> DataFrame:
+    """Per failed item still queued: drains it has failed, when it is next due, and whether it is stuck.
+
+    The delay doubles with each failure up to ``max_delay``.  The log may lack an
+    item's tries; being marked for another attempt counts as one failure.
+    """
+    t = Tables(spark, root)
+    key = list(delivery.ITEM_KEY)
+    items = t.delivery_queue.filter(F.col("delivery_reattempt") == "YES").groupBy(*key).agg(
+        F.max("last_delivery_attempt_time").alias("last_try"))
+    tries = t.delivery_attempts.filter(F.col("status") == "FAILED").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n"), F.max("delivery_attempt_time").alias("last_logged"))
+    same = [items[c].eqNullSafe(tries[c]) for c in key]
+    joined = items.join(tries, same, "left").select(
+        *[items[c] for c in key], F.greatest(F.coalesce("n", F.lit(1)), F.lit(1)).cast("long").alias("n_failed"),
+        F.greatest("last_logged", "last_try").alias("last_failed_at"))
+    seconds = F.least(F.lit(base_delay.total_seconds()) * F.pow(F.lit(2.0), F.col("n_failed") - 1),
+                      F.lit(max_delay.total_seconds()))
+    due = F.col("last_failed_at") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return joined.select(*key, "n_failed", "last_failed_at", due.alias("next_due_at"),
+                         (F.col("n_failed") >= max_failures).alias("stuck"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govflow.operators import catalog, policy, reconcile, tables
-from govflow.session import shared_dir
+from govflow.session import run_dir
 from govflow.sources import sinks
 from govflow.sources.tables import Tables
 
@@ -139,9 +139,8 @@ class HarvestJob:
         return rows
 
     def reached_tagging(self) -> bool:
-        """Whether this run's mode got past the categories, terms, connections and search checks."""
-        o = self.outcome(self.mode).first()
-        return o["failed_stage"] not in ("categories", "terms", "connections", "table_search")
+        """Whether this run's mode selected tables after every stage before that succeeded."""
+        return self.outcome(self.mode).first()["failed_stage"] is None
 
 
 def search_pages_read(spark: SparkSession, root: str) -> DataFrame:
@@ -207,7 +206,7 @@ def term_rules_attach(spark: SparkSession, root: str) -> DataFrame:
 def policy_term_harvest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Harvest policy terms into one flat snapshot; stage errors go to an error output."""
     job = HarvestJob(spark, root)
-    out_dir = out_dir or shared_dir(spark, "harvest", "policy")
+    out_dir = out_dir or run_dir(spark, root, "harvest", "policy")
     errors = policy.category_errors(job.categories) \
         .unionByName(policy.category_fetch_errors(job.categories, job.details)) \
         .unionByName(policy.term_errors(job.expanded_terms, job.details))
@@ -328,7 +327,7 @@ def catalog_watermark_advance(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Overwrite policy-term, table and column snapshots; read the policy terms back."""
     job = HarvestJob(spark, root, "IR")
-    out_dir = out_dir or shared_dir(spark, "harvest", "snapshots")
+    out_dir = out_dir or run_dir(spark, root, "harvest", "snapshots")
     sinks.overwrite_json(job.policy_rules, f"{out_dir}/policy_terms")
     sinks.overwrite_json(job.records, f"{out_dir}/tables")
     sinks.overwrite_json(job.tagged, f"{out_dir}/columns")
@@ -344,7 +343,7 @@ def run_refresh(spark: SparkSession, root: str, mode: str, out_dir: str | None =
     several outputs that share it are written.
     """
     job = HarvestJob(spark, root, mode)
-    out_dir = out_dir or shared_dir(spark, "harvest", mode.lower())
+    out_dir = out_dir or run_dir(spark, root, "harvest", mode.lower())
     ok = job.reached_tagging()
     policy_rules = job.policy_rules.persist()
     expanded = job.expanded_columns.persist()
@@ -364,7 +363,7 @@ def run_refresh(spark: SparkSession, root: str, mode: str, out_dir: str | None =
         closed = reconcile.close_jobs(job.t.harvest_jobs.filter(F.col("refresh_mode") == mode), job.outcome(mode),
                                       job.run_date_col, job.user)
         sinks.overwrite_parquet(closed, f"{out_dir}/harvest_jobs")
-        if mode in ("FR", "IR"):
+        if mode in ("FR", "IR") and job.outcome(mode).first()["status"] == "COMP":
             sinks.overwrite_parquet(reconcile.advance_watermarks(job.t.catalog_watermarks, closed),
                                     f"{out_dir}/catalog_watermarks")
         result = spark.read.schema(tagged.schema).json(f"{out_dir}/snapshots/columns")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govflow.operators import registry as reg_ops
+from govflow.operators import routing
 from govflow.plans.context import FeedJob
 
 
 def _configs(job: FeedJob):
-    entries = reg_ops.config_entries(job.classified, job.lines)
+    entries = reg_ops.config_entries(job.classified, job.lines, job.flag_key)
     validity = reg_ops.validate_configs(entries)
     applied = reg_ops.applied_entries(entries, validity)
     return entries, validity, applied
@@ -26,14 +27,18 @@ def registry_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Each change made by valid config uploads, with the registry fields it changed."""
     job = FeedJob(spark, root)
     _, _, applied = _configs(job)
-    return reg_ops.change_log(job.registry, applied).select("feed_id", "project_name", "is_new", "changed_fields")
+    outside = F.lit(routing.flag_column(job.t.targets))
+    named = F.transform("changed_fields", lambda field: F.when(field == "gate_flag", outside).otherwise(field))
+    return reg_ops.change_log(job.registry, applied).select(
+        "feed_id", "project_name", "is_new", named.alias("changed_fields"))
 
 
 def merged_registry(spark: SparkSession, root: str) -> DataFrame:
     """The registry after applying every valid config upload in order."""
     job = FeedJob(spark, root)
     _, _, applied = _configs(job)
-    return reg_ops.upsert_registry(job.registry, applied)
+    return reg_ops.upsert_registry(job.registry, applied).withColumnRenamed(
+        "gate_flag", routing.flag_column(job.t.targets))
 
 
 def target_config_apply(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -56,7 +61,7 @@ def target_config_apply(spark: SparkSession, root: str, out_dir: str | None = No
          .alias("n_changed"))
     if out_dir:
         from govflow.sources import sinks
-        sinks.overwrite_parquet(reg_ops.upsert_registry(job.registry, applied), f"{out_dir}/registry")
+        sinks.overwrite_parquet(merged_registry(spark, root), f"{out_dir}/registry")
         texts = reg_ops.config_texts(job.classified, job.lines).join(
             validity.select("feed_id", "valid"), "feed_id")
         sinks.overwrite_parquet(texts.filter("valid").drop("valid"), f"{out_dir}/applied", ["feed_id"])
@@ -70,7 +75,7 @@ def target_config_read(spark: SparkSession, root: str) -> DataFrame:
     entries, _, _ = _configs(FeedJob(spark, root))
     return entries.filter(F.col("project_name").isNotNull()).select(
         "feed_id", F.col("pos").cast("int").alias("position"), "project_name", "module_name", "delivery_path",
-        F.col("flag").alias("check_902_flag"), "status", "entry_ok")
+        F.col("flag").alias("gate_flag"), "status", "entry_ok")
 
 
 def targets_upsert(spark: SparkSession, root: str) -> DataFrame:

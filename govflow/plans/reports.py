@@ -130,3 +130,29 @@ def column_message_shape(spark: SparkSession, root: str, published: dict | None
 def catalog_search_status(spark: SparkSession, root: str) -> DataFrame:
     """Per landed search: where its walk stopped and whether it completed."""
     return catalog.search_walk(catalog.search_pages(Tables(spark, root).catalog_responses))
+
+
+def harvest_term_drift(spark: SparkSession, root: str, older=None, newer=None) -> DataFrame:
+    """Columns whose policy terms differ between two harvest snapshots, by default the two latest.
+
+    Repeated rows and members, their order, and null or empty members don't
+    count.  A column missing from a snapshot has no terms there.
+    """
+    snapshots = Tables(spark, root).column_snapshots
+    if older is None or newer is None:
+        latest = [r[0] for r in snapshots.select("snapshot_at").distinct().orderBy(F.desc_nulls_last("snapshot_at")).limit(2).collect()]
+        newer = newer or (latest[0] if latest else None)
+        older = older or (latest[1] if len(latest) > 1 else newer)
+    at = [F.col("snapshot_at").eqNullSafe(F.lit(when).cast("timestamp_ntz")) for when in (older, newer)]
+    terms = F.filter(F.col("policy_term_guids"), lambda term: term != "")
+
+    def held(when):
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.when(when, terms)))))
+
+    columns = snapshots.filter(at[0] | at[1]).groupBy("column_guid").agg(
+        held(at[0]).alias("before"), held(at[1]).alias("after"), F.bool_or(at[0]).alias("was"), F.bool_or(at[1]).alias("is"),
+        F.max(F.when(at[0], F.col("table_guid"))).alias("old_table"), F.max(F.when(at[1], F.col("table_guid"))).alias("new_table"))
+    return columns.filter("before <> after").select(
+        "column_guid", F.when(F.col("is"), F.col("new_table")).otherwise(F.col("old_table")).alias("table_guid"),
+        F.when(~F.col("was"), "NEW").when(~F.col("is"), "DROPPED").otherwise("BOTH").alias("presence"),
+        F.array_except("after", "before").alias("added"), F.array_except("before", "after").alias("removed"))

@@ -54,7 +54,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Read from ``SparkContext.getCheckpointDir()`` or ``spark.checkpoint.dir``.
     Only when neither is set is one chosen: a folder under the session's
-    warehouse location, which a cluster keeps on shared storage.
+    warehouse location.  Where that is not on shared storage, name one.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -70,6 +70,12 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_dir(spark), "govflow", *parts])
 
 
+def run_dir(spark: SparkSession, root: str, *parts: str) -> str:
+    """A new side-output folder for one run over one input, so runs never mix their files."""
+    import uuid
+    return shared_dir(spark, *parts, input_key(root), uuid.uuid4().hex)
+
+
 def input_key(root: str) -> str:
     """A short stable name for an input root, so stream checkpoints of different inputs never mix."""
     import hashlib

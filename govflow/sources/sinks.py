@@ -36,7 +36,8 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "nullValue": None,
+    # Only cells without quotes are null; a quoted empty cell is empty text.
+    "nullValue": "\u0000",
     "emptyValue": "",
 }
 
@@ -63,26 +64,20 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | No
     w.parquet(path)
 
 
-def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def write_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[str], order_by: Sequence[str],
                          drop: Sequence[str] = ()) -> None:
     """Headed CSV part files per partition value combination, rows in ``order_by`` order.
 
-    Rows are range-partitioned on the partition columns and then the order
-    columns, so each writer task holds one contiguous slice of the global
-    order.  A small group lands in one task and one file; a group holding a
-    large share of the rows is cut across several tasks, each writing its own
+    Rows are range-partitioned on the partition columns and then on blocks of
+    ``LINE_SPREAD`` values of the first order column, so each writer task holds
+    one contiguous slice of the global order.  A group of one block is one
+    file; a larger one may be cut between blocks, each task writing its own
     part file.  Part files are numbered by task, so reading a group's files
     in name order (``read_csv_partitions``) gives its rows in order.  The
     partition columns become folder names and are left out of the files.
     """
-    (df.repartitionByRange(_writers(df), *partition_by, *order_by)
+    block = F.floor(F.col(order_by[0]) / F.lit(LINE_SPREAD))
+    (df.repartitionByRange(_writers(df), *partition_by, block)
        .sortWithinPartitions(*partition_by, *order_by)
        .drop(*drop)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -91,6 +86,16 @@ def write_csv_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
        .csv(path))
 
 
+def write_text_partitions(df: DataFrame, path: str, partition_by: str, order_by: str) -> None:
+    """Lines of text (``record``) per value of ``partition_by``, cut into blocks like headed CSV files."""
+    block = F.floor(F.col(order_by) / F.lit(LINE_SPREAD))
+    (df.repartitionByRange(_writers(df), partition_by, block)
+       .sortWithinPartitions(partition_by, order_by)
+       .select(partition_by, "record")
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(partition_by).text(path))
+
+
 def read_csv_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back files written by ``write_csv_partitions`` with an explicit schema.
 
@@ -98,8 +103,7 @@ def read_csv_partitions(spark: SparkSession, path: str, schema: StructType) -> D
     split the row was read from) and ``_pos`` (increasing within one split):
     ordered together they give each row's position in its group.
     """
-    opts = {k: v for k, v in CSV_READ_OPTIONS.items() if v is not None}
-    return (spark.read.schema(schema).options(**opts).csv(path)
+    return (spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
             .select("*", F.col("_metadata.file_name").alias("_file"),
                     F.col("_metadata.file_block_start").alias("_block"))
             .withColumn("_pos", F.monotonically_increasing_id()))

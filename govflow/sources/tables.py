@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "feed_arrivals", "feed_lines", "targets", "delivery_queue", "copy_outcomes",
     "catalog_responses", "catalog_columns", "processed_messages", "harvest_jobs",
-    "error_log", "error_codes", "catalog_watermarks",
+    "error_log", "error_codes", "catalog_watermarks", "delivery_attempts", "column_snapshots",
 )
 
 
@@ -20,28 +20,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry CSV text that the jobs parse record by record.
-TEXT_TABLES = ("feed_lines",)
-
-
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table."""
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it yields fewer tasks.
-
-    Parsing text is CPU-bound; a table landed as a few large row groups
-    would otherwise be parsed by a few tasks.  A large table is read in at
-    least as many splits as there are cores and is returned as it is, so no
-    shuffle is added there.  Filters and column pruning still reach the
-    scan through the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 class Tables:
     """Lazy accessor: ``Tables(spark, root).feed_lines`` reads that table."""
 
@@ -50,15 +33,10 @@ class Tables:
         self.root = root
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TEXT_TABLES:
-            return spread(load(self.spark, self.root, name))
         if name in TABLES:
             return load(self.spark, self.root, name)
         raise AttributeError(name)
 
-    def schema_of(self, name: str):
-        return load(self.spark, self.root, name).schema
-
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file-source stream over a landed table, with the table's own schema.

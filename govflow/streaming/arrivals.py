@@ -16,6 +16,7 @@ own id.  Each micro-batch is handled with ``foreachBatch``:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,18 +29,21 @@ ROW_COLUMNS = ("feed_id", "level", "project_name", "outcome", "n_rows")
 
 
 def _previous_registry(spark: SparkSession, state_dir: str, batch_id: int, base: DataFrame) -> DataFrame:
+    """The registry as the newest earlier batch left it; ``base`` only if no batch has written any."""
     try:
         states = spark.read.parquet(state_dir)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return base
-    ids = [r[0] for r in states.select("batch_id").distinct().filter(F.col("batch_id") < batch_id).collect()]
-    if not ids:
+    last = states.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    if last is None:
         return base
-    return states.filter(F.col("batch_id") == max(ids)).drop("batch_id")
+    return states.filter(F.col("batch_id") == last).drop("batch_id")
 
 
 def handle_batch(spark: SparkSession, arrivals: DataFrame, lines: DataFrame, base_registry: DataFrame,
-                 out_dir: str, batch_id: int) -> None:
+                 out_dir: str, batch_id: int, flag_key: str) -> None:
     """Route one micro-batch of arrivals and advance the registry state."""
     state_dir = f"{out_dir}/registry"
     current = _previous_registry(spark, state_dir, batch_id, base_registry)
@@ -47,17 +51,17 @@ def handle_batch(spark: SparkSession, arrivals: DataFrame, lines: DataFrame, bas
     batch_lines = lines.join(classified.select("feed_id"), "feed_id", "left_semi")
     order = F.struct(F.lit(1).alias("stage"), F.col("landed_at").alias("t"), F.col("feed_id").alias("f"))
     # Registry changes of this batch, each with the order in which it was handled.
-    entries = reg_ops.config_entries(classified, batch_lines)
+    entries = reg_ops.config_entries(classified, batch_lines, flag_key)
     validity = reg_ops.validate_configs(entries)
     applied = entries.join(validity.filter("valid").select("feed_id"), "feed_id", "left_semi").select(
         "project_name", "module_name", "delivery_path",
-        F.coalesce(F.col("flag"), F.lit("FALSE")).alias("check_902_flag"),
+        F.coalesce(F.col("flag"), F.lit("FALSE")).alias("gate_flag"),
         F.coalesce(F.col("status"), F.lit("ACTIVE")).alias("status"),
         F.col("received_at").alias("entry_dt"), F.col("file_name").alias("filename"),
         F.struct(F.lit(1).alias("stage"), F.col("landed_at").alias("t"), F.col("feed_id").alias("f"),
                  F.col("pos").cast("long").alias("p")).alias("apply_order"))
     start = current.select(
-        "project_name", "module_name", "delivery_path", "check_902_flag", "status", "entry_dt", "filename",
+        "project_name", "module_name", "delivery_path", "gate_flag", "status", "entry_dt", "filename",
         F.struct(F.lit(0).alias("stage"), F.lit(None).cast("timestamp_ntz").alias("t"),
                  F.lit(None).cast("long").alias("f"), F.lit(None).cast("long").alias("p")).alias("apply_order"))
     versions = start.unionByName(applied)
@@ -97,10 +101,10 @@ def run_arrival_stream(spark: SparkSession, root: str, out_dir: str, checkpoint:
     t = Tables(spark, root)
     stream = read_stream(spark, root, "feed_arrivals", max_files_per_trigger)
     base = routing.registry(t.targets)
-    lines = t.feed_lines
+    lines, flag_key = t.feed_lines, routing.flag_column(t.targets).upper()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        handle_batch(spark, batch, lines, base, out_dir, batch_id)
+        handle_batch(spark, batch, lines, base, out_dir, batch_id, flag_key)
 
     q = (stream.writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", checkpoint)

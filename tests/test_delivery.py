@@ -28,7 +28,7 @@ def test_first_failure_blocks_later_dc_items(spark):
                               QUEUE_SCHEMA)
     reg = routing.registry(spark.createDataFrame(
         [("p", "m", "gs://t/p/", "FALSE", "INACTIVE", T0, "f")],
-        "project_name string, module_name string, delivery_path string, check_902_flag string, status string, "
+        "project_name string, module_name string, delivery_path string, gate_902_flag string, status string, "
         "entry_dt timestamp_ntz, filename string"))
     facts = spark.createDataFrame([(1, "p", 3, False), (2, "p", 2, True), (3, "p", 1, False), (4, "p", 5, False)],
                                   "feed_id long, project_name string, split_rows long, split_sensitive boolean")

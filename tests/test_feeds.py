@@ -114,7 +114,7 @@ def registry_df(spark):
         ("p1", "m1", "gs://b1/x/", "TRUE", "ACTIVE", T0, "f"),
         ("p2", "m2", "gs://b2/x", "FALSE", "INACTIVE", T0, "f"),
         ("p3", "m1", "gs://b3", None, None, T0, "f"),
-    ], "project_name string, module_name string, delivery_path string, check_902_flag string, status string, "
+    ], "project_name string, module_name string, delivery_path string, gate_902_flag string, status string, "
        "entry_dt timestamp_ntz, filename string")
 
 

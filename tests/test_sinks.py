@@ -33,7 +33,8 @@ def _split_rows(spark):
         "feed_id", "project_name", "line_no")
 
 
-def test_hot_split_spans_writers_and_reads_back_in_order(spark, out_dir):
+def test_hot_split_spans_writers_and_reads_back_in_order(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "LINE_SPREAD", 1000)
     rows = _split_rows(spark)
     path = os.path.join(out_dir, "splits")
     sinks.write_csv_partitions(rows, path, ["feed_id", "project_name"], ["line_no"], drop=["line_no"])
@@ -101,3 +102,16 @@ def test_archive_files_hold_exactly_the_returned_rows(spark, out_dir):
     cols = returned_df.columns
     written = spark.read.parquet(path).select(*cols)
     assert _as_rows(returned_df, cols) == _as_rows(written, cols)
+
+
+def test_cells_survive_the_round_trip_in_every_column(spark, out_dir):
+    cells = ["", None, " ", 'a "quoted" cell', "two\nlines", "x,y", "Größe", "\\", '"', "null"]
+    rows = spark.createDataFrame(
+        [(*[cells[(i + k) % len(cells)] for k in range(4)], 1, "p", i) for i in range(len(cells))],
+        "PHYSICAL_NM string, ELEMENT_NM string, COLUMN_NM string, SECURITY_ELEMENT_ID string, feed_id long, "
+        "project_name string, line_no long")
+    path = os.path.join(out_dir, "cells")
+    sinks.write_csv_partitions(rows, path, ["feed_id", "project_name"], ["line_no"], drop=["line_no"])
+    assert len([f for f in os.listdir(os.path.join(path, "feed_id=1", "project_name=p")) if f.endswith(".csv")]) == 1
+    back = read_splits(spark, path).orderBy("row_order").collect()
+    assert [tuple(r[:4]) for r in back] == [tuple(r[:4]) for r in rows.orderBy("line_no").collect()]
