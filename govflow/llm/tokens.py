@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TABLE_ENTRIES = 1_000_000
+TABLE_ENTRIES = 800_000
 CHARS_AT_ONCE = 6_000_000
 IDS = np.dtype("<u4")
 
