@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govflow.llm import line_dedup, near_duplicates, packing, passage_dedup, quality_rules
-from govflow.llm.common import stored
+from govflow.llm.common import small_batches, stored
 
 
 def _like(out: DataFrame, docs: DataFrame) -> DataFrame:
@@ -21,27 +21,32 @@ def _like(out: DataFrame, docs: DataFrame) -> DataFrame:
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
+    small_batches(spark)
     counted = stored(quality_rules.with_stats(docs))
     return quality_rules.judge(counted).where("kept").select(*docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that many documents share."""
+    small_batches(spark)
     return _like(line_dedup.drop_common_lines(docs), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    small_batches(spark)
     return near_duplicates.one_per_group(near_duplicates.near_duplicates(docs)).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too."""
+    small_batches(spark)
     return _like(passage_dedup.drop_repeated_passages(docs), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents' tokens in training sequences."""
+    small_batches(spark)
     return packing.pack_documents(docs)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govflow.session import checkpoint_dir
@@ -29,6 +29,11 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 2,000 rows at a time: Spark's default of 10,000 suits rows of numbers."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
 def with_columns(df: DataFrame, **new: Column) -> DataFrame:
     """Add columns; an input column of the same name (in any case) gives way."""
     taken = {name.lower() for name in new}

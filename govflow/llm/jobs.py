@@ -11,11 +11,12 @@ from govflow.llm import (
     fingerprints, license_scan, line_dedup, near_duplicates, packing, passage_dedup, piece_codec, quality_model,
     quality_rules, token_files,
 )
-from govflow.llm.common import stored
+from govflow.llm.common import small_batches, stored
 from govflow.session import checkpoint_dir
 
 
 def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet").select(*columns or ("doc_id", "text"))
 
 

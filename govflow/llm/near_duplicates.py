@@ -29,7 +29,7 @@ from govflow.llm.common import connected_components, grouped, mixed, row_key, sh
 
 BINS = 256
 BANDS, ROWS = 42, 6
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 COLUMNS_AT_ONCE = 4096
 
 _SEEDS = mixed(np.arange(1, 2 * BINS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
