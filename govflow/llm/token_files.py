@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -20,14 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from govflow.llm.common import stored
 from govflow.llm.tokens import IDS, tokenizer_file, word_chunks
 
 LONGEST = 20
 STRETCH = 512
 BLOCK = 65_536
 BLOCKS_AT_ONCE = 32
-BLOCK_COLUMNS = ("part int, block int, start long, n_ids long, doc_ids array<long>, doc_tokens array<long>, "
-                 "offsets array<long>, bits binary")
+PLAIN_COLUMNS = ("part int, block int, start long, n_ids long, doc_ids array<long>, doc_tokens array<long>, "
+                 "ids binary, counts array<long>")
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -109,48 +109,22 @@ def decode_blocks(bits: list[bytes], offsets: list[np.ndarray], n_ids: list[int]
     return [out[a:b].ravel()[:n] for a, b, n in zip(rows, rows[1:], n_ids)]
 
 
-def id_counts(documents: DataFrame, tokenizer: str, end_id: int) -> np.ndarray:
-    """How often each id occurs in all documents; one row per id and task is shuffled."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chunks, total = word_chunks(tokenizer), np.zeros(0, np.int64)
-        for batch in batches:
-            total = np.append(total, np.zeros(max(0, end_id + 1 - len(total)), np.int64))
-            total[end_id] += len(batch)
-            for some in batched(chunks.encode_all(batch["text"]), 1000):
-                found = np.bincount(np.concatenate(some), minlength=len(total))
-                found[: len(total)] += total
-                total = found
-        yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[total > 0]})
-
-    rows = documents.select("text").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(max((r.id for r in rows), default=end_id) + 1, np.int64)
-    for row in rows:
-        counts[row.id] = row.n
-    return counts
-
-
-def write_token_files(documents: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 2) -> None:
-    """Write the ids of all documents, each followed by ``end_id``, in ascending order of ``doc_id``.
+def ordered_ids(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """Blocks of plain ids in ascending order of ``doc_id``.
 
-    Rows without an id come first, rows with equal ids one after the other.
-    Null and empty texts are an end id alone.  ``path`` must be new and on
-    storage that all executors share.
+    A task's last row has no block, but the task's ``counts`` of each id.
     """
-    spark, tokenizer = documents.sparkSession, tokenizer or tokenizer_file("byte_bpe_50k.json")
-    lengths = code_lengths(id_counts(documents, tokenizer, end_id))
-    codes = canonical_codes(lengths)
-    spark.createDataFrame(pd.DataFrame({"id": np.arange(len(lengths)), "length": lengths})).coalesce(1) \
-        .write.parquet(f"{path}/codebook")
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunks, end, part = word_chunks(tokenizer), np.array([end_id], IDS), TaskContext.get().partitionId()
+        counts = np.zeros(max(end_id, *chunks.tokenizer.get_vocab().values()) + 1, np.int64)
+        width = np.min_scalar_type(len(counts) - 1)
         held, size, block, start = [], 0, 0, 0
 
         def closed() -> pd.DataFrame:
             ids = np.concatenate([x for _, x in held])
-            bits, offsets = encode_ids(ids, codes, lengths)
-            row = (part, block, start, len(ids), [None if pd.isna(d) else int(d) for d, _ in held], [len(x) for _, x in held], offsets, bits)
-            return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCK_COLUMNS.split(", ")])
+            counts[:] += np.bincount(ids, minlength=len(counts))
+            return row(part, block, start, len(ids), [None if pd.isna(d) else int(d) for d, _ in held], [len(x) for _, x in held],
+                       ids.astype(width).tobytes(), None)
 
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"], chunks.encode_all(batch["text"])):
@@ -161,9 +135,50 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str | None = N
                     held, size, block, start = [], 0, block + 1, start + size
         if held:
             yield closed()
+        if counts.any():
+            yield row(part, None, None, None, None, None, None, counts)
+
+    def row(*values) -> pd.DataFrame:
+        return pd.DataFrame([values], columns=[c.split()[0] for c in PLAIN_COLUMNS.split(", ")])
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    ordered.select(F.col("doc_id").cast("string"), "text").mapInPandas(encode, BLOCK_COLUMNS).write.parquet(f"{path}/blocks")
+    return ordered.select(F.col("doc_id").cast("string"), "text").mapInPandas(tokenize, PLAIN_COLUMNS)
+
+
+def total_counts(plain: DataFrame, end_id: int) -> np.ndarray:
+    """How often each id occurs in all documents; one row per id and task is shuffled."""
+    numbered = F.transform("counts", lambda n, i: F.struct(i.alias("id"), n.alias("n")))
+    found = plain.select(F.explode(F.filter(numbered, lambda c: c.n > 0)).alias("c")).groupBy("c.id").agg(F.sum("c.n").alias("n"))
+    rows = found.collect()
+    counts = np.zeros(max((r.id for r in rows), default=end_id) + 1, np.int64)
+    for row in rows:
+        counts[row.id] = row.n
+    return counts
+
+
+def write_token_files(documents: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 2) -> None:
+    """Write the ids of all documents, each followed by ``end_id``, in ascending order of ``doc_id``.
+
+    Rows without an id come first, rows with equal ids one after the other.
+    Null and empty texts are an end id alone.  ``path`` must be new and on
+    storage that all executors share.  Plain ids are stored in between, so that
+    texts are tokenized once for both the counts and the codes.
+    """
+    spark, tokenizer = documents.sparkSession, tokenizer or tokenizer_file("byte_bpe_50k.json")
+    plain = stored(ordered_ids(documents, tokenizer, end_id), "zstd")
+    lengths = code_lengths(total_counts(plain, end_id))
+    codes = canonical_codes(lengths)
+    spark.createDataFrame(pd.DataFrame({"id": np.arange(len(lengths)), "length": lengths})).coalesce(1) \
+        .write.parquet(f"{path}/codebook")
+
+    @F.pandas_udf("bits binary, offsets array<long>")
+    def coded(packed: pd.Series, n_ids: pd.Series) -> pd.DataFrame:
+        rows = [encode_ids(np.frombuffer(ids, f"<u{len(ids) // n}"), codes, lengths) for ids, n in zip(packed, n_ids)]
+        return pd.DataFrame(rows, columns=["bits", "offsets"])
+
+    placed = ["part", "block", "start", "n_ids", "doc_ids", "doc_tokens"]
+    plain.where("block is not null").select(*placed, coded("ids", "n_ids").alias("coded")).select(*placed, "coded.*") \
+        .write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Both kinds of tokenizer never join text across certain spaces, so a text's ids
 are the ids of its space-separated chunks, one after the other.  Each distinct
-chunk is segmented once per Python worker, and ids are joined back by position.  A table stops growing at ``TABLE_ENTRIES`` chunks, which
-bounds its memory: frequent chunks are in it by then, and rarer ones are
-segmented each time.
+chunk is segmented once per Python worker, and ids are joined back by position.
+A table stops growing at ``TABLE_ENTRIES`` chunks, which bounds its memory:
+frequent chunks are in it by then, and rarer ones are segmented each time.
 """
 
 from __future__ import annotations
