@@ -117,7 +117,7 @@ def feed_records(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``values`` holds the cells in expected-column order (missing cells of a
     short record are null); ``surplus`` marks a record with more cells than
-    its header.
+    its header.  ``text`` is the record as uploaded.
     """
     valid = bounded_broadcast(
         headers.filter(F.col("status") == "VALID").select("feed_id", "kind", "n_columns", "perm"))
@@ -125,7 +125,7 @@ def feed_records(headers: DataFrame, lines: DataFrame) -> DataFrame:
     cells = split_record(F.col("text"))
     return (data.join(valid, "feed_id")
             .withColumn("_cells", cells)
-            .select("feed_id", "line_no", "kind",
+            .select("feed_id", "line_no", "kind", "text",
                     F.transform(F.col("perm"), lambda p: F.get(F.col("_cells"), p)).alias("values"),
                     (F.size(F.col("_cells")) > F.col("n_columns")).alias("surplus")))
 
@@ -135,16 +135,16 @@ def surplus_feeds(records: DataFrame) -> DataFrame:
     return records.filter(F.col("surplus")).select("feed_id").distinct()
 
 
-def conform_dc(records: DataFrame) -> DataFrame:
-    """DC records in contract column order and names."""
+def conform_dc(records: DataFrame, *also: str) -> DataFrame:
+    """DC records in contract column order and names, followed by the columns ``also``."""
     v = F.col("values")
     return records.filter(F.col("kind") == DC).select(
         "feed_id", "line_no",
         v[0].alias("project_name"), v[1].alias("PHYSICAL_NM"), v[2].alias("ELEMENT_NM"),
-        v[3].alias("COLUMN_NM"), v[4].alias("SECURITY_ELEMENT_ID"))
+        v[3].alias("COLUMN_NM"), v[4].alias("SECURITY_ELEMENT_ID"), *also)
 
 
-def clean_dc_rows(records: DataFrame, surplus: DataFrame | None = None) -> DataFrame:
+def clean_dc_rows(records: DataFrame, surplus: DataFrame | None = None, *also: str) -> DataFrame:
     """Conformed DC rows of feeds without any surplus record.
 
     The surplus feed ids (at most one per feed) are broadcast after a
@@ -152,7 +152,7 @@ def clean_dc_rows(records: DataFrame, surplus: DataFrame | None = None) -> DataF
     """
     dc = records.filter(F.col("kind") == DC)
     surplus = surplus_feeds(dc) if surplus is None else surplus
-    return conform_dc(dc.join(bounded_broadcast(surplus), "feed_id", "left_anti"))
+    return conform_dc(dc.join(bounded_broadcast(surplus), "feed_id", "left_anti"), *also)
 
 
 def feed_ledger(headers: DataFrame) -> DataFrame:

@@ -74,17 +74,16 @@ def quarantine_lines(job: FeedJob) -> DataFrame:
     by_header = job.outcomes.filter(F.col("outcome").isin("INVALID", "SURPLUS")).select(
         "feed_id", F.when(F.col("outcome") == "INVALID", F.lit("INVALID_HEADER")).otherwise(F.lit("SURPLUS"))
         .alias("reason"))
-    feed_level = by_kind.unionByName(bad_cfg).unionByName(by_header)
+    # Both are small, a row per rejected feed or split: broadcast, so that no line's text is shuffled.
+    feed_level = routing.bounded_broadcast(by_kind.unionByName(bad_cfg).unionByName(by_header).checkpoint())
     whole = job.lines.join(feed_level, "feed_id").select("feed_id", "line_no", "reason", "text")
-    data = job.lines.filter(F.col("line_no") >= 1).select("feed_id", "line_no", "text")
-    bad_project = job.routed.filter(F.col("route") == routing.INVALID_PROJECT).select("feed_id", "line_no")
-    withheld = job.gate.filter(F.col("outcome") == "WITHHELD").select("feed_id", "project_name")
-    sensitive = job.routed.filter(F.col("route") == routing.ACCEPTED) \
-        .join(withheld, ["feed_id", "project_name"], "left_semi").select("feed_id", "line_no")
-    row_level = bad_project.withColumn("reason", F.lit("INVALID_PROJECT")) \
-        .unionByName(sensitive.withColumn("reason", F.lit("SENSITIVE")))
-    rows = data.join(row_level, ["feed_id", "line_no"]).select("feed_id", "line_no", "reason", "text")
-    return whole.unionByName(rows)
+    withheld = routing.bounded_broadcast(
+        job.gate.filter(F.col("outcome") == "WITHHELD").select("feed_id", "project_name", "outcome").checkpoint())
+    routed = routing.route_rows(feeds.clean_dc_rows(job.records, job.surplus, "text"), job.registry)
+    reason = (F.when(F.col("route") == routing.INVALID_PROJECT, F.lit("INVALID_PROJECT"))
+              .when(F.col("outcome").isNotNull(), F.lit("SENSITIVE")))
+    rows = routed.join(withheld, ["feed_id", "project_name"], "left").select("feed_id", "line_no", reason.alias("reason"), "text")
+    return whole.unionByName(rows.filter(F.col("reason").isNotNull()))
 
 
 def quarantine_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
