@@ -1,10 +1,14 @@
 """Cutting passages that several documents repeat.
 
-Texts are cut into chunks where a rolling hash of the last 32 bytes says so.
-The cuts depend on nearby text only, so a passage gets the same chunks in
-every document, wherever it stands and whatever was inserted before it.
-Chunks are compared by digest; the document with the smallest id keeps a
-repeated chunk.
+A passage counts as repeated where every run of ``min_words`` words in it stands
+word for word, white space included, in a document with a smaller id.  Digests
+of whole runs are compared, so each cut word belongs to a run that one earlier
+document holds in that order.
+
+Comparing every run of every text would move more data than the texts have, so
+each run first names its anchor: of the shorter runs inside it, the one of lowest
+digest.  Equal runs have equal anchors, and only runs whose anchor occurs in
+several documents are compared.
 """
 
 from __future__ import annotations
@@ -15,81 +19,108 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from govflow.llm.common import mixed, row_key, with_columns
+from govflow.llm.common import mixed, row_key, stored, with_columns
 
-CHUNK_WORDS = 5
-MOST_BYTES = 160
 MIN_PASSAGE_WORDS = 25
 
-_GEAR = (mixed(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
 
-def chunk_ends(raw: bytes, chunk_words: int = CHUNK_WORDS) -> np.ndarray:
-    """Byte offsets at which chunks end, the text's end last.
+def word_spans(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Byte offsets at which the words between ASCII white space start and end."""
+    edges = np.flatnonzero(np.diff(_SPACE[np.frombuffer(raw, np.uint8)], prepend=True, append=True))
+    return edges[::2], edges[1::2]
+
+
+def run_digests(raw: bytes, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Digests of all runs of ``size`` words with the white space between them."""
+    if size == 1:
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, raw.split()), np.uint64, len(starts))
+    if size == 2:
+        words = run_digests(raw, starts, ends, 1)
+        gaps = np.frombuffer(raw, np.uint8)[ends[:-1]].astype(np.uint64)
+        for i in np.flatnonzero(starts[1:] - ends[:-1] > 1).tolist():
+            gaps[i] = xxhash.xxh3_64_intdigest(raw[ends[i]:starts[i + 1]])
+        return mixed((words[:-1] * _ODD + gaps) * _ODD + words[1:])
+    return joined(run_digests(raw, starts, ends, (size + 1) // 2), size)
+
+
+def joined(halves: np.ndarray, size: int) -> np.ndarray:
+    """Digests of runs of ``size`` words from those of half the size, rounded up."""
+    return mixed(halves[:len(halves) - size // 2] * _ODD + halves[size // 2:])
+
+
+def runs_and_anchors(raw: bytes, starts: np.ndarray, ends: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of ``min_words`` words its digest and that of its anchor."""
+    if len(starts) < min_words:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    if min_words < 3:
+        runs = run_digests(raw, starts, ends, min_words)
+        return runs.view(np.int64), runs.view(np.int64)
+    lowest = run_digests(raw, starts, ends, (min_words + 1) // 2)
+    runs = joined(lowest, min_words)
+    reach, inside = 1, min_words // 2 + 1
+    while reach < inside:  # each turn widens the stretch that a minimum covers
+        step = min(reach, inside - reach)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        reach += step
+    return runs.view(np.int64), lowest.view(np.int64)
+
+
+def repeated_spans(starts: np.ndarray, ends: np.ndarray, repeated: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """Byte spans covered by runs of ``min_words`` words, given which of them are repeated."""
+    numbers = np.flatnonzero(repeated)
+    if not len(numbers):
+        return []
+    breaks = np.flatnonzero(np.diff(numbers) >= min_words)
+    first, last = numbers[np.append(0, breaks + 1)], numbers[np.append(breaks, len(numbers) - 1)]
+    return list(zip(starts[first].tolist(), ends[last + min_words - 1].tolist()))
+
+
+def in_several_documents(digests: DataFrame) -> DataFrame:
+    """``row, owner, digest, keeper`` of the digests that several owners have; the smallest is the keeper."""
+    single = digests.select("row", "owner", F.explode("digests").alias("digest"))
+    shared = (single.groupBy("digest").agg(F.min("owner").alias("keeper"), F.max("owner").alias("last"))
+              .where("keeper <> last").select("digest", "keeper"))
+    return single.join(shared, "digest")
 
-    A chunk ends after white space whose rolling hash is below a bound, once in
-    ``chunk_words`` words on average.  Text that goes on for ``MOST_BYTES`` is cut
-    at characters counted from the last such place.
-    """
-    data = np.frombuffer(raw, np.uint8)
-    rolling = _GEAR[data]
-    for reach in (1, 2, 4, 8, 16):  # each turn doubles the bytes that a hash covers
-        rolling[reach:] += rolling[:-reach] << np.uint32(reach)
-    ends = np.flatnonzero(_SPACE[data] & (rolling < np.uint32(2**32 // chunk_words))) + 1
-    ends = np.unique(np.append(ends, len(data)))
-    if len(ends) and np.diff(ends, prepend=0).max() > MOST_BYTES:
-        starts = np.append(0, ends[:-1])
-        more = [np.arange(a + MOST_BYTES, b, MOST_BYTES) for a, b in zip(starts, ends) if b - a > MOST_BYTES]
-        more = np.concatenate(more)
-        while (inside := (data[more] & 0xC0) == 0x80).any():  # not within a character
-            more[inside] -= 1
-        ends = np.union1d(ends, more)
-    return ends
-
-
-def chunks(text: str | None, chunk_words: int) -> tuple[bytes, np.ndarray, np.ndarray]:
-    raw = (text or "").encode()
-    if not raw:
-        return raw, np.empty(0, np.int64), np.empty(0, np.int64)
-    ends = chunk_ends(raw, chunk_words)
-    return raw, np.append(0, ends[:-1]), ends
-
-
-def repeated_spans(raw: bytes, starts: np.ndarray, ends: np.ndarray, repeated: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """Byte spans of neighbouring repeated chunks that hold ``min_words`` words together."""
-    numbers = np.sort(repeated)
-    runs = np.split(numbers, np.flatnonzero(np.diff(numbers) > 1) + 1)
-    spans = [(int(starts[run[0]]), int(ends[run[-1]])) for run in runs]
-    return [(a, b) for a, b in spans if len(raw[a:b].split()) >= min_words]
-
-
-def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WORDS, chunk_words: int = CHUNK_WORDS) -> DataFrame:
+
+def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
     """Cut passages of ``min_words`` words or more that a document with a smaller id has too.
 
     ``text`` loses them; ``passages`` lists their spans in characters of the
     old text, ``n_dropped_chars`` counts those.  Shorter repetitions stay, as do
-    those within one document.  A passage's edges stay where they are no whole
-    chunk.  Null and empty texts are kept as they are.  Rows with equal ids are
-    one document; texts without an id come after all others.
+    those within one document.  Passages begin and end with whole words; the white
+    space around them stays.  Null and empty texts are kept as they are.  Rows with
+    equal ids are one document; texts without an id come after all others.
     """
+    def compared(text):
+        raw = (text or "").encode()
+        starts, ends = word_spans(raw)
+        return raw, starts, ends, *runs_and_anchors(raw, starts, ends, min_words)
+
     @F.pandas_udf("array<long>")
-    def digests(texts: pd.Series) -> pd.Series:
-        def digest(text):
-            raw, starts, ends = chunks(text, chunk_words)
-            return [xxhash.xxh3_64_intdigest(raw[a:b]) - (1 << 63) for a, b in zip(starts.tolist(), ends.tolist())]
-        return texts.map(digest)
+    def anchors(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(compared(text)[4]) for text in texts], dtype=object)
+
+    @F.pandas_udf("array<long>")
+    def anchored_runs(texts: pd.Series, shared: pd.Series) -> pd.Series:
+        def anchored(text, wanted):
+            *_, runs, lowest = compared(text)
+            return np.unique(runs[np.isin(lowest, wanted)])
+        return pd.Series([anchored(text, wanted) for text, wanted in zip(texts, shared)], dtype=object)
 
     @F.pandas_udf("text string, passages array<struct<start: long, end: long>>")
     def without(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, numbers in zip(texts, repeated):
-            if numbers is None:
+        for text, digests in zip(texts, repeated):
+            if digests is None:
                 rows.append((text, []))
                 continue
-            raw, starts, ends = chunks(text, chunk_words)
+            raw, starts, ends, runs, _ = compared(text)
             kept, passages, done, at = [], [], 0, 0
-            for a, b in repeated_spans(raw, starts, ends, np.asarray(numbers), min_words):
+            for a, b in repeated_spans(starts, ends, np.isin(runs, digests), min_words):
                 before, cut = raw[done:a].decode(), raw[a:b].decode()
                 kept.append(before)
                 passages.append({"start": at + len(before), "end": at + len(before) + len(cut)})
@@ -98,14 +129,14 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WO
         return pd.DataFrame(rows, columns=["text", "passages"])
 
     nameless = F.lit(1 << 62) + row_key().bitwiseAND(F.lit((1 << 61) - 1))
-    pieces = documents.select(row_key().alias("row"), F.coalesce("doc_id", nameless).alias("owner"),
-                              F.posexplode(digests("text")).alias("number", "digest"))
-    shared = (pieces.groupBy("digest").agg(F.min("owner").alias("keeper"), F.max("owner").alias("last"))
-              .where("keeper <> last").select("digest", "keeper"))
-    repeated = (pieces.join(shared, "digest").where("owner <> keeper")
-                .groupBy("row").agg(F.collect_set("number").alias("_repeated")).withColumnRenamed("row", "_row"))
-    joined = with_columns(documents, _row=row_key()).join(repeated, "_row", "left")
-    cut = with_columns(joined, _cut=without("text", F.col("_repeated")))
+    texts = documents.select(row_key().alias("row"), F.coalesce("doc_id", nameless).alias("owner"), "text")
+    anchored = in_several_documents(stored(texts.select("row", "owner", anchors("text").alias("digests"))))
+    wanted = anchored.groupBy("row").agg(F.collect_set("digest").alias("shared"))
+    runs = stored(texts.join(wanted, "row").select("row", "owner", anchored_runs("text", "shared").alias("digests")))
+    repeated = (in_several_documents(runs).where("owner <> keeper")
+                .groupBy("row").agg(F.collect_set("digest").alias("_repeated")).withColumnRenamed("row", "_row"))
+    matched = with_columns(documents, _row=row_key()).join(repeated, "_row", "left")
+    cut = with_columns(matched, _cut=without("text", F.col("_repeated")))
     spans = F.col("_cut.passages")
     return with_columns(cut, text=F.col("_cut.text"), passages=spans, n_dropped_chars=F.aggregate(
         spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)).drop("_row", "_repeated", "_cut")

@@ -69,6 +69,17 @@ def test_repeated_passage_stays_in_one_document(spark):
     assert passage_dedup.drop_repeated_passages(table(spark, [])).count() == 0
 
 
+def test_passages_just_over_the_minimum_are_cut_whole(spark):
+    rng = random.Random(5)
+    passages = [sentence(rng, n) for n in (25, 26, 30, 40, 51, 60) for _ in range(10)]
+    first = [f"{sentence(rng, 7)} {p} {sentence(rng, 7)}" for p in passages]
+    around = [(sentence(rng, 9), sentence(rng, 9)) for _ in passages]
+    later = [f"{a}\n{p}\t{b}" for (a, b), p in zip(around, passages)]
+    out = {r.doc_id: r.text for r in passage_dedup.drop_repeated_passages(table(spark, rows(first + later))).collect()}
+    assert [out[i] for i in range(len(first))] == first
+    assert [out[len(first) + i] for i in range(len(later))] == [f"{a}\n\t{b}" for a, b in around]
+
+
 def test_likeness_estimates_weighted_jaccard(spark):
     rng = random.Random(8)
     words = sentence(rng, 400).split()
