@@ -7,20 +7,20 @@ the word and weight step of lowest score.  Two texts keep the same one with a
 probability equal to their generalised Jaccard similarity: the sum over all
 words of the smaller weight, divided by that of the larger.
 
-All possible words are split by hash into four shares with 16 samples each.
-That makes 64 samples of a text for 16 draws a word.
+Each of a text's 64 samples is drawn from all of its words.
 
 Everything is built from Spark's own column functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARES = 4
-SAMPLES = 16
-TOGETHER = 4
+SAMPLES = 64
+TOGETHER = 2
 DOCUMENTS_PER_BLOCK = 512
 SPACE = "[\\x20\\x09-\\x0D]+"
 
@@ -30,53 +30,73 @@ def _uniform(bits: Column, start: int) -> Column:
     return (F.shiftrightunsigned(bits, start).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / float(1 << 21)
 
 
-def sample(number: Column, word: Column, log_weight: Column) -> Column:
-    """Score of a weighted word in the high bits of a long, what identifies the draw in the low 16.
+def _root(x: Column) -> Column:
+    """The 256th root, for ``_log``."""
+    for _ in range(8):
+        x = F.sqrt(x)
+    return x
+
+
+def _log(root: Column) -> Column:
+    """Logarithm of a number between 2**-42 and 2**42 from its 256th root, to a millionth.
+
+    Spark's own logarithm takes many times as long as roots and a fraction.
+    """
+    return (root * root - 1) * 768.0 / (root * root + root * 4 + 1)
+
+
+def scored(words: DataFrame, *keys: str) -> DataFrame:
+    """``s0``, ``s1`` ... for the samples from ``lane`` on: score of a weighted ``word`` in the high bits of a long,
+    what identifies the draw in the low 16.
 
     The word's rate and size are gamma variables of shape 2, each the negative
-    logarithm of a product of two uniform ones.  Scores are logarithms.
+    logarithm of a product of two uniform ones.  Scores are logarithms.  Values
+    used more than once have a step of their own, so that each is computed once.
     """
-    bits, more = F.xxhash64(word, number), F.xxhash64(number, word)
-    rate = -F.log(_uniform(bits, 0) * _uniform(bits, 21))
-    shift = _uniform(bits, 42)
-    step = F.floor(log_weight / rate + shift)
-    score = F.log(-F.log(_uniform(more, 0) * _uniform(more, 21))) - rate * (step - shift + 1)
-    identity = (F.shiftrightunsigned(more, 42) + step * 40_503).bitwiseAND(F.lit(0xFFFF))
-    return F.shiftleft((score * float(1 << 24)).cast("long"), 16).bitwiseOR(identity)
+    def step(df: DataFrame, *kept: str, **made: Callable[[int], Column]) -> DataFrame:
+        held = [f"{name}{k}" for name in kept for k in range(TOGETHER)]
+        return df.select(*keys, "lane", "weight", *held, *[column(k).alias(f"{name}{k}") for name, column in made.items() for k in range(TOGETHER)])
+
+    def col(name: str) -> Callable[[int], Column]:
+        return lambda k: F.col(f"{name}{k}")
+
+    bits, more, a, b, rate, turn = map(col, ("bits", "more", "a", "b", "rate", "turn"))
+    df = step(words, bits=lambda k: F.xxhash64("word", F.col("lane") + k), more=lambda k: F.xxhash64(F.col("lane") + k, "word"))
+    df = step(df, "bits", "more", a=lambda k: _root(_uniform(bits(k), 0) * _uniform(bits(k), 21)),
+              b=lambda k: _root(_uniform(more(k), 0) * _uniform(more(k), 21)))
+    df = step(df, "bits", "more", rate=lambda k: -_log(a(k)), b=lambda k: _root(-_log(b(k))))
+    df = step(df, "bits", "more", "rate", "b", turn=lambda k: F.floor(F.col("weight") / rate(k) + _uniform(bits(k), 42)))
+    return step(df, s=lambda k: F.shiftleft(
+        ((_log(b(k)) - rate(k) * (turn(k) - _uniform(bits(k), 42) + 1)) * float(1 << 24)).cast("long"), 16).bitwiseOR(
+        (F.shiftrightunsigned(more(k), 42) + turn(k) * 40_503).bitwiseAND(F.lit(0xFFFF))))
 
 
 def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     """One row per distinct ``keys`` with ``samples``, an array of 64 small integers, for its ``text``.
 
-    ``keys`` must name one row each.  Samples of a share in which the text has
-    no word are -1.  Null, empty and blank texts hold one empty word.
+    ``keys`` must name one row each.  Null, empty and blank texts hold one empty word.
     """
     trimmed = F.regexp_replace(F.coalesce("text", F.lit("")), f"^{SPACE}|{SPACE}$", "")
     words = texts.select(*keys, F.explode(F.split(trimmed, SPACE)).alias("word"))
     weighted = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.log(F.count("*").cast("double")).alias("weight"))
     # A few samples per aggregation keep the generated code small enough to be compiled.
-    first = F.pmod("word", F.lit(SHARES)).cast("int") * SAMPLES
-    drawn = weighted.withColumn("lane", F.explode(F.sequence(first, first + SAMPLES - 1, F.lit(TOGETHER))))
-    lowest = [F.min(sample(F.col("lane") + k, F.col("word"), F.col("weight"))).alias(f"s{k}") for k in range(TOGETHER)]
-    lanes = drawn.groupBy(*keys, "lane").agg(*lowest).select(
+    drawn = weighted.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1), F.lit(TOGETHER))))
+    lowest = [F.min(f"s{k}").alias(f"s{k}") for k in range(TOGETHER)]
+    lanes = scored(drawn, *keys).groupBy(*keys, "lane").agg(*lowest).select(
         *keys, "lane", F.array(*[F.col(f"s{k}").bitwiseAND(F.lit(0xFFFF)).cast("int") for k in range(TOGETHER)]).alias("part"))
-    held = lanes.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("lane", "part"))).alias("held"))
-    absent = F.array_repeat(F.lit(-1), TOGETHER)
-    return held.select(*keys, F.flatten(F.transform(
-        F.sequence(F.lit(0), F.lit(SHARES * SAMPLES - 1), F.lit(TOGETHER)),
-        lambda lane: F.coalesce(F.element_at("held", lane), absent))).alias("samples"))
+    held = lanes.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("lane", "part"))).alias("held"))
+    return held.select(*keys, F.flatten("held.part").alias("samples"))
 
 
 def printed(samples: Column) -> Column:
     """A fingerprint as text, four hexadecimal digits a sample."""
-    return F.array_join(F.transform(samples, lambda s: F.when(s < 0, "----").otherwise(F.lpad(F.hex(s), 4, "0"))), "")
+    return F.array_join(F.transform(samples, lambda s: F.lpad(F.hex(s), 4, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal samples among those that either text has: an estimate of their similarity."""
-    pairs = F.zip_with(a, b, lambda x, y: F.when((x >= 0) | (y >= 0), (x == y).cast("int")))
-    held = F.filter(pairs, lambda same: same.isNotNull())
-    return F.aggregate(held, F.lit(0), lambda n, same: n + same) / F.size(held)
+    """Share of equal samples: an estimate of the texts' similarity."""
+    equal = F.zip_with(a, b, lambda x, y: (x == y).cast("int"))
+    return F.aggregate(equal, F.lit(0), lambda n, same: n + same) / F.size(equal)
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:

@@ -101,6 +101,12 @@ def test_likeness_estimates_weighted_jaccard(spark):
     assert abs(np.mean(errors)) < 0.05 and np.abs(errors).max() < 0.25
 
 
+def test_likeness_of_texts_with_one_dominant_word(spark):
+    texts = [f"{'common ' * 1000}{sentence(random.Random(i), 3)}" for i in range(12)]
+    prints = [r.samples for r in fingerprints.fingerprints(table(spark, rows(texts)), "doc_id").collect()]
+    assert min(np.mean(np.equal(a, b)) for a in prints for b in prints) > 0.85
+
+
 def test_next_text_in_descending_order_of_ids(spark):
     ids = [0, 1, 511, 512, 5000, 7]
     docs = table(spark, [(i, f"text {i}", None, None, None) for i in ids])
