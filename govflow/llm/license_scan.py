@@ -3,13 +3,15 @@
 Several hundred signature patterns are made from the licence names.  They are ordered:
 an identifier tag outranks a grant ("licensed under ..."), a grant outranks a
 sentence of the licence itself, and that a plain mention.  A pattern is only
-tried on a text that holds its keyword.  A detection that lies within one of
+tried on a text that holds one of its keywords.  Line breaks and the comment
+marks around them count as a space, for licence texts are mostly wrapped.  A detection that lies within one of
 higher rank is dropped, so that a grant under version 3 is not also a mention
 of the family.
 """
 
 from __future__ import annotations
 
+import bisect
 import functools
 import re
 from typing import NamedTuple
@@ -27,12 +29,14 @@ CERTAINTY = (0.99, 0.95, 0.9, 0.7, 0.5)
 
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 _GRANT = r"(?:licen[sc]ed|released|distributed|available|published|provided|made available) under (?:the )?(?:terms of (?:the )?)?"
+#: What stands between words other than a single space: longer white space, and line breaks with the comment marks around them.
+_GAP = re.compile(r"""(?:\s+[#*/;%!|]+)?\s*\n(?:[\s#*/;%!|>]|--+|<!--|\.\\"|["'](?=\s)|(?:dnl|rem)(?=\s))*|\s{2,}|[^\S ]""")
 
 
 class Rule(NamedTuple):
     label: str
     rank: int
-    keyword: str
+    keywords: str
     pattern: re.Pattern
 
 
@@ -40,17 +44,17 @@ class Rule(NamedTuple):
 def signatures() -> list[Rule]:
     """All rules in order of rank."""
     found = []
-    for label, keyword, name, identifier in NAMES:
+    for label, keywords, name, identifier in NAMES:
         found += [
             Rule(label, 0, "spdx-license-identifier", re.compile(rf"spdx-license-identifier: *\(?{identifier}(?![\w.-])")),
-            Rule(label, 1, keyword, re.compile(rf"{_GRANT}{name}(?!\w)")),
+            Rule(label, 1, keywords, re.compile(rf"{_GRANT}{name}(?!\w)")),
             Rule(label, 1, "license", re.compile(rf"(?<![\w.-])license(?:\"? ?[:=] ?\"?| ?\(){identifier}(?![\w.-])")),
-            Rule(label, 3, keyword, re.compile(rf"(?<![\w-]){name}(?!\w)")),
+            Rule(label, 3, keywords, re.compile(rf"(?<![\w-]){name}(?!\w)")),
         ]
-    for label, keyword, sentence in SENTENCES:
-        found.append(Rule(label, 2, keyword, re.compile(sentence)))
-    for label, keyword, name in FAMILIES:
-        found += [Rule(label, 3, keyword, re.compile(rf"{_GRANT}{name}(?!\w)")), Rule(label, 4, keyword, re.compile(rf"(?<!\w){name}(?!\w)"))]
+    for label, keywords, sentence in SENTENCES:
+        found.append(Rule(label, 2, keywords, re.compile(sentence)))
+    for label, keywords, name in FAMILIES:
+        found += [Rule(label, 3, keywords, re.compile(rf"{_GRANT}{name}(?!\w)")), Rule(label, 4, keywords, re.compile(rf"(?<!\w){name}(?!\w)"))]
     return sorted(found, key=lambda rule: rule.rank)
 
 
@@ -61,7 +65,8 @@ def _keywords():
 
     rules = {}
     for i, rule in enumerate(signatures()):
-        rules.setdefault(rule.keyword, []).append(i)
+        for word in rule.keywords.split("|"):
+            rules.setdefault(word, []).append(i)
     automaton = ahocorasick.Automaton()
     for word, numbers in rules.items():
         automaton.add_word(word, (word, numbers))
@@ -69,13 +74,30 @@ def _keywords():
     return automaton
 
 
+def single_spaced(text: str) -> tuple[str, list[int], list[int]]:
+    """The text with one space for each gap, and where its stretches start there and in the old text."""
+    parts, new, old = [], [0], [0]
+    for gap in _GAP.finditer(text):
+        parts.append(text[old[-1]:gap.start()])
+        new.append(new[-1] + len(parts[-1]) + 1)
+        old.append(gap.end())
+    return " ".join([*parts, text[old[-1]:]]), new, old
+
+
 def detections(text: str) -> list[tuple[int, int, str, int]]:
     """``start, end, label, rank`` of each reference in a lower-case text, without those inside a stronger one.
 
     Of equal ranks the longer reference wins, then the earlier one.
     """
-    numbers = sorted({i for _, (_, rules) in _keywords().iter(text) for i in rules})
-    found = [(*m.span(), rule.label, rule.rank) for rule in map(signatures().__getitem__, numbers) for m in rule.pattern.finditer(text)]
+    spaced, new, old = single_spaced(text)
+
+    def place(at: int) -> int:
+        stretch = bisect.bisect_right(new, at) - 1
+        return old[stretch] + at - new[stretch]
+
+    numbers = sorted({i for _, (_, rules) in _keywords().iter(spaced) for i in rules})
+    found = [(place(m.start()), place(m.end() - 1) + 1, rule.label, rule.rank)
+             for rule in map(signatures().__getitem__, numbers) for m in rule.pattern.finditer(spaced)]
     found.sort(key=lambda d: (d[3], d[0] - d[1], d[0]))
     kept: list[tuple[int, int, str, int]] = []
     for one in found:
