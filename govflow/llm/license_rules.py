@@ -1,14 +1,15 @@
 """Licence names and how texts refer to them.
 
-Each entry: label, keyword that any mention holds, pattern of the name,
-identifier pattern.  Texts are matched in lower case.
+Each entry: label, keywords, pattern of the name, identifier pattern.  Every
+text that the pattern matches must hold one of the keywords, which ``|``
+separates.  Texts are matched in lower case, with single spaces between words.
 """
 
 NAMES = [
-    # label, keyword, name, short identifier
+    # label, keywords, name, short identifier
     ("apache-2.0", "apache", r"apache(?: software)? licen[sc]e,?(?: version| v\.?)? ?2(?:\.0)?", r"apache-2\.0"),
     ("apache-1.1", "apache", r"apache(?: software)? licen[sc]e,?(?: version| v\.?)? ?1\.1", r"apache-1\.1"),
-    ("mit", "mit", r"(?:the )?(?:mit|expat|x11) licen[sc]e", r"mit"),
+    ("mit", "mit|expat|x11", r"(?:the )?(?:mit|expat|x11) licen[sc]e", r"mit"),
     ("mit-0", "mit", r"mit no attribution(?: licen[sc]e)?", r"mit-0"),
     ("bsd-2-clause", "bsd", r"(?:simplified|freebsd|2-clause|two-clause) bsd licen[sc]e", r"bsd-2-clause"),
     ("bsd-3-clause", "bsd", r"(?:new|revised|modified|3-clause|three-clause) bsd licen[sc]e", r"bsd-3-clause"),
@@ -41,7 +42,7 @@ NAMES = [
     ("cc-by-sa", "sharealike", r"attribution-sharealike", r"by-sa"),
     ("isc", "isc", r"isc licen[sc]e", r"isc"),
     ("zlib", "zlib", r"zlib(?:/libpng)? licen[sc]e", r"zlib"),
-    ("libpng", "libpng", r"(?:png reference library|libpng) licen[sc]e(?:,?(?: version| v\.?)? ?2)?", r"libpng(?:-2\.0)?"),
+    ("libpng", "libpng|png reference library", r"(?:png reference library|libpng) licen[sc]e(?:,?(?: version| v\.?)? ?2)?", r"libpng(?:-2\.0)?"),
     ("bsl-1.0", "boost", r"boost software licen[sc]e(?:,? -? ?(?:version |v\.?)?1(?:\.0)?)?", r"bsl-1\.0"),
     ("busl-1.1", "business source", r"business source licen[sc]e(?:,?(?: version| v\.?)? ?1\.1)?", r"busl-1\.1"),
     ("sspl-1.0", "server side public", r"server side public licen[sc]e(?:,?(?: version| v\.?)? ?1)?", r"sspl-1\.0"),
@@ -50,7 +51,7 @@ NAMES = [
     ("artistic-2.0", "artistic", r"artistic licen[sc]e,?(?: version| v\.?)? ?2(?:\.0)?", r"artistic-2\.0"),
     ("unlicense", "unlicense", r"(?:the )?unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl(?: version 2)?", r"wtfpl"),
-    ("psf-2.0", "python", r"(?:python software foundation|psf) licen[sc]e(?:,?(?: version| v\.?)? ?2)?", r"psf-2\.0"),
+    ("psf-2.0", "python|psf", r"(?:python software foundation|psf) licen[sc]e(?:,?(?: version| v\.?)? ?2)?", r"psf-2\.0"),
     ("php-3.01", "php", r"php licen[sc]e(?:,?(?: version| v\.?)? ?3\.0?1?)?", r"php-3\.0?1?"),
     ("ruby", "ruby", r"ruby(?:'s)? licen[sc]e", r"ruby"),
     ("openssl", "openssl", r"openssl licen[sc]e", r"openssl"),
@@ -70,20 +71,20 @@ NAMES = [
     ("zpl-2.1", "zope", r"zope public licen[sc]e(?:,?(?: version| v\.?)? ?2\.[01])?", r"zpl-2\.[01]"),
 ]
 
-#: Sentences from licence texts themselves: label, keyword, pattern.
+#: Sentences from licence texts themselves: label, keywords, pattern.
 SENTENCES = [
     ("mit", "free of charge", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("isc", "permission to use", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee"),
     ("bsd", "redistribution and use", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
     ("zlib", "altered source", r"altered source versions must be plainly marked as such"),
-    ("gpl", "free software foundation", r"redistribute it and/or modify it under the terms of the gnu general public licen[sc]e"),
+    ("gpl", "general public", r"redistribute it and/or modify it under the terms of the gnu general public licen[sc]e"),
     ("all-rights-reserved", "all rights reserved", r"all rights reserved"),
     ("public-domain", "public domain", r"(?:released|dedicated|placed) (?:in|in|to|into) the public domain"),
     ("proprietary", "proprietary", r"proprietary and confidential"),
 ]
 
-#: Families whose version is not stated: label, keyword, name.
+#: Families whose version is not stated: label, keywords, name.
 FAMILIES = [
     ("apache", "apache", r"apache(?: software)? licen[sc]e"),
     ("gpl", "general public", r"(?:gnu )?general public licen[sc]e"),

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
+import re
+
 import pytest
 
 from govflow.llm import license_scan
+from govflow.llm.license_rules import FAMILIES, NAMES, SENTENCES
 
 
 @pytest.mark.parametrize("label, text", [
     ("bsd", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted"),
     ("isc", " * Permission to use, copy, modify, and/or distribute this software for any\r\n * purpose with or without fee"),
+    ("gpl", "# redistribute it and/or modify\n#\n#  it under the terms of the GNU General Public License"),
     ("mpl-2.0", "// subject to the Mozilla  Public\n// License, v. 2.0"),
 ])
 def test_references_over_several_lines(label, text):
@@ -19,3 +24,34 @@ def test_references_over_several_lines(label, text):
     found = [text[r["start"]:r["end"]] for r in references if r["label"] == label]
     assert found and all(part == part.strip() and part in text for part in found)
     assert any("\n" in part for part in found)
+
+
+def forms(parsed) -> list[str]:
+    """Texts that a parsed pattern matches: every alternative, with and without each optional part."""
+    def one(kind, value):
+        kind = str(kind)
+        if kind == "LITERAL":
+            return [chr(value)]
+        if kind == "IN":
+            return ["x"] if str(value[0][0]) == "CATEGORY" else [chr(v[0] if isinstance(v, tuple) else v) for _, v in value[:2]]
+        if kind == "BRANCH":
+            return [form for branch in value[1] for form in forms(branch)]
+        if kind == "SUBPATTERN":
+            return forms(value[3])
+        if kind == "MAX_REPEAT":
+            return ["", *forms(value[2])] if value[0] == 0 else forms(value[2])
+        raise ValueError(kind)
+    return ["".join(parts) for parts in itertools.product(*[one(*item) for item in parsed])]
+
+
+@pytest.mark.parametrize("label, keywords, pattern", [*[entry[:3] for entry in NAMES], *SENTENCES, *FAMILIES])
+def test_every_form_of_a_reference_holds_a_keyword(label, keywords, pattern):
+    for form in forms(re._parser.parse(pattern)):
+        assert re.fullmatch(pattern, form)
+        assert any(word in form for word in keywords.split("|")), form
+
+
+@pytest.mark.parametrize("label, text", [("mit", "the Expat license"), ("mit", "X11 license"), ("psf-2.0", "PSF license"),
+                                         ("libpng", "PNG reference library license")])
+def test_a_mention_alone_gets_its_label(label, text):
+    assert license_scan.scan(text)[5] == label
