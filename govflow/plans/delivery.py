@@ -191,9 +191,9 @@ def ptt_supersede(spark: SparkSession, root: str) -> DataFrame:
     return items.filter(keep).select(*delivery.ITEM_KEY, "kind").distinct()
 
 
-def split_stats(spark: SparkSession, root: str) -> DataFrame:
+def split_stats(spark: SparkSession, root: str, job: DeliveryJob | None = None) -> DataFrame:
     """Row counts of delivered splits and of unroutable splits, named by each split's own feed."""
-    job = DeliveryJob(spark, root)
+    job = job or DeliveryJob(spark, root)
     arr = job.arrivals.select("feed_id", backup_name(F.col("object_name"), F.col("received_at")).alias("file_name"),
                               F.col("received_at").alias("file_received_date"))
     ptt_rows = job.headers.select(F.col("feed_id").alias("_pf"), F.col("n_data").alias("_pn"))
@@ -264,9 +264,9 @@ def queue_enqueue(spark: SparkSession, root: str) -> DataFrame:
     return existing.unionByName(fresh)
 
 
-def trace_step_rows(spark: SparkSession, root: str) -> DataFrame:
+def trace_step_rows(spark: SparkSession, root: str, job: DeliveryJob | None = None) -> DataFrame:
     """Trace events of feed intake, splitting and delivery."""
-    job = DeliveryJob(spark, root)
+    job = job or DeliveryJob(spark, root)
     stamp = F.concat(F.lit("DGF_"), F.date_format(F.col("received_at"), "yyyy_MM_dd_HH:mm:ss"))
     o = job.outcomes
     arrived = F.when(F.col("kind") == feeds.DC, F.lit("DC FILE IN GCS COMMON BUCKET")) \
@@ -315,20 +315,23 @@ def dc_ingest_rows(job: FeedJob) -> DataFrame:
 def dc_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Take DC uploads from arrival to queued splits; returns feed- and split-level outcomes.
 
-    With ``out_dir`` the side outputs are written there as well: raw
-    archive, ledger, split files, quarantine, queue state, history,
-    attempts, stats and trace.  Every side output is overwritten by batch
+    The side outputs are written to ``out_dir``, by default a new folder of
+    the run: raw archive, ledger, split files, quarantine, queue state,
+    history, attempts, stats and trace.  Every side output is overwritten by batch
     content, so replaying the same arrivals leaves the same files.
     """
     job = DeliveryJob(spark, root)
     rows = dc_ingest_rows(job)
-    if out_dir:
-        write_side_outputs(spark, root, out_dir, "dc")
+    write_side_outputs(spark, root, out_dir or run_dir(spark, root, "ingest", "dc"), "dc")
     return rows
 
 
 def write_side_outputs(spark: SparkSession, root: str, out_dir: str, kind: str) -> None:
-    """Write the intake and drain side outputs of one batch of arrivals."""
+    """Write the intake and drain side outputs of one batch of arrivals.
+
+    New splits are queued before the drain.  Policy snapshots first drop the
+    queued policy items that are older than the newest of them.
+    """
     from govflow.plans import classification
     job = DeliveryJob(spark, root)
     sinks.overwrite_parquet(feeds.archive_rows(job.classified, job.lines), f"{out_dir}/archive", ["kind", "feed_id"])
@@ -336,12 +339,18 @@ def write_side_outputs(spark: SparkSession, root: str, out_dir: str, kind: str)
     if kind == "dc":
         classification.dc_split_write(spark, root, f"{out_dir}/splits").count()
     sinks.overwrite_parquet(classification.quarantine_lines(job), f"{out_dir}/quarantine", ["reason", "feed_id"])
-    sinks.overwrite_parquet(queue_enqueue(spark, root), f"{out_dir}/queue_enqueued")
+    queue = queue_enqueue(spark, root)
+    if kind == "ptt":
+        newest = job.snapshots.agg(F.max("received_at")).scalar()
+        queue = queue.filter((delivery.item_kind(F.col("split_file_name")) == feeds.DC) | newest.isNull()
+                             | (F.col("source_file_received_time") >= newest))
+    sinks.overwrite_parquet(queue, f"{out_dir}/queue_enqueued")
+    job.queue = spark.read.parquet(f"{out_dir}/queue_enqueued")
     sinks.overwrite_parquet(delivery.settle(job.states, job.now_col), f"{out_dir}/queue")
     sinks.overwrite_parquet(delivery.history_rows(job.states), f"{out_dir}/history")
     sinks.overwrite_parquet(delivery.attempt_rows(job.states, job.now_col), f"{out_dir}/attempts")
-    sinks.overwrite_parquet(split_stats(spark, root), f"{out_dir}/stats")
-    sinks.overwrite_parquet(trace_step_rows(spark, root), f"{out_dir}/trace")
+    sinks.overwrite_parquet(split_stats(spark, root, job), f"{out_dir}/stats")
+    sinks.overwrite_parquet(trace_step_rows(spark, root, job), f"{out_dir}/trace")
 
 
 def ptt_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -357,11 +366,11 @@ def ptt_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None)
         "feed_id", outcome.alias("outcome"), F.col("n_data").alias("n_rows"),
         F.when(outcome == "FANNED_OUT", F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0)).cast("long")
         .alias("n_targets"))
-    if out_dir:
-        write_side_outputs(spark, root, out_dir, "ptt")
-        staged = job.records.join(job.snapshots.select("feed_id"), "feed_id", "left_semi")
-        sinks.overwrite_parquet(staged, f"{out_dir}/staged", ["feed_id"])
-        sinks.overwrite_parquet(ptt_fan_out_complete(spark, root), f"{out_dir}/release")
+    out_dir = out_dir or run_dir(spark, root, "ingest", "ptt")
+    write_side_outputs(spark, root, out_dir, "ptt")
+    staged = job.records.join(job.snapshots.select("feed_id"), "feed_id", "left_semi")
+    sinks.overwrite_parquet(staged, f"{out_dir}/staged", ["feed_id"])
+    sinks.overwrite_parquet(ptt_fan_out_complete(spark, root), f"{out_dir}/release")
     return res
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from govflow.operators import registry as reg_ops
 from govflow.operators import routing
 from govflow.plans.context import FeedJob
+from govflow.session import run_dir
+from govflow.sources import sinks
 
 
 def _configs(job: FeedJob):
@@ -44,9 +46,9 @@ def merged_registry(spark: SparkSession, root: str) -> DataFrame:
 def target_config_apply(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Apply config uploads in order; per upload: validity, entries, new and changed projects.
 
-    When ``out_dir`` is given the merged registry is written there
-    (``registry/``), applied files are retained (``applied/``) and invalid
-    ones quarantined (``quarantine/``).
+    The merged registry is written to ``out_dir``, by default a new folder of
+    the run (``registry/``); applied files are retained (``applied/``) and
+    invalid ones quarantined (``quarantine/``).
     """
     job = FeedJob(spark, root)
     entries, validity, applied = _configs(job)
@@ -59,14 +61,13 @@ def target_config_apply(spark: SparkSession, root: str, out_dir: str | None = No
         F.when(F.col("valid"), F.coalesce(F.col("n_new"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("n_new"),
         F.when(F.col("valid"), F.coalesce(F.col("n_changed"), F.lit(0))).otherwise(F.lit(0)).cast("long")
          .alias("n_changed"))
-    if out_dir:
-        from govflow.sources import sinks
-        sinks.overwrite_parquet(merged_registry(spark, root), f"{out_dir}/registry")
-        texts = reg_ops.config_texts(job.classified, job.lines).join(
-            validity.select("feed_id", "valid"), "feed_id")
-        sinks.overwrite_parquet(texts.filter("valid").drop("valid"), f"{out_dir}/applied", ["feed_id"])
-        sinks.overwrite_parquet(texts.filter("NOT valid").drop("valid").withColumn("reason", F.lit("BAD_CONFIG")),
-                                f"{out_dir}/quarantine", ["reason", "feed_id"])
+    out_dir = out_dir or run_dir(spark, root, "registry")
+    sinks.overwrite_parquet(merged_registry(spark, root), f"{out_dir}/registry")
+    texts = reg_ops.config_texts(job.classified, job.lines).join(
+        validity.select("feed_id", "valid"), "feed_id")
+    sinks.overwrite_parquet(texts.filter("valid").drop("valid"), f"{out_dir}/applied", ["feed_id"])
+    sinks.overwrite_parquet(texts.filter("NOT valid").drop("valid").withColumn("reason", F.lit("BAD_CONFIG")),
+                            f"{out_dir}/quarantine", ["reason", "feed_id"])
     return result
 
 
