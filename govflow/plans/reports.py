@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govflow.operators import catalog, reconcile, tables
-from govflow.plans.harvest import HarvestJob
+from govflow.plans.harvest import SELECTION_KIND, HarvestJob
 from govflow.sources.tables import Tables
 
 # Fields of a published table message; "val" marks a field for publication.
@@ -107,12 +107,11 @@ def column_message_shape(spark: SparkSession, root: str, published: dict | None
     top = [k for k, v in published.items() if v == "val" and "." not in k and k != "columns"]
     nested = [k.split(".", 1)[1] for k, v in published.items() if v == "val" and k.startswith("columns.")]
     with_columns = published.get("columns") == "val" and nested
-    records = job.records.select("guid", "name")
+    found = tables.project_fields(job.search_rows.filter(F.col("request_kind").isin(*SELECTION_KIND.values())))
+    names = found.select("guid", "name").union(job.records.select("guid", "name")).distinct()
+    owners = found.groupBy("guid").agg(F.max("owner").alias("owner"))
     processed = reconcile.processed_tables(job.t.processed_messages)
-    records = records.join(processed, "guid", "left_semi")
-    owners = tables.table_rows(job.search_rows, "table_search_incremental").groupBy("guid") \
-        .agg(F.max("owner").alias("owner"))
-    base = records.join(owners, "guid", "left")
+    base = processed.join(names, "guid", "left").join(owners, "guid", "left")
     if with_columns:
         cols = tables.distinct_columns(job.t.catalog_columns)
         per = cols.groupBy(F.col("table_guid").alias("guid")).agg(
