@@ -268,14 +268,21 @@ def missing_tables_dead_letter(spark: SparkSession, root: str, job_control_id: i
     return reconcile.dead_letters(leftover, jid, job.run_date_col, user)
 
 
-def harvest_reconcile_retry(spark: SparkSession, root: str) -> DataFrame:
-    """Per expected table: PROCESSED, or DEAD_LETTERED after the bounded rounds."""
+def harvest_reconcile_retry(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per expected table: PROCESSED, or DEAD_LETTERED after the bounded rounds.
+
+    The dead letters, one open error per leftover record, are written to
+    ``errors`` in ``out_dir``, by default a new folder of the run.
+    """
     job = HarvestJob(spark, root, "IR")
+    out_dir = out_dir or run_dir(spark, root, "harvest", "reconcile")
+    _, leftover = reconcile.reconcile_rounds(job.expanded_columns, job.t.processed_messages, job.max_retries)
+    sinks.overwrite_parquet(reconcile.dead_letters(leftover, _default_job_id(job), job.run_date_col, job.user), f"{out_dir}/errors")
     expected = reconcile.expected_tables(job.expanded_columns)
     n_records = job.expanded_columns.groupBy("guid").agg(F.count(F.lit(1)).alias("n_records"))
-    done = reconcile.processed_tables(job.t.processed_messages).withColumn("_p", F.lit(True))
-    return expected.join(n_records, "guid").join(done, "guid", "left").select(
-        "guid", F.when(F.col("_p"), F.lit("PROCESSED")).otherwise(F.lit("DEAD_LETTERED")).alias("status"),
+    left = leftover.select("guid").distinct().withColumn("_left", F.lit(True))
+    return expected.join(n_records, "guid").join(left, "guid", "left").select(
+        "guid", F.when(F.col("_left"), F.lit("DEAD_LETTERED")).otherwise(F.lit("PROCESSED")).alias("status"),
         "n_records")
 
 
