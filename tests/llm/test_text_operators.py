@@ -82,7 +82,7 @@ def test_passages_just_over_the_minimum_are_cut_whole(spark):
 
 def test_text_of_common_words_in_another_order_stays(spark):
     rng = random.Random(6)
-    texts = [" ".join(rng.choices(["yes", "no", "0", "1"], k=400)) for _ in range(40)]
+    texts = [" ".join(rng.choices(["yes", "no", "0"], k=400)) for _ in range(200)]
     out = passage_dedup.drop_repeated_passages(table(spark, rows(texts))).collect()
     assert {r.doc_id: r.text for r in out} == dict(enumerate(texts))
 
