@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govflow.llm import (
-    fingerprints, license_scan, line_dedup, near_duplicates, packing, passage_dedup, piece_codec, quality_model,
+    alignment, fingerprints, license_scan, line_dedup, near_duplicates, packing, passage_dedup, piece_codec, quality_model,
     quality_rules, token_files,
 )
 from govflow.llm.common import small_batches, stored
@@ -103,3 +103,12 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = quality_model.learn_quality(texts, spark.read.parquet(f"{root.rstrip('/')}/labels.parquet"))
     return quality_model.score_quality(texts, model).select(
         "doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a sentencepiece vocabulary cut every document, and how usual its pairs of ids are."""
+    found = alignment.align_documents(documents(spark, root)).withColumn("row", F.monotonically_increasing_id())
+    slim = stored(found.select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", F.when(F.col("n_a") == 0, "").otherwise(
+        F.sha2(F.col("groups").cast("binary"), 256)).alias("groups_sha256"), "pairs", "times"))
+    return alignment.count_links(slim).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
