@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import string
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govflow.llm import (
-    alignment, fingerprints, license_scan, line_dedup, near_duplicates, packing, passage_dedup, piece_codec, quality_model,
+    alignment, fingerprints, license_scan, line_dedup, manifest, near_duplicates, packing, passage_dedup, piece_codec, quality_model,
     quality_rules, token_files,
 )
 from govflow.llm.common import small_batches, stored
@@ -112,3 +113,20 @@ def token_alignment(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.col("groups").cast("binary"), 256)).alias("groups_sha256"), "pairs", "times"))
     return alignment.count_links(slim).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """A digest for the whole corpus with a proof for each document, and which documents fail it after a change.
+
+    A third of the documents, chosen by id, is lower-cased before the proofs are checked.
+    """
+    docs = documents(spark, root, "doc_id", "source", "lang", "n_chars", "text")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = manifest.digest(*fields, F.col("text"))
+    lowered = manifest.digest(*fields, F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(changed, lowered).otherwise(leaf).alias("found_leaf"))
+    proofs = manifest.manifest(leaves, "lang", ["doc_id"])
+    return proofs.withColumn("folded_root", manifest.folded(F.col("found_leaf"), F.col("path"))).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")).cast("binary"), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
