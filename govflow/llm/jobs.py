@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govflow.llm import (
-    alignment, fingerprints, license_scan, line_dedup, manifest, near_duplicates, packing, passage_dedup, piece_codec, quality_model,
-    quality_rules, token_files,
+    alignment, fingerprints, license_scan, line_dedup, manifest, near_duplicates, ngram_join, packing, passage_dedup,
+    piece_codec, quality_model, quality_rules, token_files,
 )
 from govflow.llm.common import small_batches, stored
 from govflow.session import checkpoint_dir
@@ -130,3 +130,9 @@ def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
     return proofs.withColumn("folded_root", manifest.folded(F.col("found_leaf"), F.col("path"))).select(
         "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")).cast("binary"), 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents connected by links of 80 % common five-word shingles, every link found."""
+    out = ngram_join.similarity_join(documents(spark, root))
+    return out.select("doc_id", "n_shingles", "component_id")
