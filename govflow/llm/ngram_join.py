@@ -6,9 +6,9 @@ With rare n-grams first, most texts have only n-grams of their own there and
 are never compared.
 
 1. Each text becomes the set of its n-grams; texts with equal sets are one
-   node.  N-grams whose hash is in the lower half come first, rarest first; the
+   node.  N-grams whose hash is in the lowest third come first, rarest first; the
    others follow in order of their hash.  A prefix hardly ever reaches them, so
-   only half of all n-grams has to be counted.
+   only a third of all n-grams has to be counted.
 2. Nodes that share a prefix n-gram are tied to the smallest of them, and
    connected ties form clusters: no pair to be found leaves its cluster.
 3. Inside a cluster, nodes are joined on prefix n-grams.  Pairs must pass the
@@ -29,12 +29,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govflow.llm.common import connected_components, grouped, row_key, shingle_set, stored, with_columns
+from govflow.operators.routing import bounded_broadcast
 
 BLOCK_NODES = 2_000
 BLOCK_SHINGLES = 500_000
 SHARED_MEMBERS = 8
 RANGES = 32
-_HALF = np.uint64(1 << 63)
+_RANKED = np.uint64((1 << 64) // 3)
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -114,9 +115,9 @@ def _sets(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
             if not len(elements):
                 rows.append((0, None, None, None))
                 continue
-            half = int(np.searchsorted(elements, _HALF))
-            rows.append((len(elements), xxhash.xxh3_64_intdigest(elements.tobytes()) - (1 << 63), elements[:half].view(np.int64),
-                         elements[half: max(half, prefix_length(len(elements), percent))].view(np.int64)))
+            cut = int(np.searchsorted(elements, _RANKED))
+            rows.append((len(elements), xxhash.xxh3_64_intdigest(elements.tobytes()) - (1 << 63), elements[:cut].view(np.int64),
+                         elements[cut: max(cut, prefix_length(len(elements), percent))].view(np.int64)))
         return pd.DataFrame(rows, columns=["n", "node", "ranked", "others"]).astype({"node": "Int64"})
 
     return documents.select(F.monotonically_increasing_id().alias("at"), row_key().alias("row"), "doc_id", split("text").alias("s")) \
@@ -128,15 +129,14 @@ def _prefixes(nodes: DataFrame, percent: int) -> DataFrame:
     held = nodes.select("node", F.explode("ranked").alias("key"))
     shared = held.groupBy("key").agg(F.count("key").alias("times")).where("times > 1")
     found = held.join(shared, "key").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("times", "key"))).alias("listed"))
-    half = F.size("ranked")
-    own = nodes.select("node", "n", "row", half.cast("int").alias("half"), "others").join(found, "node", "left") \
+    own = nodes.select("node", "n", "row", F.size("ranked").alias("n_ranked"), "others").join(found, "node", "left") \
         .withColumn("listed", F.coalesce("listed", F.array().cast("array<struct<times: long, key: long>>")))
-    alone = F.col("half") - F.size("listed")  # n-grams of no other node come before all others
+    alone = F.col("n_ranked") - F.size("listed")  # n-grams of no other node come before all others
     length = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
     listed = F.slice("listed", F.lit(1), F.greatest(length - alone, F.lit(0)))
     return own.select(
         "node", "n", "row", F.concat(F.transform(listed, lambda x: x["key"]), "others").alias("keys"),
-        F.concat(F.transform(listed, lambda _, i: alone + i), F.transform("others", lambda _, i: F.col("half") + i)).alias("places"),
+        F.concat(F.transform(listed, lambda _, i: alone + i), F.transform("others", lambda _, i: F.col("n_ranked") + i)).alias("places"),
     ).where(F.size("keys") > 0)
 
 
@@ -154,7 +154,9 @@ def _links(documents: DataFrame, work: DataFrame, shingle: int, percent: int) ->
                 node = part["node"].to_numpy()
                 yield pd.DataFrame(node[np.array(found)], columns=["a", "b"])
 
-    texts = documents.select(row_key().alias("row"), "text").join(stored(work), "row").dropDuplicates(["task", "node"])
+    work = stored(work)
+    texts = documents.select(row_key().alias("row"), "text").join(bounded_broadcast(work.select("row").distinct()), "row", "left_semi")
+    texts = texts.join(work, "row").dropDuplicates(["task", "node"])
     return texts.repartition("task").sortWithinPartitions("task").mapInPandas(compare, "a long, b long")
 
 
@@ -170,7 +172,7 @@ def similarity_join(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     """
     rows = stored(_sets(documents, shingle, percent))
     firsts = stored(rows.where("node is not null").groupBy("node").agg(F.min("at").alias("at"), F.min("doc_id").alias("id")))
-    nodes = stored(_prefixes(rows.join(firsts.select("at"), "at", "left_semi"), percent))
+    nodes = stored(_prefixes(rows.join(bounded_broadcast(firsts.select("at")), "at", "left_semi"), percent))
 
     held = nodes.select("node", F.explode("keys").alias("key"))
     hubs = held.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
