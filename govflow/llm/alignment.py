@@ -11,7 +11,6 @@ the ids after that, until the table is full; frequent windows are in it by then.
 from __future__ import annotations
 
 import functools
-import struct
 from collections.abc import Iterator
 from itertools import chain
 
@@ -20,11 +19,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from govflow.llm.common import with_columns
+from govflow.llm.common import mixed, with_columns
 from govflow.llm.tokens import IDS, piece_chunks, tokenizer_file, word_chunks
 from govflow.operators.routing import bounded_broadcast
 
-KNOWN_WINDOWS = 200_000
+KNOWN_WINDOWS = 100_000
+CHARS_AT_ONCE = 1_000_000
 #: Above this many different id pairs their counts are joined by shuffling.
 BROADCAST_PAIRS = 2_000_000
 FIELDS = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
@@ -42,30 +42,37 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def align_window(a: tuple[int, ...], b: tuple[int, ...], a_size: list[int], b_size: list[int]) -> tuple[list[str], list[int]]:
+def align_window(a: list[int], b: list[int], a_size: list[int], b_size: list[int]) -> tuple[list[str], list[int]]:
     """Groups of ids between shared ends, written ``a1,a2|b1``, and every pair of ids whose bytes overlap.
 
     The sizes give each id's number of bytes.  Both sides have the same number.
     """
     groups, links = [], []
     i = j = first_i = first_j = 0
-    end_a, end_b = a_size[a[0]], b_size[b[0]]
+    x, y = a[0], b[0]
+    end_a, end_b = a_size[x], b_size[y]
     while True:
-        links.append(a[i] << 32 | b[j])
-        ahead = end_a - end_b
-        if ahead <= 0:
+        links.append(x << 32 | y)
+        if end_a < end_b:
             i += 1
-        if ahead >= 0:
+            x = a[i]
+            end_a += a_size[x]
+        elif end_b < end_a:
             j += 1
-        if ahead == 0:
-            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-            first_i, first_j = i, j
-            if i == len(a) or j == len(b):
+            y = b[j]
+            end_b += b_size[y]
+        else:
+            if first_i == i and first_j == j:
+                groups.append(f"{x}|{y}")
+            else:
+                groups.append(f"{','.join(map(str, a[first_i:i + 1]))}|{','.join(map(str, b[first_j:j + 1]))}")
+            first_i = i = i + 1
+            first_j = j = j + 1
+            if i == len(a):
                 return groups, links
-        if ahead <= 0:
-            end_a += a_size[a[i]]
-        if ahead >= 0:
-            end_b += b_size[b[j]]
+            x, y = a[i], b[j]
+            end_a += a_size[x]
+            end_b += b_size[y]
 
 
 class Aligner(dict):
@@ -85,7 +92,7 @@ class Aligner(dict):
         self.a_spaced, self.b_spaced = (np.array([t[:1] == b" " for t in table]) for table in (self.a_bytes, self.b_bytes))
 
     def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, bytes | None, int, list[int]]:
-        a, b = (struct.unpack(f"<{len(ids) // IDS.itemsize}I", ids) for ids in window)
+        a, b = memoryview(window[0]).cast("I").tolist(), memoryview(window[1]).cast("I").tolist()
         raw = b"".join([self.a_bytes[i] for i in a])
         if raw == b"".join([self.b_bytes[i] for i in b]):
             groups, links = align_window(a, b, *self.sizes)
@@ -96,31 +103,71 @@ class Aligner(dict):
             self[window] = found
         return found
 
-    def align(self, text: str, a: np.ndarray) -> tuple:
-        """The values of ``FIELDS`` for a text whose ids in the first vocabulary are ``a``."""
-        packed_a, packed_b = a.tobytes(), self.b.encode(text)[IDS.itemsize:-IDS.itemsize]
-        b = np.frombuffer(packed_b, IDS)
-        a_end, b_end = self.a_size[a].cumsum(), self.b_size[b].cumsum()
-        if a_end[-1] != b_end[-1]:
-            return NOTHING
-        at_a, at_b = np.flatnonzero(self.a_spaced[a]), np.flatnonzero(self.b_spaced[b])
-        start_a, start_b = a_end[at_a] - self.a_size[a[at_a]], b_end[at_b] - self.b_size[b[at_b]]
-        place = np.minimum(np.searchsorted(start_b, start_a), len(start_b) - 1)
-        shared = start_b[place] == start_a
-        cut_a = [*(at_a[shared] * IDS.itemsize).tolist(), len(packed_a)]
-        cut_b = [*(at_b[place[shared]] * IDS.itemsize).tolist(), len(packed_b)]
-        found = [self[packed_a[i:j], packed_b[k:m]] for i, j, k, m in zip(cut_a, cut_a[1:], cut_b, cut_b[1:])]
-        raw = [window[1] for window in found]
-        if None in raw or b"".join(raw) != b" " + text.encode():
-            return NOTHING
-        pairs, times = np.unique(np.fromiter(chain.from_iterable([window[3] for window in found]), np.int64), return_counts=True)
-        return (len(a), len(b), sum([window[2] for window in found]), int(times.sum()), ";".join([window[0] for window in found]),
-                pairs, times)
-
     def align_all(self, texts: list[str | None]) -> Iterator[tuple]:
+        """The values of ``FIELDS`` for each text."""
         ids = self.a.encode_all(" " + text if text else None for text in texts)
+        held, chars = [], 0
         for text, a in zip(texts, ids):
-            yield self.align(text, a) if text else NOTHING
+            held.append((text, a, np.frombuffer(self.b.encode(text), IDS)[1:-1]))
+            chars += len(text or "")
+            if chars >= CHARS_AT_ONCE:
+                yield from self._align_some(held)
+                held, chars = [], 0
+        yield from self._align_some(held)
+
+    def _align_some(self, texts: list[tuple]) -> Iterator[tuple]:
+        """Align texts given with their ids; each distinct window of them is looked up once."""
+        even = [(text, a, b) for text, a, b in texts if text and self.a_size[a].sum() == self.b_size[b].sum()]
+        found = self._join(even) if even else iter(())
+        kept = {id(a) for _, a, _ in even}
+        for _, a, _ in texts:
+            yield next(found) if id(a) in kept else NOTHING
+
+    def _join(self, texts: list[tuple]) -> Iterator[tuple]:
+        """Align texts that have as many bytes in both vocabularies."""
+        a, b = (np.concatenate([text[side] for text in texts]) for side in (1, 2))
+        at_a, at_b = self._anchors(a, b)
+        key = _window_hash(a, at_a) ^ mixed(_window_hash(b, at_b))
+        _, first, number = np.unique(key, return_index=True, return_inverse=True)
+        bytes_a, bytes_b = a.tobytes(), b.tobytes()
+        cut_a, cut_b = (np.append(at, len(ids)) * IDS.itemsize for at, ids in ((at_a, a), (at_b, b)))
+        windows = [self[bytes_a[i:j], bytes_b[k:m]] for i, j, k, m in zip(
+            cut_a[first].tolist(), cut_a[first + 1].tolist(), cut_b[first].tolist(), cut_b[first + 1].tolist())]
+        groups, raw = (np.array([window[field] for window in windows], object) for field in (0, 1))
+        n_groups, n_links = np.array([(window[2], len(window[3])) for window in windows]).T
+        links = np.fromiter(chain.from_iterable([window[3] for window in windows]), np.int64)
+        begins, taken = np.cumsum(n_links) - n_links, n_links[number]
+        ends = np.cumsum(taken)
+        links = links[np.repeat(begins[number] - ends + taken, taken) + np.arange(ends[-1])]
+        ends = np.append(0, ends)
+        bounds = np.searchsorted(at_a, np.cumsum([0, *(len(text[1]) for text in texts)]))
+        for (text, own_a, own_b), low, high in zip(texts, bounds, bounds[1:]):
+            own = number[low:high]
+            read = raw[own].tolist()
+            if None in read or b"".join(read) != b" " + text.encode():
+                yield NOTHING
+                continue
+            pairs, times = np.unique(links[ends[low]:ends[high]], return_counts=True)
+            yield (len(own_a), len(own_b), int(n_groups[own].sum()), int(taken[low:high].sum()), ";".join(groups[own].tolist()),
+                   pairs, times)
+
+    def _anchors(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of each side that begin with a space at a byte where the other side has such a token too."""
+        places = []
+        for ids, size, spaced in ((a, self.a_size, self.a_spaced), (b, self.b_size, self.b_spaced)):
+            at = np.flatnonzero(spaced[ids])
+            places.append((at, (np.cumsum(size[ids]) - size[ids])[at]))
+        (at_a, start_a), (at_b, start_b) = places
+        both = np.zeros(max(start_a[-1], start_b[-1]) + 1, np.int8)
+        both[start_a] += 1
+        both[start_b] += 1
+        return at_a[both[start_a] == 2], at_b[both[start_b] == 2]
+
+
+def _window_hash(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the ids from each place in ``at`` to the next."""
+    place = np.arange(len(ids)) - np.repeat(at, np.diff(at, append=len(ids)))
+    return np.add.reduceat(mixed(ids + (place.astype(np.uint64) + np.uint64(1) << np.uint64(32))), at)
 
 
 @functools.lru_cache(maxsize=None)
