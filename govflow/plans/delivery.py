@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from govflow.functions.text import backup_name
 from govflow.operators import delivery, feeds, routing
 from govflow.plans.context import FeedJob
-from govflow.session import run_dir
+from govflow.session import checkpoint_dir, run_dir
 from govflow.sources import sinks
+from govflow.sources.state import StateStore
 from govflow.sources.tables import Tables
 
 DEFAULT_NOW = dt.datetime(2026, 7, 1)
@@ -38,11 +39,15 @@ class DeliveryJob(FeedJob):
         return delivery.pending_items(self.queue)
 
     @cached_property
-    def queued_rows(self) -> DataFrame:
-        """Conformed rows of the feeds that the queue still holds; other feeds' lines are not parsed."""
+    def queued_records(self) -> DataFrame:
+        """Records of the feeds that the queue still holds; other feeds' lines are not parsed."""
         queued = routing.bounded_broadcast(self.queue.select("feed_id").distinct())
-        lines = self.lines.join(queued, "feed_id", "left_semi")
-        return feeds.clean_dc_rows(feeds.feed_records(self.headers, lines), self.surplus)
+        return feeds.feed_records(self.headers, self.lines.join(queued, "feed_id", "left_semi"))
+
+    @cached_property
+    def queued_rows(self) -> DataFrame:
+        """Conformed classification rows of the queued feeds."""
+        return feeds.clean_dc_rows(self.queued_records, self.surplus)
 
     @cached_property
     def states(self) -> DataFrame:
@@ -111,9 +116,21 @@ def delivery_destination_resolve(spark: SparkSession, root: str) -> DataFrame:
         "feed_id", "delivery_project_id", "split_file_name", "kind", "registered", "destination", "dest_bucket")
 
 
-def delivery_queue_drain(spark: SparkSession, root: str) -> DataFrame:
-    """Retry the whole queue in order; one state per item."""
-    return DeliveryJob(spark, root).states.select(
+def commit_drain(job: DeliveryJob, store: StateStore, state: dict | None = None, log: dict | None = None) -> None:
+    """Keep what a drain leaves: the settled queue, history, attempts, split counts and trace, with the tables given."""
+    store.commit(
+        {"delivery_queue": delivery.settle(job.states, job.now_col), **(state or {})},
+        {"history": delivery.history_rows(job.states), "attempts": delivery.attempt_rows(job.states, job.now_col),
+         "stats": split_counts(job), "trace": traced(job), **(log or {})})
+
+
+def delivery_queue_drain(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Retry the whole queue in order; one state per item.  The drain's outputs are kept in a store."""
+    job = DeliveryJob(spark, root)
+    checkpoint_dir(spark)
+    job.states = job.states.checkpoint()
+    commit_drain(job, StateStore(spark, state_dir or run_dir(spark, root, "state")))
+    return job.states.select(
         "feed_id", "delivery_project_id", "split_file_name", "kind", "delivery_seq", "state", "attempted_at",
         "error_text")
 
@@ -125,23 +142,24 @@ def dc_block_after_failure(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("state") == delivery.BLOCKED).alias("blocked"))
 
 
-def queue_settle(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """The queue left after a drain."""
+def queue_settle(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, state_dir: str | None = None) -> DataFrame:
+    """The queue left after a drain, which becomes the current one."""
     job = DeliveryJob(spark, root, now)
-    return delivery.settle(job.states, job.now_col)
+    return kept_state(spark, root, "delivery_queue", delivery.settle(job.states, job.now_col), state_dir)
 
 
-def delivery_history_rows(spark: SparkSession, root: str) -> DataFrame:
-    """History rows for delivered and permanently withheld items."""
-    return delivery.history_rows(DeliveryJob(spark, root).states).select(
+def delivery_history_rows(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """History rows for delivered and permanently withheld items, appended to the history."""
+    return kept_log(spark, root, "history", delivery.history_rows(DeliveryJob(spark, root).states), state_dir).select(
         "feed_id", "delivery_project_id", "split_file_name", "delivery_module", "last_delivery_attempt_time",
         "delivery_reattempt", "failed_desc", "status")
 
 
-def delivery_attempt_rows(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """One attempt record per item the drain tried."""
+def delivery_attempt_rows(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW,
+                          state_dir: str | None = None) -> DataFrame:
+    """One attempt record per item the drain tried, appended to the log of attempts."""
     job = DeliveryJob(spark, root, now)
-    return delivery.attempt_rows(job.states, job.now_col)
+    return kept_log(spark, root, "attempts", delivery.attempt_rows(job.states, job.now_col), state_dir)
 
 
 def current_delivery(spark: SparkSession, root: str) -> DataFrame:
@@ -155,8 +173,12 @@ def current_delivery(spark: SparkSession, root: str) -> DataFrame:
 
 def ptt_fan_out_complete(spark: SparkSession, root: str) -> DataFrame:
     """Per queued policy snapshot: has every project received it?"""
-    s = DeliveryJob(spark, root).states.filter(F.col("kind") == "PTT")
-    g = s.groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_items"),
+    return fan_out_progress(DeliveryJob(spark, root).states)
+
+
+def fan_out_progress(states: DataFrame) -> DataFrame:
+    """Per policy snapshot among drained items: how many there are, how many were delivered, and if that is all."""
+    g = states.filter(F.col("kind") == "PTT").groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_items"),
                                  F.count_if(F.col("state") == delivery.DELIVERED).alias("n_delivered"))
     return g.withColumn("complete", F.col("n_items") == F.col("n_delivered"))
 
@@ -191,10 +213,14 @@ def ptt_supersede(spark: SparkSession, root: str) -> DataFrame:
     return items.filter(keep).select(*delivery.ITEM_KEY, "kind").distinct()
 
 
-def split_stats(spark: SparkSession, root: str, job: DeliveryJob | None = None) -> DataFrame:
+def split_stats(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Row counts of delivered and of unroutable splits, appended to the statistics."""
+    return kept_log(spark, root, "stats", split_counts(DeliveryJob(spark, root)), state_dir)
+
+
+def split_counts(job: DeliveryJob) -> DataFrame:
     """Row counts of delivered splits and of unroutable splits, named by each split's own feed."""
-    job = job or DeliveryJob(spark, root)
-    arr = job.arrivals.select("feed_id", backup_name(F.col("object_name"), F.col("received_at")).alias("file_name"),
+    arr = job.t.feed_arrivals.select("feed_id", backup_name(F.col("object_name"), F.col("received_at")).alias("file_name"),
                               F.col("received_at").alias("file_received_date"))
     ptt_rows = job.headers.select(F.col("feed_id").alias("_pf"), F.col("n_data").alias("_pn"))
     delivered = job.states.filter(F.col("state") == delivery.DELIVERED)
@@ -244,9 +270,27 @@ def delivery_latency_quantiles(spark: SparkSession, root: str, accuracy: int = 1
                     F.col("_q")[2].alias("p99"), "max_minutes")
 
 
-def queue_enqueue(spark: SparkSession, root: str) -> DataFrame:
-    """Queue after adding one item per accepted DC split and per policy fan-out pair."""
-    job = DeliveryJob(spark, root)
+def queue_enqueue(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Queue after adding one item per accepted DC split and per policy fan-out pair; the new queue is kept."""
+    return kept_state(spark, root, "delivery_queue", enqueued(DeliveryJob(spark, root)), state_dir)
+
+
+def kept_state(spark: SparkSession, root: str, name: str, rows: DataFrame, state_dir: str | None) -> DataFrame:
+    """Make ``rows`` the current table of a store, by default a new one, and return what it holds."""
+    store = StateStore(spark, state_dir or run_dir(spark, root, "state"))
+    store.commit({name: rows})
+    return store.state(name)
+
+
+def kept_log(spark: SparkSession, root: str, name: str, rows: DataFrame, state_dir: str | None) -> DataFrame:
+    """Append ``rows`` to a table of a store, by default a new one, and return them as written."""
+    store = StateStore(spark, state_dir or run_dir(spark, root, "state"))
+    store.commit(log={name: rows})
+    return store.log(name, latest=True)
+
+
+def enqueued(job: DeliveryJob) -> DataFrame:
+    """The job's queue with an item for each accepted split and each policy fan-out pair of its arrivals."""
     arr = job.classified.select("feed_id", "file_name", "received_at", "bucket")
     dc_splits = routing.split_names(routing.accepted_splits(job.routed), job.arrivals)
     ptt_pairs = job.fan_out.select("feed_id", "project_name", "module_name", "split_file_name")
@@ -264,9 +308,13 @@ def queue_enqueue(spark: SparkSession, root: str) -> DataFrame:
     return existing.unionByName(fresh)
 
 
-def trace_step_rows(spark: SparkSession, root: str, job: DeliveryJob | None = None) -> DataFrame:
-    """Trace events of feed intake, splitting and delivery."""
-    job = job or DeliveryJob(spark, root)
+def trace_step_rows(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Trace events of feed intake, splitting and delivery, appended to the trace."""
+    return kept_log(spark, root, "trace", traced(DeliveryJob(spark, root)), state_dir)
+
+
+def traced(job: DeliveryJob) -> DataFrame:
+    """Trace events of the job's feeds, their splits and its drained queue."""
     stamp = F.concat(F.lit("DGF_"), F.date_format(F.col("received_at"), "yyyy_MM_dd_HH:mm:ss"))
     o = job.outcomes
     arrived = F.when(F.col("kind") == feeds.DC, F.lit("DC FILE IN GCS COMMON BUCKET")) \
@@ -326,8 +374,8 @@ def dc_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -
     return rows
 
 
-def write_side_outputs(spark: SparkSession, root: str, out_dir: str, kind: str) -> None:
-    """Write the intake and drain side outputs of one batch of arrivals.
+def write_side_outputs(spark: SparkSession, root: str, out_dir: str, kind: str) -> DeliveryJob:
+    """Write the intake and drain side outputs of one batch of arrivals; returns the job with the drained queue.
 
     New splits are queued before the drain.  Policy snapshots first drop the
     queued policy items that are older than the newest of them.
@@ -339,7 +387,7 @@ def write_side_outputs(spark: SparkSession, root: str, out_dir: str, kind: str)
     if kind == "dc":
         classification.dc_split_write(spark, root, f"{out_dir}/splits").count()
     sinks.overwrite_parquet(classification.quarantine_lines(job), f"{out_dir}/quarantine", ["reason", "feed_id"])
-    queue = queue_enqueue(spark, root)
+    queue = enqueued(job)
     if kind == "ptt":
         newest = job.snapshots.agg(F.max("received_at")).scalar()
         queue = queue.filter((delivery.item_kind(F.col("split_file_name")) == feeds.DC) | newest.isNull()
@@ -349,8 +397,9 @@ def write_side_outputs(spark: SparkSession, root: str, out_dir: str, kind: str)
     sinks.overwrite_parquet(delivery.settle(job.states, job.now_col), f"{out_dir}/queue")
     sinks.overwrite_parquet(delivery.history_rows(job.states), f"{out_dir}/history")
     sinks.overwrite_parquet(delivery.attempt_rows(job.states, job.now_col), f"{out_dir}/attempts")
-    sinks.overwrite_parquet(split_stats(spark, root, job), f"{out_dir}/stats")
-    sinks.overwrite_parquet(trace_step_rows(spark, root, job), f"{out_dir}/trace")
+    sinks.overwrite_parquet(split_counts(job), f"{out_dir}/stats")
+    sinks.overwrite_parquet(traced(job), f"{out_dir}/trace")
+    return job
 
 
 def ptt_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -367,10 +416,10 @@ def ptt_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None)
         F.when(outcome == "FANNED_OUT", F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0)).cast("long")
         .alias("n_targets"))
     out_dir = out_dir or run_dir(spark, root, "ingest", "ptt")
-    write_side_outputs(spark, root, out_dir, "ptt")
+    drained = write_side_outputs(spark, root, out_dir, "ptt")
     staged = job.records.join(job.snapshots.select("feed_id"), "feed_id", "left_semi")
     sinks.overwrite_parquet(staged, f"{out_dir}/staged", ["feed_id"])
-    sinks.overwrite_parquet(ptt_fan_out_complete(spark, root), f"{out_dir}/release")
+    sinks.overwrite_parquet(fan_out_progress(drained.states), f"{out_dir}/release")
     return res
 
 
@@ -394,15 +443,18 @@ def delivery_publish(spark: SparkSession, root: str, out_dir: str | None = None,
     was a failure, or there were no rows to copy) and 2 withheld for a
     sensitive id; ``n_rows`` counts the rows of delivered items.
     """
-    job = DeliveryJob(spark, root)
-    out_dir = out_dir or run_dir(spark, root, "publish")
+    return published(DeliveryJob(spark, root), out_dir or run_dir(spark, root, "publish"), max_tries)
+
+
+def published(job: DeliveryJob, out_dir: str, max_tries: int = 3) -> DataFrame:
+    """Copy the job's deliverable items to their destination files under ``out_dir``; one outcome per item."""
     plan = job.states.filter(F.col("state").isin(delivery.DELIVERED, delivery.FAILED, delivery.WITHHELD)).select(
         *delivery.ITEM_KEY, "kind", "delivery_seq", "destination", "state").checkpoint()
     delivered = plan.filter(F.col("state") == delivery.DELIVERED)
     options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     dc = job.queued_rows.select("feed_id", "project_name", "line_no", F.to_csv(F.struct(
         "PHYSICAL_NM", "ELEMENT_NM", "COLUMN_NM", "SECURITY_ELEMENT_ID"), options).alias("record"))
-    ptt = job.records.filter(F.col("kind") == feeds.PTT).select("feed_id", "line_no", F.to_csv(F.struct(
+    ptt = job.queued_records.filter(F.col("kind") == feeds.PTT).select("feed_id", "line_no", F.to_csv(F.struct(
         *[F.col("values")[i].alias(c) for i, c in enumerate(feeds.PTT_COLUMNS)]), options).alias("record"))
 
     def rows_of(items: DataFrame) -> DataFrame:
