@@ -44,7 +44,11 @@ def select_full(search_rows: DataFrame, connections: DataFrame,
 
 
 def select_incremental(search_rows: DataFrame, watermarks: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
-    t = table_rows(search_rows, "table_search_incremental")
+    """Tables created or modified after their catalog's watermark, up to ``as_of``."""
+    return changed_since(table_rows(search_rows, "table_search_incremental"), watermarks, as_of)
+
+
+def changed_since(t: DataFrame, watermarks: DataFrame, as_of: dt.datetime) -> DataFrame:
     wm = bounded_broadcast(watermarks.select(F.col("catalog_name").alias("catalog_id"),
                                              F.col("last_job_timestamp").alias("_wm")))
     upper = F.lit(as_of).cast("timestamp_ntz")

@@ -253,7 +253,8 @@ def table_reconcile_rounds(spark: SparkSession, root: str, max_retries: int = 2)
     return report
 
 
-def _default_job_id(job: HarvestJob):
+def default_job_id(job: HarvestJob):
+    """The latest landed job of the run's mode."""
     newest = job.t.harvest_jobs.filter(F.col("refresh_mode") == job.mode).agg(
         F.max_by("job_control_id", F.struct("last_run_date", "job_control_id")))
     return newest.scalar()
@@ -264,7 +265,7 @@ def missing_tables_dead_letter(spark: SparkSession, root: str, job_control_id: i
     """One open 1044 error per table record still unprocessed after all rounds."""
     job = HarvestJob(spark, root, "IR", run_date, user)
     _, leftover = reconcile.reconcile_rounds(job.expanded_columns, job.t.processed_messages, job.max_retries)
-    jid = F.lit(job_control_id) if job_control_id is not None else _default_job_id(job)
+    jid = F.lit(job_control_id) if job_control_id is not None else default_job_id(job)
     return reconcile.dead_letters(leftover, jid, job.run_date_col, user)
 
 
@@ -277,7 +278,7 @@ def harvest_reconcile_retry(spark: SparkSession, root: str, out_dir: str | None
     job = HarvestJob(spark, root, "IR")
     out_dir = out_dir or run_dir(spark, root, "harvest", "reconcile")
     _, leftover = reconcile.reconcile_rounds(job.expanded_columns, job.t.processed_messages, job.max_retries)
-    sinks.overwrite_parquet(reconcile.dead_letters(leftover, _default_job_id(job), job.run_date_col, job.user), f"{out_dir}/errors")
+    sinks.overwrite_parquet(reconcile.dead_letters(leftover, default_job_id(job), job.run_date_col, job.user), f"{out_dir}/errors")
     expected = reconcile.expected_tables(job.expanded_columns)
     n_records = job.expanded_columns.groupBy("guid").agg(F.count(F.lit(1)).alias("n_records"))
     left = leftover.select("guid").distinct().withColumn("_left", F.lit(True))
@@ -303,13 +304,16 @@ def error_describe(spark: SparkSession, root: str) -> DataFrame:
 def harvest_run_counts(spark: SparkSession, root: str) -> DataFrame:
     """Incremental run counts: catalog tables, distinct replays, processed tables (never summed)."""
     job = HarvestJob(spark, root, "IR")
+    return run_counts(job, job.expanded_columns)
+
+
+def run_counts(job: HarvestJob, expanded: DataFrame) -> DataFrame:
+    """Counts of a run whose table records with their columns are ``expanded`` (one row)."""
     n_cat = job.selection().agg(F.count(F.lit(1))).scalar()
     n_rep = tables.open_error_tables(job.t.error_log).agg(F.count(F.lit(1))).scalar()
     processed = reconcile.processed_tables(job.t.processed_messages)
-    n_proc = job.expanded_columns.select("guid").distinct().join(processed, "guid", "left_semi") \
-        .agg(F.count(F.lit(1))).scalar()
-    return spark.range(1).select(n_cat.alias("n_catalog_tables"), n_rep.alias("n_replayed"),
-                                 n_proc.alias("n_processed"))
+    n_proc = expanded.select("guid").distinct().join(processed, "guid", "left_semi").agg(F.count(F.lit(1))).scalar()
+    return job.spark.range(1).select(n_cat.alias("n_catalog_tables"), n_rep.alias("n_replayed"), n_proc.alias("n_processed"))
 
 
 def harvest_run_outcome(spark: SparkSession, root: str) -> DataFrame:
@@ -364,15 +368,17 @@ def run_refresh(spark: SparkSession, root: str, mode: str, out_dir: str | None =
         sinks.overwrite_json(tagged, f"{out_dir}/snapshots/columns")
         submitted = expanded if ok else expanded.filter(F.lit(False))
         _, leftover = reconcile.reconcile_rounds(submitted, job.t.processed_messages, job.max_retries)
-        letters = reconcile.dead_letters(leftover, _default_job_id(job), job.run_date_col, job.user)
+        letters = reconcile.dead_letters(leftover, default_job_id(job), job.run_date_col, job.user)
         acked = reconcile.acknowledge(job.t.error_log, job.t.processed_messages, job.run_date_col, job.user)
         sinks.overwrite_parquet(acked.unionByName(letters), f"{out_dir}/error_log")
-        closed = reconcile.close_jobs(job.t.harvest_jobs.filter(F.col("refresh_mode") == mode), job.outcome(mode),
-                                      job.run_date_col, job.user)
+        own = F.col("refresh_mode") == mode
+        closed = reconcile.close_jobs(job.t.harvest_jobs.filter(own), job.outcome(mode), job.run_date_col, job.user)
+        closed = closed.unionByName(job.t.harvest_jobs.filter(~own))  # jobs of other modes stay as they are
         sinks.overwrite_parquet(closed, f"{out_dir}/harvest_jobs")
         if mode in ("FR", "IR") and job.outcome(mode).first()["status"] == "COMP":
             sinks.overwrite_parquet(reconcile.advance_watermarks(job.t.catalog_watermarks, closed),
                                     f"{out_dir}/catalog_watermarks")
+        sinks.overwrite_parquet(run_counts(job, submitted), f"{out_dir}/run_counts")
         result = spark.read.schema(tagged.schema).json(f"{out_dir}/snapshots/columns")
     finally:
         policy_rules.unpersist()
