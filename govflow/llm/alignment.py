@@ -4,15 +4,16 @@ Both tokenizers mark the space before a word at the start of a token.  After a
 whole text is tokenised both ways, each place where both have such a token is
 a verified anchor: the tokens before it end at the same byte.  Anchors cut
 a text into windows of a few ids, mostly one word each.  A window's alignment
-depends on its ids alone, so it is worked out once per worker and looked up by
-the ids after that, until the table is full; frequent windows are in it by then.
+depends on its ids alone, so each worker keeps it and looks it up by the ids
+from then on, until the table is full; frequent windows are in it by then.
+Windows that are not in the table are aligned many at once.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ from govflow.llm.tokens import IDS, piece_chunks, tokenizer_file, word_chunks
 from govflow.operators.routing import bounded_broadcast
 
 KNOWN_WINDOWS = 100_000
+#: A worker holds tables for two vocabularies besides the windows, so each is smaller than usual.
+KNOWN_WORDS = 150_000
 CHARS_AT_ONCE = 1_000_000
 #: Above this many different id pairs their counts are joined by shuffling.
 BROADCAST_PAIRS = 2_000_000
@@ -42,66 +45,23 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def align_window(a: list[int], b: list[int], a_size: list[int], b_size: list[int]) -> tuple[list[str], list[int]]:
-    """Groups of ids between shared ends, written ``a1,a2|b1``, and every pair of ids whose bytes overlap.
-
-    The sizes give each id's number of bytes.  Both sides have the same number.
-    """
-    groups, links = [], []
-    i = j = first_i = first_j = 0
-    x, y = a[0], b[0]
-    end_a, end_b = a_size[x], b_size[y]
-    while True:
-        links.append(x << 32 | y)
-        if end_a < end_b:
-            i += 1
-            x = a[i]
-            end_a += a_size[x]
-        elif end_b < end_a:
-            j += 1
-            y = b[j]
-            end_b += b_size[y]
-        else:
-            if first_i == i and first_j == j:
-                groups.append(f"{x}|{y}")
-            else:
-                groups.append(f"{','.join(map(str, a[first_i:i + 1]))}|{','.join(map(str, b[first_j:j + 1]))}")
-            first_i = i = i + 1
-            first_j = j = j + 1
-            if i == len(a):
-                return groups, links
-            x, y = a[i], b[j]
-            end_a += a_size[x]
-            end_b += b_size[y]
-
-
 class Aligner(dict):
-    """Windows, by their packed ids in both vocabularies, to (groups, bytes, number of groups, id pairs)."""
+    """Windows, by their packed ids in both vocabularies, to (groups, bytes, number of groups, packed id pairs)."""
 
     def __init__(self, byte_level: str, pieces: str):
         super().__init__()
-        self.a, self.b = word_chunks(byte_level), piece_chunks(pieces)
+        self.a, self.b = word_chunks(byte_level, KNOWN_WORDS), piece_chunks(pieces, KNOWN_WORDS)
         letters, tokenizer, model = byte_letters(), self.a.tokenizer, self.b.model
         special = tokenizer.get_added_tokens_decoder()
-        self.a_bytes = [b"" if i in special else bytes(map(letters.__getitem__, tokenizer.id_to_token(i)))
-                        for i in range(tokenizer.get_vocab_size())]
-        self.b_bytes = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else
-                        model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())]
+        self.a_bytes = _objects(b"" if i in special else bytes(map(letters.__getitem__, tokenizer.id_to_token(i)))
+                                for i in range(tokenizer.get_vocab_size()))
+        self.b_bytes = _objects(bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else
+                                model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size()))
         self.a_size, self.b_size = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
-        self.sizes = self.a_size.tolist(), self.b_size.tolist()
         self.a_spaced, self.b_spaced = (np.array([t[:1] == b" " for t in table]) for table in (self.a_bytes, self.b_bytes))
-
-    def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, bytes | None, int, list[int]]:
-        a, b = memoryview(window[0]).cast("I").tolist(), memoryview(window[1]).cast("I").tolist()
-        raw = b"".join([self.a_bytes[i] for i in a])
-        if raw == b"".join([self.b_bytes[i] for i in b]):
-            groups, links = align_window(a, b, *self.sizes)
-            found = ";".join(groups), raw, len(groups), links
-        else:
-            found = "", None, 0, []  # the tokenizers read different text
-        if len(self) < KNOWN_WINDOWS:
-            self[window] = found
-        return found
+        #: How ids are written inside a group, and at the end of their side of it.
+        self.a_written = [_objects(f"{i}{mark}" for i in range(len(self.a_bytes))) for mark in ",|"]
+        self.b_written = [_objects(f"{i}{mark}" for i in range(len(self.b_bytes))) for mark in ",;"]
 
     def align_all(self, texts: list[str | None]) -> Iterator[tuple]:
         """The values of ``FIELDS`` for each text."""
@@ -129,13 +89,10 @@ class Aligner(dict):
         at_a, at_b = self._anchors(a, b)
         key = _window_hash(a, at_a) ^ mixed(_window_hash(b, at_b))
         _, first, number = np.unique(key, return_index=True, return_inverse=True)
-        bytes_a, bytes_b = a.tobytes(), b.tobytes()
-        cut_a, cut_b = (np.append(at, len(ids)) * IDS.itemsize for at, ids in ((at_a, a), (at_b, b)))
-        windows = [self[bytes_a[i:j], bytes_b[k:m]] for i, j, k, m in zip(
-            cut_a[first].tolist(), cut_a[first + 1].tolist(), cut_b[first].tolist(), cut_b[first + 1].tolist())]
-        groups, raw = (np.array([window[field] for window in windows], object) for field in (0, 1))
-        n_groups, n_links = np.array([(window[2], len(window[3])) for window in windows]).T
-        links = np.fromiter(chain.from_iterable([window[3] for window in windows]), np.int64)
+        windows = self._look_up(a, b, *((at[first], np.append(at, len(ids))[first + 1]) for at, ids in ((at_a, a), (at_b, b))))
+        groups, raw = (_objects(window[field] for window in windows) for field in (0, 1))
+        n_groups, n_links = np.array([(window[2], len(window[3]) // 8) for window in windows]).T
+        links = np.frombuffer(b"".join([window[3] for window in windows]), np.int64)
         begins, taken = np.cumsum(n_links) - n_links, n_links[number]
         ends = np.cumsum(taken)
         links = links[np.repeat(begins[number] - ends + taken, taken) + np.arange(ends[-1])]
@@ -148,9 +105,52 @@ class Aligner(dict):
                 yield NOTHING
                 continue
             pairs, times = np.unique(links[ends[low]:ends[high]], return_counts=True)
-            yield (len(own_a), len(own_b), int(n_groups[own].sum()), int(taken[low:high].sum()), ";".join(groups[own].tolist()),
+            yield (len(own_a), len(own_b), int(n_groups[own].sum()), int(taken[low:high].sum()), "".join(groups[own].tolist())[:-1],
                    pairs, times)
 
+    def _look_up(self, a: np.ndarray, b: np.ndarray, a_cuts: tuple, b_cuts: tuple) -> list[tuple]:
+        """The alignments of windows of ``a`` and ``b``, given by their starts and ends on both sides."""
+        packed_a, packed_b = a.tobytes(), b.tobytes()
+        cuts = [(at * IDS.itemsize).tolist() for at in (*a_cuts, *b_cuts)]
+        keys = [(packed_a[i:j], packed_b[k:m]) for i, j, k, m in zip(*cuts)]
+        windows = list(map(self.get, keys))
+        missed = [i for i, window in enumerate(windows) if window is None]
+        if missed:
+            sides = [(ids[_ranges(start[missed], end[missed])], np.cumsum(end[missed] - start[missed]))
+                     for ids, (start, end) in ((a, a_cuts), (b, b_cuts))]
+            for i, window in zip(missed, self._align_windows(*sides[0], *sides[1])):
+                windows[i] = window
+                if len(self) < KNOWN_WINDOWS:
+                    self[keys[i]] = window
+        return windows
+
+    def _align_windows(self, a: np.ndarray, a_stops: np.ndarray, b: np.ndarray, b_stops: np.ndarray) -> Iterator[tuple]:
+        """Align windows that lie one after the other; each has as many bytes in ``a`` as in ``b``.
+
+        Between two neighbouring token ends of either side lies the overlap of
+        exactly one pair of tokens.
+        """
+        end_a, end_b = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        ends = np.union1d(end_a, end_b)
+        links = (a[np.searchsorted(end_a, ends)].astype(np.int64) << 32 | b[np.searchsorted(end_b, ends)]).tobytes()
+        closes_a, closes_b = (own == other[np.searchsorted(other, own)] for own, other in ((end_a, end_b), (end_b, end_a)))
+        group_a, group_b = (np.cumsum(closes) - closes for closes in (closes_a, closes_b))
+        place_a = np.arange(len(a)) + np.append(0, np.flatnonzero(closes_b) + 1)[group_a]
+        place_b = np.arange(len(b)) + (np.flatnonzero(closes_a) + 1)[group_b]
+        written = np.empty(len(a) + len(b), object)
+        written[place_a] = np.where(closes_a, self.a_written[1][a], self.a_written[0][a])
+        written[place_b] = np.where(closes_b, self.b_written[1][b], self.b_written[0][b])
+        written = written.tolist()
+        raw_a, raw_b = (b"".join(table[ids].tolist()) for table, ids in ((self.a_bytes, a), (self.b_bytes, b)))
+        bytes_to = end_a[a_stops - 1]
+        stops = [np.append(0, to).tolist() for to in (
+            a_stops + b_stops, bytes_to, np.cumsum(closes_a)[a_stops - 1], np.searchsorted(ends, bytes_to, "right") * 8)]
+        for (i, j), (k, m), (g, h), (s, t) in zip(*map(pairwise, stops)):
+            if raw_a[k:m] == raw_b[k:m]:
+                yield "".join(written[i:j]), raw_a[k:m], h - g, links[s:t]
+            else:
+                yield "", None, 0, b""  # the tokenizers read different text
+
     def _anchors(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of each side that begin with a space at a byte where the other side has such a token too."""
         places = []
@@ -164,6 +164,18 @@ class Aligner(dict):
         return at_a[both[start_a] == 2], at_b[both[start_b] == 2]
 
 
+def _objects(values: Iterable) -> np.ndarray:
+    """An array of Python objects."""
+    values = list(values)
+    return np.fromiter(values, object, len(values))
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
 def _window_hash(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the ids from each place in ``at`` to the next."""
     place = np.arange(len(ids)) - np.repeat(at, np.diff(at, append=len(ids)))

@@ -41,13 +41,14 @@ def _packed(ids: list[int]) -> bytes:
 class _Table(dict):
     """Chunk to its ids as little-endian 32-bit integers, filled on demand."""
 
-    def __init__(self, segment):
+    def __init__(self, segment, entries: int | None = None):
         super().__init__()
         self.segment = segment
+        self.entries = entries or TABLE_ENTRIES
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self.segment(chunk)
-        if len(self) < TABLE_ENTRIES:
+        if len(self) < self.entries:
             self[chunk] = ids
         return ids
 
@@ -59,7 +60,7 @@ class PieceChunks:
     cross chunks, so segmenting chunks alone gives the ids of the whole text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, entries: int | None = None):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -67,7 +68,7 @@ class PieceChunks:
             if "▁" in self.model.id_to_piece(i).lstrip("▁"):
                 raise ValueError(f"{path} has pieces that cross a space marker")
         self.marker = self.model.piece_to_id("▁")
-        self.words = _Table(self._segment)
+        self.words = _Table(self._segment, entries)
         self.begin, self.end = _packed([self.model.bos_id()]), _packed([self.model.eos_id()])
 
     def _segment(self, chunk: str) -> bytes:
@@ -93,14 +94,14 @@ class WordChunks:
     Special token strings in a text count as ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, entries: int | None = None):
         import tokenizers
 
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.bare = _Table(lambda chunk: self._segment(chunk, self.bare, ""))
-        self.spaced = _Table(lambda chunk: self._segment(chunk, self.spaced, " "))
+        self.bare = _Table(lambda chunk: self._segment(chunk, self.bare, ""), entries)
+        self.spaced = _Table(lambda chunk: self._segment(chunk, self.spaced, " "), entries)
         self.marks = {c: _packed(self._whole(c)) for c in ".,\n"}
         #: How the tokenizer writes a letter, and a space before a word, in its vocabulary.
         self.letters = {ord(c): self._pieces(c)[0] for c in map(chr, range(0x250)) if _LATIN.fullmatch(c)}
@@ -170,12 +171,12 @@ class WordChunks:
 
 
 @functools.lru_cache(maxsize=None)
-def piece_chunks(path: str) -> PieceChunks:
+def piece_chunks(path: str, entries: int | None = None) -> PieceChunks:
     """The worker's table for a sentencepiece model; it stays for later tasks."""
-    return PieceChunks(path)
+    return PieceChunks(path, entries)
 
 
 @functools.lru_cache(maxsize=None)
-def word_chunks(path: str) -> WordChunks:
+def word_chunks(path: str, entries: int | None = None) -> WordChunks:
     """The worker's table for a tokenizers file; it stays for later tasks."""
-    return WordChunks(path)
+    return WordChunks(path, entries)
