@@ -26,7 +26,7 @@ from govflow.operators.routing import bounded_broadcast
 
 KNOWN_WINDOWS = 100_000
 #: A worker holds tables for two vocabularies besides the windows, so each is smaller than usual.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 250_000
 CHARS_AT_ONCE = 1_000_000
 #: Above this many different id pairs their counts are joined by shuffling.
 BROADCAST_PAIRS = 2_000_000
@@ -68,7 +68,7 @@ class Aligner(dict):
         ids = self.a.encode_all(" " + text if text else None for text in texts)
         held, chars = [], 0
         for text, a in zip(texts, ids):
-            held.append((text, a, np.frombuffer(self.b.encode(text), IDS)[1:-1]))
+            held.append((text, a))
             chars += len(text or "")
             if chars >= CHARS_AT_ONCE:
                 yield from self._align_some(held)
@@ -77,10 +77,11 @@ class Aligner(dict):
 
     def _align_some(self, texts: list[tuple]) -> Iterator[tuple]:
         """Align texts given with their ids; each distinct window of them is looked up once."""
-        even = [(text, a, b) for text, a, b in texts if text and self.a_size[a].sum() == self.b_size[b].sum()]
+        coded = self.b.encode_all(text for text, _ in texts)
+        even = [(text, a, b) for (text, a), b in zip(texts, coded) if text and self.a_size[a].sum() == self.b_size[b].sum()]
         found = self._join(even) if even else iter(())
         kept = {id(a) for _, a, _ in even}
-        for _, a, _ in texts:
+        for _, a in texts:
             yield next(found) if id(a) in kept else NOTHING
 
     def _join(self, texts: list[tuple]) -> Iterator[tuple]:

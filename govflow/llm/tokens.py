@@ -47,12 +47,31 @@ class _Table(dict):
         self.entries = entries or TABLE_ENTRIES
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self.segment(chunk)
+        return self.keep(chunk, self.segment(chunk))
+
+    def keep(self, chunk: str, ids: bytes) -> bytes:
+        """Enter the ids unless the table is full; returns them."""
         if len(self) < self.entries:
             self[chunk] = ids
         return ids
 
 
+def _distinct_chunks(texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """The number of every chunk between single spaces, the distinct chunks, and where each text begins."""
+    split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+    coded = split.values.dictionary_encode()
+    return coded.indices.to_numpy().copy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist(), split.offsets.to_numpy()
+
+
+def _put_together(entries: list[bytes], number: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Ids of each text from the ids of its numbered chunks."""
+    sizes = np.fromiter(map(len, entries), np.int64, len(entries)) // IDS.itemsize
+    starts, taken = np.cumsum(sizes) - sizes, sizes[number]
+    ends = np.cumsum(taken)
+    places = np.repeat(starts[number] - ends + taken, taken) + np.arange(ends[-1])
+    return np.split(np.frombuffer(b"".join(entries), IDS)[places], ends[bounds[1:-1] - 1])
+
+
 class PieceChunks:
     """A sentencepiece model whose pieces hold the space marker only at their start.
 
@@ -80,10 +99,29 @@ class PieceChunks:
         text = (text or "").replace("▁", " ")
         if not text:
             return self.begin + self.end
-        spaced = text[0] == " " or text[-1] == " " or "  " in text
-        chunks = [c[1:] for c in _SPACED.findall(" " + text)] if spaced else text.split(" ")
+        chunks = [c[1:] for c in _SPACED.findall(" " + text)] if self._uneven(text) else text.split(" ")
         return b"".join([self.begin, *map(self.words.__getitem__, chunks), self.end])
 
+    @staticmethod
+    def _uneven(text: str) -> bool:
+        return text[0] == " " or text[-1] == " " or "  " in text
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each text without begin and end ids; distinct chunks are looked up once for all of them."""
+        texts = [(text or "").replace("▁", " ") for text in texts]
+        even = [text for text in texts if text and not self._uneven(text)]
+        found = iter(self._gather(even) if even else ())
+        for text in texts:
+            yield next(found) if text and not self._uneven(text) else np.frombuffer(self.encode(text), IDS)[1:-1]
+
+    def _gather(self, texts: list[str]) -> list[np.ndarray]:
+        number, words, bounds = _distinct_chunks(texts)
+        entries = list(map(self.words.get, words))
+        new = [i for i, ids in enumerate(entries) if ids is None]
+        for i, ids in zip(new, self.model.encode([words[i] for i in new], num_threads=1)):
+            entries[i] = self.words.keep(words[i], _packed(ids))
+        return _put_together(entries, number, bounds)
+
     def decode(self, ids: bytes) -> str:
         return self.model.decode(np.frombuffer(ids, IDS).tolist())
 
@@ -156,18 +194,10 @@ class WordChunks:
 
     def _gather(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of texts in which each space is followed by something else."""
-        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
-        coded = split.values.dictionary_encode()
-        number, words = coded.indices.to_numpy().copy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        bounds = split.offsets.to_numpy()
+        number, words, bounds = _distinct_chunks(texts)
         first = [self.bare[words[i]] if words[i] else b"" for i in number[bounds[:-1]]]
         number[bounds[:-1]] = np.arange(len(words), len(words) + len(texts))  # no space stands before these
-        entries = [*map(self.spaced.__getitem__, words), *first]
-        sizes = np.fromiter(map(len, entries), np.int64, len(entries)) // IDS.itemsize
-        starts, taken = np.cumsum(sizes) - sizes, sizes[number]
-        ends = np.cumsum(taken)
-        places = np.repeat(starts[number] - ends + taken, taken) + np.arange(ends[-1])
-        return np.split(np.frombuffer(b"".join(entries), IDS)[places], ends[bounds[1:-1] - 1])
+        return _put_together([*map(self.spaced.__getitem__, words), *first], number, bounds)
 
 
 @functools.lru_cache(maxsize=None)
