@@ -41,13 +41,18 @@ def pending_items(queue: DataFrame) -> DataFrame:
     return blocked_row_number(items, ["delivery_project_id"], block, order, "delivery_seq")
 
 
+def classification_file(path: Column, module: Column) -> Column:
+    """The file that a project's classification splits are delivered to."""
+    return F.concat(F.regexp_replace(path, "/+$", ""), F.lit("/"), module, F.lit("_DATA_CLASSIFICATION.csv"))
+
+
 def destinations(items: DataFrame, reg: DataFrame) -> DataFrame:
     """Where each item is delivered, from the registry's current path and module."""
     r = bounded_broadcast(reg.select(F.col("project_name").alias("_p"), F.col("module_name").alias("_m"),
                                      F.col("delivery_path").alias("_path")))
     j = items.join(r, items.delivery_project_id == r._p, "left")
     base = F.regexp_replace(F.col("_path"), "/+$", "")
-    dest = F.when(F.col("kind") == "DC", F.concat(base, F.lit("/"), F.col("_m"), F.lit("_DATA_CLASSIFICATION.csv"))) \
+    dest = F.when(F.col("kind") == "DC", classification_file(F.col("_path"), F.col("_m"))) \
         .otherwise(F.concat(base, F.lit("/Policy_Term_Treatments.csv")))
     return j.withColumn("registered", F.col("_p").isNotNull()) \
         .withColumn("destination", F.when(F.col("registered"), dest)) \

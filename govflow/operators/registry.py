@@ -9,7 +9,7 @@ A file applies wholly or not at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from govflow.operators.feeds import CONFIG
@@ -125,3 +125,33 @@ def upsert_registry(reg: DataFrame, applied: DataFrame) -> DataFrame:
     last = allrows.groupBy("project_name").agg(
         F.max_by(F.struct(*REGISTRY_FIELDS, "entry_dt", "filename"), F.col("apply_order")).alias("r"))
     return last.select("project_name", "r.*")
+
+
+def versions(reg: DataFrame, applied: DataFrame) -> DataFrame:
+    """Every row a project ever had: ``project_name``, ``apply_order`` and ``version`` (its fields, and the config that set them)."""
+    return _with_base(reg, applied).select("project_name", "apply_order", F.struct("feed_id", *REGISTRY_FIELDS).alias("version"))
+
+
+def in_force(events: DataFrame, history: DataFrame, name: str) -> DataFrame:
+    """Add the version of each event's project that held when it arrived, null if there was none.
+
+    Events have ``project_name``, ``received_at`` and ``feed_id``.  Events and
+    versions are sorted together, and each event takes the last version before
+    it.  First every day with events gets the version it opens with, then days
+    are sorted by themselves, so a project with a large share of all events is
+    spread over its days.
+    """
+    day = F.date_trunc("day", "at").cast("timestamp_ntz").alias("day")
+    changes = history.select("project_name", F.col("apply_order.t").alias("at"), F.col("apply_order.f").alias("feed"),
+                             F.col("apply_order.p").alias("place"), "version")
+    placed = events.select("project_name", F.col("received_at").alias("at"), F.col("feed_id").alias("feed"), F.struct(*events.columns).alias("event"))
+    last = F.last("version", ignorenulls=True)
+
+    def before(*group: str) -> Column:
+        return last.over(Window.partitionBy(*group).orderBy("at", "feed", "place").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    days = placed.select("project_name", day).distinct().select("project_name", F.col("day").alias("at"), F.lit(True).alias("opens"))
+    opening = days.unionByName(changes, allowMissingColumns=True).withColumn("version", before("project_name")).where("opens")
+    rows = placed.unionByName(opening.drop("opens"), allowMissingColumns=True).unionByName(changes.where("at is not null"), allowMissingColumns=True)
+    found = rows.select("*", day).withColumn("version", before("project_name", "day")).where("event is not null")
+    return found.select("event.*", F.col("version").alias(name))
