@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -435,21 +433,24 @@ def ptt_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 def delivery_publish(spark: SparkSession, root: str, out_dir: str | None = None, max_tries: int = 3) -> DataFrame:
     """Copy each deliverable item's rows to its project's destination file; one outcome per item.
 
-    A destination's name carries no time, so of the items delivered to it the
-    last in queue order is what it holds in the end, and only that one is
-    written: headless CSV lines in source order under ``destination=<name>``,
-    a large item as several part files.  A write that fails is tried again,
-    ``max_tries`` times in all.  Outcomes are 1 delivered, 0 failed (the answer
-    was a failure, or there were no rows to copy) and 2 withheld for a
-    sensitive id; ``n_rows`` counts the rows of delivered items.
+    A destination's name carries no time, so it holds the item delivered last
+    in the end, and only that one is written: headless CSV lines in source
+    order under ``destination=<name>``, a large item as several part files.  A
+    destination that can't be written after ``max_tries`` doesn't hold back the
+    others.  Outcomes are 1 delivered, 0 failed (the answer was a failure, the
+    write failed, or there were no rows to copy) and 2 withheld for a sensitive
+    id; ``n_rows`` counts the rows of delivered items.
     """
     return published(DeliveryJob(spark, root), out_dir or run_dir(spark, root, "publish"), max_tries)
 
 
 def published(job: DeliveryJob, out_dir: str, max_tries: int = 3) -> DataFrame:
-    """Copy the job's deliverable items to their destination files under ``out_dir``; one outcome per item."""
+    """Copy the job's deliverable items to their destination files under ``out_dir``; one outcome per item.
+
+    Items whose destination can't be written are FAILED in the job's states from then on.
+    """
     plan = job.states.filter(F.col("state").isin(delivery.DELIVERED, delivery.FAILED, delivery.WITHHELD)).select(
-        *delivery.ITEM_KEY, "kind", "delivery_seq", "destination", "state").checkpoint()
+        *delivery.ITEM_KEY, "kind", "delivery_seq", "destination", "attempted_at", "state").checkpoint()
     delivered = plan.filter(F.col("state") == delivery.DELIVERED)
     options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     dc = job.queued_rows.select("feed_id", "project_name", "line_no", F.to_csv(F.struct(
@@ -463,15 +464,14 @@ def published(job: DeliveryJob, out_dir: str, max_tries: int = 3) -> DataFrame:
             items.filter(F.col("kind") == feeds.PTT).join(ptt, "feed_id"))
 
     last = delivered.groupBy("destination").agg(F.max_by(F.struct(*delivery.ITEM_KEY), F.struct(
-        "delivery_seq", *delivery.ITEM_KEY)).alias("item")).select("destination", "item.*")
+        "attempted_at", *delivery.ITEM_KEY)).alias("item")).select("destination", "item.*")
     final = rows_of(delivered.join(last, ["destination", *delivery.ITEM_KEY], "left_semi"))
-    for tried in range(1, max_tries + 1):
-        try:
-            sinks.write_text_partitions(final.select("destination", "line_no", "record"), out_dir, "destination", "line_no")
-            break
-        except (Py4JJavaError, PySparkException):
-            if tried == max_tries:
-                raise
+    unwritable = sinks.write_all_possible(final.select("destination", "line_no", "record"), out_dir, "destination", "line_no", max_tries)
+    if unwritable:
+        lost = (F.col("state") == delivery.DELIVERED) & F.col("destination").isin(unwritable)
+        job.states = job.states.withColumn("state", F.when(lost, delivery.FAILED).otherwise(F.col("state"))) \
+            .withColumn("error_text", F.when(lost, "NOT WRITTEN").otherwise(F.col("error_text")))
+        delivered = delivered.where(~F.col("destination").isin(unwritable))
     counts = rows_of(delivered).groupBy(*delivery.ITEM_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
     found = plan.join(counts, list(delivery.ITEM_KEY), "left")
     n_rows = F.coalesce(F.col("n_rows"), F.lit(0))

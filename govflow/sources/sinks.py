@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,6 +42,7 @@ CSV_READ_OPTIONS = {
     "nullValue": "\u0000",
     "emptyValue": "",
 }
+MAX_UNWRITABLE = 32
 
 
 def _writers(df: DataFrame) -> int:
@@ -96,6 +99,33 @@ def write_text_partitions(df: DataFrame, path: str, partition_by: str, order_by:
        .partitionBy(partition_by).text(path))
 
 
+def write_all_possible(df: DataFrame, path: str, partition_by: str, order_by: str, tries: int = 3) -> list[str]:
+    """Write text partitions; returns the ones that can't be written, so that these don't hold back the others.
+
+    A write that fails is done again in halves, down to single partitions, and
+    those are tried ``tries`` times.  More than ``MAX_UNWRITABLE`` of them mean
+    that the store itself is at fault, and the error is raised.
+    """
+    unwritable: list[str] = []
+    pending = [(df, 1, 1)]
+    while pending:
+        part, halvings, tried = pending.pop()
+        try:
+            write_text_partitions(part, path, partition_by, order_by)
+        except (Py4JJavaError, PySparkException):
+            names = [row[0] for row in part.select(partition_by).distinct().limit(2).collect()]
+            if len(names) > 1:
+                half = F.shiftright(F.xxhash64(partition_by), halvings).bitwiseAND(1)
+                pending += [(part.where(half == side), halvings + 1, 1) for side in (0, 1)]
+            elif tried < tries:
+                pending.append((part, halvings, tried + 1))
+            else:
+                unwritable += names
+            if len(unwritable) > MAX_UNWRITABLE:
+                raise
+    return unwritable
+
+
 def read_csv_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back files written by ``write_csv_partitions`` with an explicit schema.
 

@@ -71,6 +71,17 @@ def test_runs_start_from_each_other(spark, out_dir):
     assert spark.read.text(f"{state}/destinations").where("destination like 'gs://b/%CLASSIFICATION%'").first()[0] == "t,e,c,8"
 
 
+def test_a_destination_that_cannot_be_written_fails_alone(spark, out_dir):
+    long_name = "b" * 300  # no file system takes it
+    config = f"{{'beta': {{'mod_b': 'gs://{long_name}/'}}}}"
+    land(spark, out_dir, {1: FIRST[1], 2: ("target_bucket_1.txt", [config])}, [(1, "alpha", True), (1, "beta", True)])
+    state = f"{out_dir}/state"
+    found = states(distribution.distribution_batch_run(spark, out_dir, state))
+    assert found == {(1, "alpha"): ("NEW", "DELIVERED"), (1, "beta"): ("NEW", "FAILED")}
+    assert [r.delivery_project_id for r in StateStore(spark, state).state("delivery_queue").collect()] == ["beta"]
+    assert spark.read.text(f"{state}/destinations").first()[0] == "t,e,c,7"
+
+
 def test_a_run_that_breaks_off_leaves_the_former_state(spark, out_dir):
     store = StateStore(spark, out_dir)
     assert store.state("queue") is None
