@@ -91,9 +91,11 @@ def detail_entities(responses: DataFrame) -> DataFrame:
         F.when(~ok & parses, err["errorMessage"]).alias("error_message"))
 
 
-def _falsy(text: Column) -> Column:
+def _falsy(text: Column, path: str) -> Column:
+    """True for a missing, null, false, zero or empty value; the texts '0' and 'false' are none of these."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("entity"), path, "variant"))
     zero = text.rlike(r"^-?0+(\.0*)?([eE][+-]?\d+)?$")
-    return text.isNull() | text.isin("", "false", "[]", "{}", "null") | zero
+    return text.isNull() | (text == "") | (~F.coalesce(kind == "STRING", F.lit(False)) & (text.isin("false", "[]", "{}", "null") | zero))
 
 
 def project_fields(entities: DataFrame, paths: Sequence[str] = TABLE_FIELDS) -> DataFrame:
@@ -103,14 +105,12 @@ def project_fields(entities: DataFrame, paths: Sequence[str] = TABLE_FIELDS) ->
     order; ``created_at`` / ``modified_at`` parse the ISO 'Z' times.
     """
     out = entities
-    names = []
-    for p in paths:
-        name = p.split(".")[-1]
-        names.append(name)
-        out = out.withColumn(f"_raw_{name}", F.get_json_object("entity", "$." + p))
-    missing = F.filter(F.array(*[F.when(_falsy(F.col(f"_raw_{n}")), F.lit(n)) for n in names]),
-                       lambda x: x.isNotNull())
-    sel = [F.when(_falsy(F.col(f"_raw_{n}")), F.lit("")).otherwise(F.col(f"_raw_{n}")).alias(n) for n in names]
+    names = [p.split(".")[-1] for p in paths]
+    for name, p in zip(names, paths):
+        raw = F.get_json_object("entity", f"$.{p}")
+        out = out.withColumn(f"_raw_{name}", F.when(~_falsy(raw, f"$.{p}"), raw))
+    missing = F.filter(F.array(*[F.when(F.col(f"_raw_{n}").isNull(), F.lit(n)) for n in names]), lambda x: x.isNotNull())
+    sel = [F.coalesce(F.col(f"_raw_{n}"), F.lit("")).alias(n) for n in names]
     res = out.select(*[c for c in entities.columns if c not in names], *sel, missing.alias("missing_fields"))
     if "createTime" in names:
         res = res.withColumn("created_at", iso_utc(F.col("createTime")))

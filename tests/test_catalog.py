@@ -75,3 +75,11 @@ def test_policy_terms_and_rules(spark):
     assert sorted(r.guid for r in policy.term_errors(terms, details).collect()) == ["t2", "t3"]
     (ruled,) = policy.attach_rules(pts, details).collect()
     assert ruled.data_protection_rule == "x~y~z|a~~c"
+
+
+def test_texts_that_look_like_empty_values_are_kept(spark):
+    entity = '{"a": {"text": "0", "word": "false", "none": "null", "zero": 0, "no": false, "list": [], "blank": "", "gone": null}}'
+    names = ["text", "word", "none", "zero", "no", "list", "blank", "gone"]
+    row = catalog.project_fields(spark.createDataFrame([(entity,)], "entity string"), [f"a.{n}" for n in names]).first()
+    assert [row[n] for n in names] == ["0", "false", "null", "", "", "", "", ""]
+    assert row.missing_fields == names[3:]
