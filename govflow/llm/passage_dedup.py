@@ -1,14 +1,16 @@
 """Cutting passages that several documents repeat.
 
-A passage counts as repeated where every run of ``min_words`` words in it stands
-word for word, white space included, in a document with a smaller id.  Digests
-of whole runs are compared, so each cut word belongs to a run that one earlier
-document holds in that order.
-
-Comparing every run of every text would move more data than the texts have, so
-each run first names its anchor: of the shorter runs inside it, the one of lowest
-digest.  Equal runs have equal anchors, and only runs whose anchor occurs in
-several documents are compared.
+Texts are cut into chunks by their content: a gear hash rolls over the bytes, and
+a word starts a chunk where its value is the lowest of some stretch of
+neighbouring words.  An insertion therefore moves only the cuts next to it, and
+texts that share a passage share the chunks inside it.  Chunks are deduplicated by
+digest over all documents.
+
+A chunk is too short to be cut out by itself.  Stretches are so short that each run
+of ``min_words`` words holds a whole chunk, whatever stands around it.  Runs whose
+chunks all occur in several documents are compared by digests of the whole run, and
+words go only where an earlier document holds such a run word for word, white space
+included.
 """
 
 from __future__ import annotations
@@ -24,6 +26,11 @@ from govflow.llm.common import mixed, row_key, stored, with_columns
 MIN_PASSAGE_WORDS = 25
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+#: The gear hash moves by this many bits a byte, so that its 64 bits depend on the last six bytes ...
+GEAR_SHIFT, GEAR_BYTES = 11, 6
+#: ... and these belong to at most so many words, the white space before them included.
+GEAR_WORDS = 4
+_GEAR = mixed(np.arange(1, 257, dtype=np.uint64) * _ODD)
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
 
@@ -51,21 +58,50 @@ def joined(halves: np.ndarray, size: int) -> np.ndarray:
     return mixed(halves[:len(halves) - size // 2] * _ODD + halves[size // 2:])
 
 
-def runs_and_anchors(raw: bytes, starts: np.ndarray, ends: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each run of ``min_words`` words its digest and that of its anchor."""
-    if len(starts) < min_words:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    if min_words < 3:
-        runs = run_digests(raw, starts, ends, min_words)
-        return runs.view(np.int64), runs.view(np.int64)
-    lowest = run_digests(raw, starts, ends, (min_words + 1) // 2)
-    runs = joined(lowest, min_words)
-    reach, inside = 1, min_words // 2 + 1
-    while reach < inside:  # each turn widens the stretch that a minimum covers
-        step = min(reach, inside - reach)
-        lowest = np.minimum(lowest[:-step], lowest[step:])
+def gear_hashes(raw: bytes) -> np.ndarray:
+    """The rolling hash at each byte: the last value moved by ``GEAR_SHIFT`` bits, plus the byte's entry in a fixed table."""
+    entries = _GEAR[np.frombuffer(raw, np.uint8)]
+    hashes = entries.copy()
+    for back in range(1, min(GEAR_BYTES, len(raw))):
+        hashes[back:] += entries[:-back] << np.uint64(GEAR_SHIFT * back)
+    return hashes
+
+
+def lowest_places(values: np.ndarray, width: int) -> np.ndarray:
+    """For each stretch of ``width`` values the place of the lowest, the first one of equals."""
+    places = np.arange(len(values))
+    reach = 1
+    while reach < width:  # each turn widens the stretch that a place stands for
+        step = min(reach, width - reach)
+        left, right = places[:-step], places[step:]
+        places = np.where(values[right] < values[left], right, left)
         reach += step
-    return runs.view(np.int64), lowest.view(np.int64)
+    return places
+
+
+def chunks_and_runs(raw: bytes, starts: np.ndarray, ends: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digests of a text's chunks, and for each run of ``min_words`` words the first chunk inside it and the one after the last.
+
+    The two stretches at the ends of a run do not overlap, so their lowest places
+    differ; cuts between these are the same wherever the run stands.
+    """
+    if len(starts) < min_words:
+        return np.empty(0, np.int64), np.empty(0, np.intp), np.empty(0, np.intp)
+    inside = min_words - GEAR_WORDS + 1
+    width = inside // 2
+    lowest = lowest_places(gear_hashes(raw)[ends - 1][GEAR_WORDS - 1:], width)
+    cuts = np.unique(lowest)
+    edges = starts[cuts + GEAR_WORDS - 1].tolist()
+    digests = np.fromiter((xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(edges, edges[1:])), np.uint64, len(edges) - 1)
+    n_runs = len(starts) - min_words + 1
+    last = lowest[inside - width:]
+    return digests.view(np.int64), np.searchsorted(cuts, lowest[:n_runs]), np.searchsorted(cuts, last[:n_runs])
+
+
+def candidate_runs(chunks: np.ndarray, first: np.ndarray, after: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Which runs hold only chunks that are among the ``shared`` ones."""
+    alone = np.append(0, np.cumsum(~np.isin(chunks, shared)))
+    return alone[after] == alone[first]
 
 
 def repeated_spans(starts: np.ndarray, ends: np.ndarray, repeated: np.ndarray, min_words: int) -> list[tuple[int, int]]:
@@ -79,8 +115,8 @@ def repeated_spans(starts: np.ndarray, ends: np.ndarray, repeated: np.ndarray, m
 
 
 def in_several_documents(digests: DataFrame) -> DataFrame:
-    """``row, owner, digest, keeper`` of the digests that several owners have; the smallest is the keeper."""
-    single = digests.select("row", "owner", F.explode("digests").alias("digest"))
+    """``owner, digest, keeper`` of the digests that several owners have; the smallest is the keeper."""
+    single = digests.select("owner", F.explode("digests").alias("digest"))
     shared = (single.groupBy("digest").agg(F.min("owner").alias("keeper"), F.max("owner").alias("last"))
               .where("keeper <> last").select("digest", "keeper"))
     return single.join(shared, "digest")
@@ -95,21 +131,24 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WO
     space around them stays.  Null and empty texts are kept as they are.  Rows with
     equal ids are one document; texts without an id come after all others.
     """
-    def compared(text):
+    if min_words <= GEAR_WORDS:
+        raise ValueError(f"min_words must be over {GEAR_WORDS}")
+
+    def split(text):
         raw = (text or "").encode()
-        starts, ends = word_spans(raw)
-        return raw, starts, ends, *runs_and_anchors(raw, starts, ends, min_words)
+        return raw, *word_spans(raw)
 
     @F.pandas_udf("array<long>")
-    def anchors(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(compared(text)[4]) for text in texts], dtype=object)
+    def chunks(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(chunks_and_runs(*split(text), min_words)[0]) for text in texts], dtype=object)
 
     @F.pandas_udf("array<long>")
-    def anchored_runs(texts: pd.Series, shared: pd.Series) -> pd.Series:
-        def anchored(text, wanted):
-            *_, runs, lowest = compared(text)
-            return np.unique(runs[np.isin(lowest, wanted)])
-        return pd.Series([anchored(text, wanted) for text, wanted in zip(texts, shared)], dtype=object)
+    def runs_of_shared_chunks(texts: pd.Series, shared: pd.Series) -> pd.Series:
+        def wanted(text, digests):
+            words = split(text)
+            chosen = candidate_runs(*chunks_and_runs(*words, min_words), digests)
+            return np.unique(run_digests(*words, min_words)[chosen]).view(np.int64) if chosen.any() else np.empty(0, np.int64)
+        return pd.Series([wanted(text, digests) for text, digests in zip(texts, shared)], dtype=object)
 
     @F.pandas_udf("text string, passages array<struct<start: long, end: long>>")
     def without(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
@@ -118,7 +157,8 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WO
             if digests is None:
                 rows.append((text, []))
                 continue
-            raw, starts, ends, runs, _ = compared(text)
+            raw, starts, ends = split(text)
+            runs = run_digests(raw, starts, ends, min_words).view(np.int64) if len(starts) >= min_words else np.empty(0, np.int64)
             kept, passages, done, at = [], [], 0, 0
             for a, b in repeated_spans(starts, ends, np.isin(runs, digests), min_words):
                 before, cut = raw[done:a].decode(), raw[a:b].decode()
@@ -129,14 +169,15 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WO
         return pd.DataFrame(rows, columns=["text", "passages"])
 
     nameless = F.lit(1 << 62) + row_key().bitwiseAND(F.lit((1 << 61) - 1))
-    texts = documents.select(row_key().alias("row"), F.coalesce("doc_id", nameless).alias("owner"), "text")
-    anchored = in_several_documents(stored(texts.select("row", "owner", anchors("text").alias("digests"))))
-    wanted = anchored.groupBy("row").agg(F.collect_set("digest").alias("shared"))
-    runs = stored(texts.join(wanted, "row").select("row", "owner", anchored_runs("text", "shared").alias("digests")))
+    owner = F.coalesce("doc_id", nameless)
+    texts = documents.select(owner.alias("owner"), "text")
+    common = in_several_documents(stored(texts.select("owner", chunks("text").alias("digests"))))
+    wanted = common.groupBy("owner").agg(F.collect_set("digest").alias("shared"))
+    runs = stored(texts.join(wanted, "owner").select("owner", runs_of_shared_chunks("text", "shared").alias("digests")))
     repeated = (in_several_documents(runs).where("owner <> keeper")
-                .groupBy("row").agg(F.collect_set("digest").alias("_repeated")).withColumnRenamed("row", "_row"))
-    matched = with_columns(documents, _row=row_key()).join(repeated, "_row", "left")
+                .groupBy("owner").agg(F.collect_set("digest").alias("_repeated")).withColumnRenamed("owner", "_owner"))
+    matched = with_columns(documents, _owner=owner).join(repeated, "_owner", "left")
     cut = with_columns(matched, _cut=without("text", F.col("_repeated")))
     spans = F.col("_cut.passages")
     return with_columns(cut, text=F.col("_cut.text"), passages=spans, n_dropped_chars=F.aggregate(
-        spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)).drop("_row", "_repeated", "_cut")
+        spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)).drop("_owner", "_repeated", "_cut")

@@ -80,6 +80,36 @@ def test_passages_just_over_the_minimum_are_cut_whole(spark):
     assert [out[len(first) + i] for i in range(len(later))] == [f"{a}\n\t{b}" for a, b in around]
 
 
+def chunks_of(text):
+    raw = text.encode()
+    return passage_dedup.chunks_and_runs(raw, *passage_dedup.word_spans(raw), 25)
+
+
+def test_an_insertion_moves_only_nearby_cuts():
+    rng = random.Random(4)
+    text = sentence(rng, 3_000)
+    words = text.split()
+    before = chunks_of(text)[0].tolist()
+    after = chunks_of(" ".join([*words[:1_500], "inserted", *words[1_500:]]))[0].tolist()
+    same = next(i for i, (a, b) in enumerate(zip(before, after)) if a != b)
+    tail = next(i for i, (a, b) in enumerate(zip(before[::-1], after[::-1])) if a != b)
+    assert 300 < len(before) < 750 and len(before) - same - tail <= 5
+
+
+def test_equal_runs_hold_equal_whole_chunks():
+    rng = random.Random(9)
+    for alphabet in ("ab", "abcdefghij"):
+        for _ in range(300):
+            run = " ".join("".join(rng.choices(alphabet, k=rng.randint(1, 4))) for _ in range(25))
+            found = []
+            for _ in range(2):
+                n = rng.randint(0, 30)
+                around = sentence(rng, n) + rng.choice([" ", "\n", "\t\t"]), " " + sentence(rng, 30 - n)
+                digests, first, after = chunks_of((run if n == 0 else around[0] + run) + around[1])
+                found.append(digests[first[n]:after[n]].tolist())
+            assert found[0] and found[0] == found[1]
+
+
 def test_text_of_common_words_in_another_order_stays(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choices(["yes", "no", "0"], k=400)) for _ in range(200)]
