@@ -1,7 +1,7 @@
 """Quality rules as weak supervision.
 
 Rules look at surface counts of a text and vote "good" or "bad" or abstain.
-No rule decides alone.  Expectation-maximisation estimates from the votes on
+No rule decides alone: a single objection can be outvoted.  Expectation-maximisation estimates from the votes on
 all documents how often each rule votes either way on good and on bad texts;
 Bayes' rule then gives each combination of votes a probability of quality.
 Only the number of documents per combination reaches the driver, at most
@@ -26,30 +26,33 @@ def _share(part: str, whole: str) -> Column:
 
 
 def rules() -> dict[str, tuple[Column, Column]]:
-    """For each rule, when it votes bad and when it votes good; otherwise it abstains.
+    """For each rule, when it votes bad and when it votes good; between the two it abstains.
 
-    Most rules know one defect and say nothing of texts without it.  ``prose``
-    votes good for texts that have none of these defects.
+    Each looks at a trait of its own and knows nothing of the others.  Good
+    votes stand for what running prose mostly looks like, so one objection can be
+    outvoted if its rule has proved unreliable.
     """
-    never = F.lit(False)
-    letters = F.col("stats.n_upper") + F.col("stats.n_lower")
-    upper = F.col("stats.n_upper") / F.greatest(letters, F.lit(1))
+    upper = F.col("stats.n_upper") / F.greatest(F.col("stats.n_upper") + F.col("stats.n_lower"), F.lit(1))
     length = _share("word_chars", "n_words")
     symbols = _share("n_symbols", "n_words")
     outcries = _share("n_marks", "n_words")
     repeated = _share("n_repeat_words", "n_words")
     distinct = _share("n_distinct_words", "n_words")
     lines = _share("n_dup_lines", "n_lines")
-    prose = (symbols < 0.08) & (upper < 0.35) & (outcries < 0.15) & (repeated < 0.5) & (lines < 0.5) & length.between(2, 15)
+    ended = _share("n_ended_lines", "n_lines")
+    stops = _share("n_stops", "n_words")
+    digits = _share("n_digits", "word_chars")
     return {
-        "symbols": (symbols > 0.1, never),
-        "capitals": (upper > 0.4, never),
-        "outcries": (outcries > 0.2, never),
-        "repeated_words": (repeated > 0.5, never),
-        "repeated_lines": (lines > 0.5, never),
-        "word_length": ((length < 2) | (length > 15), never),
-        "variety": (distinct < 0.1, never),
-        "prose": (never, prose),
+        "symbols": (symbols > 0.1, symbols < 0.02),
+        "capitals": (upper > 0.4, upper < 0.1),
+        "outcries": (outcries > 0.2, outcries < 0.02),
+        "repeated_words": (repeated > 0.2, repeated < 0.05),
+        "repeated_lines": (lines > 0.2, lines < 0.05),
+        "word_length": ((length < 3) | (length > 10), length.between(4, 6.5)),
+        "variety": (distinct < 0.2, distinct > 0.4),
+        "line_ends": (ended < 0.3, ended > 0.9),
+        "punctuation": ((stops < 0.01) | (stops > 0.5), stops.between(0.04, 0.25)),
+        "digits": (digits > 0.2, digits < 0.02),
     }
 
 
@@ -92,13 +95,15 @@ def judge(counted: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts of fewer than 50 words, null and empty ones
     included, and texts in which over half of the words repeat.  They are
-    never kept, but still count for the rules' rates.  ``counted`` is read
-    twice, so pass a stored table.
+    never kept and don't count for the rules' rates.  Repeated rows count as often
+    as they occur; an empty table stays empty.  Input columns of these names give
+    way.  ``counted`` is read twice, so pass a stored table.
     """
     stats = F.col("stats")
     failed = (stats.n_words < MIN_WORDS) | (100 * stats.n_repeat_words > 50 * stats.n_words)
     voted = with_columns(counted, votes=votes(), base_failed=failed)
-    counts = {row.votes: row["count"] for row in voted.groupBy("votes").count().collect()}
+    combinations = voted.groupBy("votes").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    counts = {row.votes: row.n for row in combinations.collect()}
     learned = counted.sparkSession.createDataFrame(list(estimate(counts).items()), "votes string, quality double")
     judged = with_columns(voted.drop("quality"), _votes=F.col("votes")).join(
         F.broadcast(learned.withColumnRenamed("votes", "_cast")), F.col("_votes") == F.col("_cast")).drop("_votes", "_cast")

@@ -28,6 +28,22 @@ def test_rules_agree_with_labels(spark):
     assert np.mean([r.kept == bool(r.label) for r in judged]) > 0.97
 
 
+def test_unreliable_objections_are_outvoted(spark):
+    root = data_dir("sf0.1")
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality").withColumnRenamed("quality", "label")
+    judged = jobs.rule_quality(spark, root).where("not base_failed").join(labels, "doc_id").collect()
+    outvoted = [r for r in judged if r.kept and "-" in r.votes]
+    assert outvoted and all(r.label == 1 for r in outvoted)
+    all_must_pass = np.mean([("-" not in r.votes) == bool(r.label) for r in judged])
+    assert np.mean([r.kept == bool(r.label) for r in judged]) > all_must_pass
+
+
+def test_rules_overwrite_clashing_columns(spark):
+    docs = table(spark, rows([sentence(random.Random(2), 80)])).selectExpr("*", "'x' as votes", "'x' as quality", "7 as kept", "8 as stats")
+    judged = quality_rules.judge(quality_rules.with_stats(docs)).first()
+    assert 0 <= judged.quality <= 1 and judged.kept in (True, False) and len(judged.votes) == len(quality_rules.rules())
+
+
 def test_rules_on_odd_and_empty_tables(spark):
     judged = quality_rules.judge(quality_rules.with_stats(table(spark, rows(odd_texts())))).collect()
     assert len(judged) == len(odd_texts()) and not any(r.kept for r in judged)
@@ -169,3 +185,13 @@ def test_pipeline_packs_what_its_stages_keep(spark):
 def test_every_stage_takes_an_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table(spark, []), "").count() == 0
+
+
+def test_stages_keep_columns_named_like_their_own(spark):
+    docs = table(spark, rows([sentence(random.Random(i), 90) + "." for i in range(4)])).selectExpr(
+        "*", "'x' as quality", "'y' as kept", "5 as stats", "'z' as component_id")
+    for name, stage in corpus_pipeline.STAGES:
+        if name in ("quality_rules", "near_duplicates"):
+            out = stage(spark, docs, "")
+            assert out.dtypes == docs.dtypes
+            assert all((r.quality, r.kept, r.stats, r.component_id) == ("x", "y", 5, "z") for r in out.collect())
