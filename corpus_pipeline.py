@@ -19,11 +19,17 @@ def _like(out: DataFrame, docs: DataFrame) -> DataFrame:
     return out.select(*columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with neutral names for all columns but id and text, so that an operator's own columns can't clash with them."""
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"_column{i}" for i, c in enumerate(docs.columns)])
+
+
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     small_batches(spark)
-    counted = stored(quality_rules.with_stats(docs))
-    return quality_rules.judge(counted).where("kept").select(*docs.columns)
+    named = _numbered(docs)
+    counted = stored(quality_rules.with_stats(named))
+    return quality_rules.judge(counted).where("kept").select(*named.columns).toDF(*docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +41,9 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     small_batches(spark)
-    return near_duplicates.one_per_group(near_duplicates.near_duplicates(docs)).select(*docs.columns)
+    named = _numbered(docs)
+    marked = near_duplicates.near_duplicates(named, shingle=5)
+    return near_duplicates.one_per_group(marked).select(*named.columns).toDF(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
