@@ -79,6 +79,25 @@ SENTENCES = [
     ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
     ("zlib", "altered source", r"altered source versions must be plainly marked as such"),
     ("gpl", "general public", r"redistribute it and/or modify it under the terms of the gnu general public licen[sc]e"),
+    ("mit", "substantial portions", r"permission notice shall be included in all copies or substantial portions of the software"),
+    ("apache-2.0", "in compliance with the licen", r"you may not use this file except in compliance with the licen[sc]e"),
+    ("bsd", "redistributions", r"redistributions of source code must retain the above copyright notice"),
+    ("bsd-3-clause", "contributors may be used", r"names of its contributors may be used to endorse or promote products"),
+    ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display"),
+    ("bsl-1.0", "accompanying documentation", r"a copy of the software and accompanying documentation covered by this licen[sc]e"),
+    ("zlib", "origin of this software", r"the origin of this software must not be misrepresented"),
+    ("unlicense", "anyone is free", r"anyone is free to copy, modify, publish, use, compile, sell, or distribute this software"),
+    ("gpl-3.0", "copyleft", r"the gnu general public licen[sc]e is a free, copyleft licen[sc]e for software and other kinds of works"),
+    ("lgpl", "lesser general", r"redistribute it and/or modify it under the terms of the gnu lesser general public licen[sc]e"),
+    ("agpl-3.0", "affero", r"redistribute it and/or modify it under the terms of the gnu affero general public licen[sc]e"),
+    ("epl", "eclipse", r"accompanying materials are made available under the terms of the eclipse public licen[sc]e"),
+    ("cc0-1.0", "with this deed", r"the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("artistic", "intent of this document", r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("openssl", "openssl", r"this product includes software developed by the openssl project"),
+    ("ncsa", "deal with the software", r"to deal with the software without restriction"),
+    ("json", "not evil", r"the software shall be used for good, not evil"),
+    ("beerware", "buy me a beer", r"you think this stuff is worth it, you can buy me a beer in return"),
+    ("postgresql", "written agreement", r"for any purpose, without fee, and without a written agreement is hereby granted"),
     ("all-rights-reserved", "all rights reserved", r"all rights reserved"),
     ("public-domain", "public domain", r"(?:released|dedicated|placed) (?:in|in|to|into) the public domain"),
     ("proprietary", "proprietary", r"proprietary and confidential"),

@@ -87,7 +87,7 @@ def single_spaced(text: str) -> tuple[str, list[int], list[int]]:
 def detections(text: str) -> list[tuple[int, int, str, int]]:
     """``start, end, label, rank`` of each reference in a lower-case text, without those inside a stronger one.
 
-    Of equal ranks the longer reference wins, then the earlier one.
+    Of equal ranks the longer reference wins.
     """
     spaced, new, old = single_spaced(text)
 
@@ -98,22 +98,33 @@ def detections(text: str) -> list[tuple[int, int, str, int]]:
     numbers = sorted({i for _, (_, rules) in _keywords().iter(spaced) for i in rules})
     found = [(place(m.start()), place(m.end() - 1) + 1, rule.label, rule.rank)
              for rule in map(signatures().__getitem__, numbers) for m in rule.pattern.finditer(spaced)]
-    found.sort(key=lambda d: (d[3], d[0] - d[1], d[0]))
-    kept: list[tuple[int, int, str, int]] = []
-    for one in found:
-        if not any(k[0] <= one[0] and one[1] <= k[1] for k in kept):
+    return sorted(without_inner(found))
+
+
+def without_inner(found: list[tuple[int, int, str, int]]) -> list[tuple[int, int, str, int]]:
+    """References that lie in no other of the same or a higher rank; of equal ones the first.
+
+    By start, and the longest first, all that may hold a reference come before it.
+    So it is enough to know how far each rank has reached.
+    """
+    kept, reached = [], [-1] * len(CERTAINTY)
+    for one in sorted(found, key=lambda d: (d[0], -d[1], d[3])):
+        _, end, _, rank = one
+        if max(reached[:rank + 1]) < end:
             kept.append(one)
-    return sorted(kept)
+        reached[rank] = max(reached[rank], end)
+    return kept
 
 
 def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
     """Word numbers at which a licence phrase starts, with its label."""
     joined, found = b" %s " % b" ".join(words), []
     for phrase, label in PHRASES.items():
-        at = joined.find(b" %s " % phrase)
+        at, counted, number = joined.find(b" %s " % phrase), 0, 0
         while at >= 0:
-            found.append((joined.count(b" ", 0, at), label))
-            at = joined.find(b" %s " % phrase, at + 1)
+            number += joined.count(b" ", counted, at)
+            found.append((number, label))
+            counted, at = at, joined.find(b" %s " % phrase, at + 1)
     return found
 
 
@@ -140,6 +151,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     last place of the fixed phrases; ``base_labels`` of these and ``labels`` of all
     references, sorted and joined by commas; ``score``, the certainty that the
     text refers to a licence; ``references``: span and label of each.  Null and empty texts have none.
+    Rows are scanned one by one, so repeated rows get equal results; input columns of
+    these names give way.
     """
     fields = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "references"]
     kinds = ["long"] * 4 + ["string"] * 2 + ["double", "array<struct<start: long, end: long, label: string>>"]

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
+import time
 
 import pytest
 
 from govflow.llm import license_scan
 from govflow.llm.license_rules import FAMILIES, NAMES, SENTENCES
+from tests.llm.texts import odd_texts, rows, table
 
 
 @pytest.mark.parametrize("label, text", [
@@ -55,3 +58,40 @@ def test_every_form_of_a_reference_holds_a_keyword(label, keywords, pattern):
                                          ("libpng", "PNG reference library license")])
 def test_a_mention_alone_gets_its_label(label, text):
     assert license_scan.scan(text)[5] == label
+
+
+def plain_phrases(text: str) -> list[int]:
+    """Starts of the fixed phrases, found by comparing words one place after the other."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text))
+    phrases = [phrase.decode().split() for phrase in license_scan.PHRASES]
+    return [i for i in range(len(words)) for phrase in phrases if words[i:i + len(phrase)] == phrase]
+
+
+def test_phrases_on_a_table_with_odd_rows(spark):
+    rng = random.Random(1)
+    parts = ["MIT", "license", "Apache", "general", "public", "\n", "é", "-", ".", "mit license", "General Public License", "(c)"]
+    texts = [" ".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(200)] + odd_texts()
+    docs = table(spark, rows(texts) + rows(texts[:3])).selectExpr("*", "'x' as labels", "'x' as n_base", "1 as `references`")
+    found = license_scan.scan_licenses(docs).collect()
+    assert len(found) == len(texts) + 3
+    for r in found:
+        places = plain_phrases(r.text or "")
+        assert (r.n_base, r.first_word, r.last_word) == (len(places), min(places, default=None), max(places, default=None))
+        assert set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(","))
+    assert license_scan.scan_licenses(table(spark, [])).count() == 0
+
+
+def test_inner_references_go():
+    rng = random.Random(2)
+    for _ in range(500):
+        found = [(a, a + rng.randint(1, 9), rng.choice("xy"), rng.randint(0, 4)) for a in (rng.randint(0, 20) for _ in range(8))]
+        found = list({one[:2] + one[3:]: one for one in found}.values())
+        outer = [a for a in found if not any(b is not a and b[3] <= a[3] and b[0] <= a[0] and a[1] <= b[1] for b in found)]
+        assert sorted(license_scan.without_inner(found)) == sorted(outer)
+
+
+def test_a_text_full_of_references_takes_linear_time():
+    part = "Licensed under the Apache License 2.0 or the MIT license. "
+    begun = time.process_time()
+    _, n_base, *_ = license_scan.scan(part * 50_000)
+    assert n_base == 100_000 and time.process_time() - begun < 30
