@@ -11,9 +11,11 @@
    tied to the smallest node of that bucket, which is linear in the bucket's
    size, and connected components of these ties are clusters.  A pair at the
    threshold of 0.8 shares a cluster with a probability over 0.99999.
-4. Inside a cluster all full sets are compared exactly.  A large cluster is
-   cut into blocks by the size of its texts, and each pair of blocks is one
-   small piece of work that returns at most one link per node.
+4. Inside a cluster full sets are compared exactly.  A large cluster is cut into
+   blocks by the size and number of its texts.  Each block is compared in itself
+   and with a few representatives of the cluster, which already joins most near
+   copies.  After that only texts outside the cluster's largest group are
+   compared with the other blocks: two texts of one group need no further link.
 5. Connected components of the confirmed links are the result.
 """
 
@@ -22,7 +24,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govflow.llm.common import connected_components, grouped, mixed, row_key, shingle_set, stored, with_columns
@@ -30,6 +32,8 @@ from govflow.llm.common import connected_components, grouped, mixed, row_key, sh
 BINS = 256
 BANDS, ROWS = 42, 6
 BLOCK_CHARS = 1_000_000
+BLOCK_TEXTS = 1_500
+REPRESENTATIVES = 4
 COLUMNS_AT_ONCE = 4096
 
 _SEEDS = mixed(np.arange(1, 2 * BINS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -89,13 +93,13 @@ def linked(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> np.ndarr
         held = np.zeros((len(sets), min(COLUMNS_AT_ONCE, int(column[high - 1]) - start + 1)), np.float32)
         held[row[low:high], column[low:high] - start] = 1
         common += held @ held.T
-    links = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    links = (100 + percent) * common.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :])
     if blocks.min() != blocks.max():
         links &= blocks[:, None] != blocks[None, :]
     np.fill_diagonal(links, True)
-    label = np.arange(len(sets))
+    label = np.arange(len(sets), dtype=np.int32)
     while True:
-        lower = np.where(links, label[None, :], len(sets)).min(axis=1)
+        lower = np.where(links, label[None, :], np.int32(len(sets))).min(axis=1)
         if (lower == label).all():
             return label
         label = lower
@@ -130,6 +134,43 @@ def _confirmed(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     return dealt.mapInPandas(compare, "a long, b long")
 
 
+def _n_blocks() -> Column:
+    """Into how many blocks the nodes of a group are cut."""
+    return F.ceil(F.greatest(F.sum("chars") / BLOCK_CHARS, F.count("*") / BLOCK_TEXTS, F.lit(1))).cast("int")
+
+
+def _block(n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), n_blocks).cast("int")
+
+
+def _blocks_with_representatives(placed: DataFrame) -> DataFrame:
+    """Work on each block by itself; ``placed`` has root, node, row and n_blocks."""
+    own = placed.withColumn("block", _block(F.col("n_blocks")))
+    chosen = own.where("n_blocks > 1").groupBy("root", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(REPRESENTATIVES))) \
+        .agg(F.min_by(F.struct("node", "row", "block", "n_blocks"), "node").alias("r")).select("root", "r.*")
+    guests = chosen.withColumn("host", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).where("host <> block")
+    together = own.select("root", "node", "row", "block").union(guests.select("root", "node", "row", "host"))
+    return together.select("row", "node", F.lit(0).alias("block"), F.xxhash64("root", "block").alias("task"))
+
+
+def _blocks_between_groups(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Work on pairs of blocks of which one lies outside its cluster's largest group so far.
+
+    Blocks outside it have the first numbers; those inside it meet only them.
+    """
+    member = placed.where("n_blocks > 1").select("root", "node", "row", "chars").join(
+        groups.withColumnRenamed("root", "found"), "node", "left").withColumn("group", F.coalesce("found", "node"))
+    largest = member.groupBy("root", "group").count().groupBy("root").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    sided = member.join(largest, "root").withColumn("inside", F.col("group") == F.col("largest"))
+    cut = sided.groupBy("root", "inside").agg(_n_blocks().alias("n")).groupBy("root").agg(
+        F.max(F.when(~F.col("inside"), F.col("n"))).alias("n_out"), F.max(F.when(F.col("inside"), F.col("n"))).alias("n_in")).where("n_out > 0")
+    inside = F.col("inside")
+    return (sided.join(cut, "root")
+            .withColumn("block", F.when(inside, F.col("n_out") + _block(F.col("n_in"))).otherwise(_block(F.col("n_out"))))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, F.col("n_out")).otherwise(F.col("n_out") + F.col("n_in")) - 1)))
+            .select("row", "node", "block", F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("task")))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``shingle``-word runs have ``percent`` of their union in common.
 
@@ -152,14 +193,16 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     clusters = connected_components(ties)
 
     placed = clusters.join(nodes, "node")
-    cut = placed.groupBy("root").agg(F.ceil(F.sum("chars") / BLOCK_CHARS).cast("int").alias("n_blocks"))
-    own = F.pmod(F.xxhash64("node"), F.greatest("n_blocks", F.lit(1))).cast("int")
-    work = (placed.join(cut, "root").withColumn("block", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest("n_blocks", F.lit(1)) - 1)))
-            .select("row", "node", "block", F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("task")))
+    placed = stored(placed.join(placed.groupBy("root").agg(_n_blocks().alias("n_blocks")), "root"))
     texts = documents.select(row_key().alias("row"), "text").dropDuplicates(["row"])
-    links = _confirmed(texts.join(work, "row").select("task", "block", "node", "text"), shingle, percent)
+
+    def confirmed(work: DataFrame) -> DataFrame:
+        return _confirmed(texts.join(work, "row").select("task", "block", "node", "text"), shingle, percent)
+
+    links = stored(confirmed(_blocks_with_representatives(placed)))
     groups = connected_components(links)
+    if not placed.where("n_blocks > 1").isEmpty():
+        groups = connected_components(links.union(confirmed(_blocks_between_groups(placed, groups))))
 
     member = nodes.join(groups, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     least = member.groupBy("root").agg(F.min("id").alias("component_id"))

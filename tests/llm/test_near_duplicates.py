@@ -60,6 +60,15 @@ def test_groups_equal_all_pairs(spark, size, monkeypatch):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in out} == all_pairs(records, size)
 
 
+def test_many_short_near_copies_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 40)
+    rng = random.Random(7)
+    texts = family(rng, 150, 30, 2) + family(rng, 150, 30, 6) + family(rng, 90, 12, 2)
+    records = rows(texts)
+    out = near_duplicates.near_duplicates(table(spark, records), shingle=2).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in out} == all_pairs(records, 2)
+
+
 def test_one_row_of_each_group_stays(spark):
     records = rows(["one two three four five six"] * 4 + [None, "", "other words here now five six"]) * 2
     kept = near_duplicates.one_per_group(near_duplicates.near_duplicates(table(spark, records)))
