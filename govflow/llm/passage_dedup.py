@@ -26,10 +26,10 @@ from govflow.llm.common import mixed, row_key, stored, with_columns
 MIN_PASSAGE_WORDS = 25
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-#: The gear hash moves by this many bits a byte, so that its 64 bits depend on the last six bytes ...
-GEAR_SHIFT, GEAR_BYTES = 11, 6
-#: ... and these belong to at most so many words, the white space before them included.
-GEAR_WORDS = 4
+#: The gear hash moves by this many bits a byte, so that its 64 bits depend on the last three bytes ...
+GEAR_SHIFT, GEAR_BYTES = 22, 3
+#: ... and these belong to at most two words.
+GEAR_WORDS = 2
 _GEAR = mixed(np.arange(1, 257, dtype=np.uint64) * _ODD)
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
@@ -58,12 +58,15 @@ def joined(halves: np.ndarray, size: int) -> np.ndarray:
     return mixed(halves[:len(halves) - size // 2] * _ODD + halves[size // 2:])
 
 
-def gear_hashes(raw: bytes) -> np.ndarray:
-    """The rolling hash at each byte: the last value moved by ``GEAR_SHIFT`` bits, plus the byte's entry in a fixed table."""
-    entries = _GEAR[np.frombuffer(raw, np.uint8)]
-    hashes = entries.copy()
-    for back in range(1, min(GEAR_BYTES, len(raw))):
-        hashes[back:] += entries[:-back] << np.uint64(GEAR_SHIFT * back)
+def gear_hashes(raw: bytes, places: np.ndarray) -> np.ndarray:
+    """The rolling hash at some bytes: the value before moved by ``GEAR_SHIFT`` bits, plus the byte's entry in a fixed table.
+
+    Older bytes have left the 64 bits, so each value is made from the last few alone.
+    """
+    text = np.frombuffer(raw, np.uint8)
+    hashes = _GEAR[text[places]]
+    for back in range(1, GEAR_BYTES):
+        hashes += _GEAR[text[places - back]] << np.uint64(GEAR_SHIFT * back)
     return hashes
 
 
@@ -88,14 +91,14 @@ def chunks_and_runs(raw: bytes, starts: np.ndarray, ends: np.ndarray, min_words:
     if len(starts) < min_words:
         return np.empty(0, np.int64), np.empty(0, np.intp), np.empty(0, np.intp)
     inside = min_words - GEAR_WORDS + 1
-    width = inside // 2
-    lowest = lowest_places(gear_hashes(raw)[ends - 1][GEAR_WORDS - 1:], width)
-    cuts = np.unique(lowest)
-    edges = starts[cuts + GEAR_WORDS - 1].tolist()
+    width, n_runs = inside // 2, len(starts) - min_words + 1
+    lowest = lowest_places(gear_hashes(raw, ends[GEAR_WORDS - 1:] - 1), width)
+    is_cut = np.zeros(len(starts), np.intp)
+    is_cut[lowest] = 1
+    number = np.cumsum(is_cut) - 1
+    edges = starts[np.flatnonzero(is_cut) + GEAR_WORDS - 1].tolist()
     digests = np.fromiter((xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(edges, edges[1:])), np.uint64, len(edges) - 1)
-    n_runs = len(starts) - min_words + 1
-    last = lowest[inside - width:]
-    return digests.view(np.int64), np.searchsorted(cuts, lowest[:n_runs]), np.searchsorted(cuts, last[:n_runs])
+    return digests.view(np.int64), number[lowest[:n_runs]], number[lowest[inside - width:][:n_runs]]
 
 
 def candidate_runs(chunks: np.ndarray, first: np.ndarray, after: np.ndarray, shared: np.ndarray) -> np.ndarray:

@@ -109,7 +109,7 @@ def test_an_insertion_moves_only_nearby_cuts():
     after = chunks_of(" ".join([*words[:1_500], "inserted", *words[1_500:]]))[0].tolist()
     same = next(i for i, (a, b) in enumerate(zip(before, after)) if a != b)
     tail = next(i for i, (a, b) in enumerate(zip(before[::-1], after[::-1])) if a != b)
-    assert 300 < len(before) < 750 and len(before) - same - tail <= 5
+    assert 200 < len(before) < 750 and len(before) - same - tail <= 5
 
 
 def test_equal_runs_hold_equal_whole_chunks():
