@@ -14,61 +14,77 @@ Everything is built from Spark's own column functions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLES = 64
-TOGETHER = 2
+TOGETHER = 4
+QUANTILES = 1024
 DOCUMENTS_PER_BLOCK = 512
 SPACE = "[\\x20\\x09-\\x0D]+"
 
 
-def _uniform(bits: Column, start: int) -> Column:
-    """21 bits of a hash as a number between 0 and 1, both left out."""
-    return (F.shiftrightunsigned(bits, start).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / float(1 << 21)
+def _gamma(share: float, upper: bool) -> float:
+    """The value that a gamma variable of shape 2 exceeds (``upper``) or stays below with a probability of ``share``."""
+    low, high = 0.0, 64.0
+    for _ in range(48):
+        middle = (low + high) / 2
+        above = (1 + middle) * math.exp(-middle)
+        if (above < share) if upper else (1 - above > share):
+            high = middle
+        else:
+            low = middle
+    return low
 
 
-def _root(x: Column) -> Column:
-    """The 256th root, for ``_log``."""
-    for _ in range(8):
-        x = F.sqrt(x)
-    return x
+@cache
+def _quantiles(upper: bool) -> tuple[str, str]:
+    """Two tables of gamma values as text: one over all shares, one over those of its first entry.
 
+    Each starts at the end of the distribution that decides which word has the
+    lowest score: large rates, and small sizes, which are given as logarithms.
+    """
+    def table(width: float) -> str:
+        values = [_gamma((k + 0.5) / QUANTILES * width, upper) for k in range(QUANTILES)]
+        return ",".join(f"{x if upper else math.log(x):.7g}" for x in values)
 
-def _log(root: Column) -> Column:
-    """Logarithm of a number between 2**-42 and 2**42 from its 256th root, to a millionth.
+    return table(1.0), table(1.0 / QUANTILES)
 
-    Spark's own logarithm takes many times as long as roots and a fraction.
-    """
-    return (root * root - 1) * 768.0 / (root * root + root * 4 + 1)
+
+def _drawn(upper: bool, bits: Column, start: int) -> Column:
+    """A gamma variable from ten bits of a hash, and ten more from its top where the first are all 0."""
+    coarse, fine = (F.split(F.lit(table), ",").cast("array<double>") for table in _quantiles(upper))
+    place = F.shiftrightunsigned(bits, start).bitwiseAND(F.lit(QUANTILES - 1)).cast("int")
+    return F.when(place == 0, F.get(fine, F.shiftrightunsigned(bits, 54).cast("int"))).otherwise(F.get(coarse, place))
 
 
 def scored(words: DataFrame, *keys: str) -> DataFrame:
     """``s0``, ``s1`` ... for the samples from ``lane`` on: score of a weighted ``word`` in the high bits of a long,
-    what identifies the draw in the low 16.
+    what identifies the word and its weight step in the low 16.
 
-    The word's rate and size are gamma variables of shape 2, each the negative
-    logarithm of a product of two uniform ones.  Scores are logarithms.  Values
-    used more than once have a step of their own, so that each is computed once.
+    The word's rate and size are gamma variables of shape 2, read from tables of
+    their quantiles.  Scores are logarithms.  Values used more than once have a
+    step of their own, so that each is computed once.
     """
     def step(df: DataFrame, *kept: str, **made: Callable[[int], Column]) -> DataFrame:
         held = [f"{name}{k}" for name in kept for k in range(TOGETHER)]
-        return df.select(*keys, "lane", "weight", *held, *[column(k).alias(f"{name}{k}") for name, column in made.items() for k in range(TOGETHER)])
+        return df.select(*keys, "lane", "word", "weight", *held, *[column(k).alias(f"{name}{k}") for name, column in made.items() for k in range(TOGETHER)])
 
     def col(name: str) -> Callable[[int], Column]:
         return lambda k: F.col(f"{name}{k}")
 
-    bits, more, a, b, rate, turn = map(col, ("bits", "more", "a", "b", "rate", "turn"))
-    df = step(words, bits=lambda k: F.xxhash64("word", F.col("lane") + k), more=lambda k: F.xxhash64(F.col("lane") + k, "word"))
-    df = step(df, "bits", "more", a=lambda k: _root(_uniform(bits(k), 0) * _uniform(bits(k), 21)),
-              b=lambda k: _root(_uniform(more(k), 0) * _uniform(more(k), 21)))
-    df = step(df, "bits", "more", rate=lambda k: -_log(a(k)), b=lambda k: _root(-_log(b(k))))
-    df = step(df, "bits", "more", "rate", "b", turn=lambda k: F.floor(F.col("weight") / rate(k) + _uniform(bits(k), 42)))
+    bits, rate, size, shift, turn = map(col, ("bits", "rate", "size", "shift", "turn"))
+    df = step(words, bits=lambda k: F.xxhash64("word", F.col("lane") + k))
+    df = step(df, rate=lambda k: _drawn(True, bits(k), 0), size=lambda k: _drawn(False, bits(k), 10),
+              shift=lambda k: (F.shiftrightunsigned(bits(k), 20).bitwiseAND(F.lit((1 << 32) - 1)) + 0.5) / float(1 << 32))
+    df = step(df, "rate", "size", "shift", turn=lambda k: F.floor(F.col("weight") / rate(k) + shift(k)))
     return step(df, s=lambda k: F.shiftleft(
-        ((_log(b(k)) - rate(k) * (turn(k) - _uniform(bits(k), 42) + 1)) * float(1 << 24)).cast("long"), 16).bitwiseOR(
-        (F.shiftrightunsigned(more(k), 42) + turn(k) * 40_503).bitwiseAND(F.lit(0xFFFF))))
+        ((size(k) - rate(k) * (turn(k) - shift(k) + 1)) * float(1 << 24)).cast("long"), 16).bitwiseOR(
+        F.xxhash64("word", turn(k)).bitwiseAND(F.lit(0xFFFF))))
 
 
 def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
