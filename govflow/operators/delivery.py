@@ -25,6 +25,7 @@ QUEUE_COLUMNS = ("feed_id", "source_file_name", "source_file_received_time", "de
                  "last_delivery_attempt_time", "delivery_reattempt", "failed_desc", "status")
 ITEM_KEY = ("feed_id", "delivery_project_id", "split_file_name")
 DELIVERED, FAILED, BLOCKED, WITHHELD, UNREGISTERED = "DELIVERED", "FAILED", "BLOCKED", "WITHHELD", "UNREGISTERED"
+QUEUED, SUPERSEDED = "QUEUED", "SUPERSEDED"
 
 
 def item_kind(split_file_name: Column) -> Column:
@@ -76,8 +77,8 @@ def latest_outcomes(copy_outcomes: DataFrame) -> DataFrame:
         .select("feed_id", "project_name", "o.*")
 
 
-def drain_states(items: DataFrame, reg: DataFrame, facts: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Give every pending item one state: DELIVERED, FAILED, BLOCKED, WITHHELD or UNREGISTERED."""
+def with_answers(items: DataFrame, reg: DataFrame, facts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each item with its destination and what a try gives: ``_withheld``, ``_succeeded``, ``_would_fail``, ``_at`` and ``_err``."""
     d = destinations(items, reg)
     f = facts.select(F.col("feed_id").alias("_ff"), F.col("project_name").alias("_fp"), "split_rows",
                      "split_sensitive")
@@ -90,8 +91,14 @@ def drain_states(items: DataFrame, reg: DataFrame, facts: DataFrame, outcomes: D
     withheld = is_dc & F.coalesce(F.col("split_sensitive"), F.lit(False))
     succeeded = F.coalesce(F.col("_ok"), F.lit(False)) & (~is_dc | (F.coalesce(F.col("split_rows"), F.lit(0)) > 0))
     would_fail = is_dc & F.col("registered") & ~withheld & ~succeeded
-    base = j.withColumn("_withheld", withheld).withColumn("_succeeded", succeeded) \
-        .withColumn("_would_fail", would_fail)
+    return j.withColumn("_withheld", withheld).withColumn("_succeeded", succeeded) \
+        .withColumn("_would_fail", would_fail).drop("_ff", "_fp", "_of", "_op", "_ok")
+
+
+def drain_states(items: DataFrame, reg: DataFrame, facts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Give every pending item one state: DELIVERED, FAILED, BLOCKED, WITHHELD or UNREGISTERED."""
+    base = with_answers(items, reg, facts, outcomes)
+    is_dc = F.col("kind") == "DC"
     first_fail = base.filter("_would_fail").groupBy(F.col("delivery_project_id").alias("_fp2")) \
         .agg(F.min("delivery_seq").alias("first_failed_seq"))
     s = base.join(first_fail, base.delivery_project_id == first_fail._fp2, "left")
@@ -104,13 +111,13 @@ def drain_states(items: DataFrame, reg: DataFrame, facts: DataFrame, outcomes: D
     return (s.withColumn("state", state)
             .withColumn("attempted_at", F.when(tried, F.col("_at")))
             .withColumn("error_text", F.when(tried, F.col("_err")))
-            .drop("_ff", "_fp", "_of", "_op", "_at", "_ok", "_err", "_withheld", "_succeeded", "_would_fail", "_fp2"))
+            .drop("_at", "_err", "_withheld", "_succeeded", "_would_fail", "_fp2"))
 
 
 def settle(states: DataFrame, now: Column) -> DataFrame:
     """Queue after the drain: delivered and withheld items leave; failed items are marked for retry."""
     failed = F.col("state") == FAILED
-    keep = states.filter(F.col("state").isin(FAILED, BLOCKED, UNREGISTERED))
+    keep = states.filter(F.col("state").isin(FAILED, BLOCKED, UNREGISTERED, QUEUED))
     return keep.select(
         *[c for c in QUEUE_COLUMNS if c not in ("last_delivery_attempt_time", "delivery_reattempt",
                                                  "failed_desc", "status")],

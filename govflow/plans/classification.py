@@ -64,8 +64,8 @@ def read_splits(spark: SparkSession, path: str) -> DataFrame:
                               [F.col("_pos")], "row_order").drop("_file", "_block", "_pos")
 
 
-def quarantine_lines(job: FeedJob) -> DataFrame:
-    """Every rejected line of incoming uploads with its first-matching reason."""
+def rejected_uploads(job: FeedJob) -> DataFrame:
+    """Every line of the uploads that are rejected whole, with the reason."""
     from govflow.operators import registry as reg_ops
     cfg = reg_ops.validate_configs(reg_ops.config_entries(job.classified, job.lines, job.flag_key))
     bad_cfg = cfg.filter(~F.col("valid")).select("feed_id", F.lit("BAD_CONFIG").alias("reason"))
@@ -76,7 +76,12 @@ def quarantine_lines(job: FeedJob) -> DataFrame:
         .alias("reason"))
     # Both are small, a row per rejected feed or split: broadcast, so that no line's text is shuffled.
     feed_level = routing.bounded_broadcast(by_kind.unionByName(bad_cfg).unionByName(by_header).checkpoint())
-    whole = job.lines.join(feed_level, "feed_id").select("feed_id", "line_no", "reason", "text")
+    return job.lines.join(feed_level, "feed_id").select("feed_id", "line_no", "reason", "text")
+
+
+def quarantine_lines(job: FeedJob) -> DataFrame:
+    """Every rejected line of incoming uploads with its first-matching reason."""
+    whole = rejected_uploads(job)
     withheld = routing.bounded_broadcast(
         job.gate.filter(F.col("outcome") == "WITHHELD").select("feed_id", "project_name", "outcome").checkpoint())
     routed = routing.route_rows(feeds.clean_dc_rows(job.records, job.surplus, "text"), job.registry)
