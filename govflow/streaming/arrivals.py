@@ -11,7 +11,9 @@ own id.  Each micro-batch is handled with ``foreachBatch``:
   entries of one project are few);
 * the batch's result rows and the registry after the batch are written
   under ``batch_id=<id>`` with partition overwrite, so a batch replayed after
-  a failure rewrites the same files instead of adding to them.
+  a failure rewrites the same files instead of adding to them;
+* the delivery queue is drained after each valid or empty feed, as in
+  ``streaming.distribution``, whose tables lie under ``deliveries``.
 """
 
 from __future__ import annotations
@@ -21,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govflow.operators import feeds, registry as reg_ops, routing
-from govflow.session import input_key, shared_dir
+from govflow.session import checkpoint_dir, input_key, shared_dir
 from govflow.sources import sinks
+from govflow.sources.state import StateStore
 from govflow.sources.tables import Tables, read_stream
+from govflow.streaming import distribution
 
 ROW_COLUMNS = ("feed_id", "level", "project_name", "outcome", "n_rows")
 
@@ -103,8 +107,12 @@ def run_arrival_stream(spark: SparkSession, root: str, out_dir: str, checkpoint:
     base = routing.registry(t.targets)
     lines, flag_key = t.feed_lines, routing.flag_column(t.targets).upper()
 
+    deliveries = StateStore(spark, f"{out_dir}/deliveries")
+    checkpoint_dir(spark)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         handle_batch(spark, batch, lines, base, out_dir, batch_id, flag_key)
+        distribution.handle_batch(spark, root, batch, batch_id, deliveries)
 
     q = (stream.writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", checkpoint)
