@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,6 +48,18 @@ def test_split_record_inverts_the_csv_writer(spark, records):
         assert got[i] == want
 
 
+def test_a_record_is_split_once_for_all_its_cells(spark):
+    n = 20_000
+    headers = spark.range(1).select(
+        F.lit(1).cast("long").alias("feed_id"), F.lit("VALID").alias("status"), F.lit(feeds.DC).alias("kind"),
+        F.lit(n).alias("n_columns"), F.reverse(F.sequence(F.lit(0), F.lit(n - 1))).alias("perm"))
+    text = ",".join(['"a,b"', *map(str, range(1, n))])
+    begun = time.monotonic()
+    values = feeds.feed_records(headers, lines_df(spark, [(1, 1, text)])).select("values").first()[0]
+    assert time.monotonic() - begun < 30
+    assert values == [*map(str, range(n - 1, 0, -1)), "a,b"]
+
+
 def test_classify_first_rule_wins(spark):
     a = arrivals_df(spark, [
         (1, "inbound/dgf/data_classification_x.csv"),
