@@ -115,3 +115,18 @@ def test_cells_survive_the_round_trip_in_every_column(spark, out_dir):
     assert len([f for f in os.listdir(os.path.join(path, "feed_id=1", "project_name=p")) if f.endswith(".csv")]) == 1
     back = read_splits(spark, path).orderBy("row_order").collect()
     assert [tuple(r[:4]) for r in back] == [tuple(r[:4]) for r in rows.orderBy("line_no").collect()]
+
+
+def test_split_files_are_opened_once(spark, out_dir):
+    path = os.path.join(out_dir, "splits")
+    sinks.write_csv_partitions(_split_rows(spark), path, ["feed_id", "project_name"], ["line_no"], drop=["line_no"])
+    back = read_splits(spark, path)
+    assert back.count() == 6008
+    assert not [f for f in back.inputFiles() if f.endswith(".csv")]
+
+
+def test_writing_again_replaces_only_the_partitions_written(spark, out_dir):
+    path = os.path.join(out_dir, "table")
+    for rows in ([(1, "a"), (2, "b")], [(2, "c")]):
+        sinks.overwrite_parquet(spark.createDataFrame(rows, "feed_id int, text string"), path, ["feed_id"])
+    assert _as_rows(spark.read.parquet(path), ["feed_id", "text"]) == [(1, "a"), (2, "c")]
