@@ -102,6 +102,7 @@ def test_archive_files_hold_exactly_the_returned_rows(spark, out_dir):
     cols = returned_df.columns
     written = spark.read.parquet(path).select(*cols)
     assert _as_rows(returned_df, cols) == _as_rows(written, cols)
+    assert not [f for f in returned_df.inputFiles() if path in f], "one small file per feed is not opened again"
 
 
 def test_cells_survive_the_round_trip_in_every_column(spark, out_dir):
