@@ -9,9 +9,12 @@ from tests.conftest import data_dir
 def test_new_splits_are_queued_and_drained(spark, out_dir, monkeypatch):
     monkeypatch.setattr(delivery, "run_dir", lambda *_: out_dir)
     root = data_dir("sf0.001")
+    settled = []
+    monkeypatch.setattr(delivery.delivery, "settle", lambda states, now, settle=delivery.delivery.settle: settled.append(states) or settle(states, now))
     queued = delivery.dc_feed_ingest(spark, root).where("outcome = 'QUEUED'").select("feed_id").distinct()
     drained = spark.read.parquet(f"{out_dir}/queue").select("feed_id").union(spark.read.parquet(f"{out_dir}/history").select("feed_id"))
     assert queued.count() and not queued.join(drained, "feed_id", "left_anti").count()
+    assert not settled[0].inputFiles(), "the drain is computed once for all its outputs"
 
 
 def test_merged_registry_is_written(spark, out_dir, monkeypatch):
