@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govflow.llm.common import connected_components, grouped, mixed, row_key, shingle_set, stored, with_columns
+from govflow.operators.routing import bounded_broadcast
 
 BINS = 256
 BANDS, ROWS = 42, 6
@@ -194,7 +195,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
 
     placed = clusters.join(nodes, "node")
     placed = stored(placed.join(placed.groupBy("root").agg(_n_blocks().alias("n_blocks")), "root"))
-    texts = documents.select(row_key().alias("row"), "text").dropDuplicates(["row"])
+    # Most texts are like no other: only those in a cluster are moved to be compared.
+    clustered = bounded_broadcast(placed.select("row").distinct())
+    texts = documents.select(row_key().alias("row"), "text").join(clustered, "row", "left_semi").dropDuplicates(["row"])
 
     def confirmed(work: DataFrame) -> DataFrame:
         return _confirmed(texts.join(work, "row").select("task", "block", "node", "text"), shingle, percent)

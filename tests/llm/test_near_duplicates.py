@@ -91,3 +91,15 @@ def test_sketch_agreement_estimates_similarity():
         similarity = len(np.intersect1d(a, b)) / len(np.union1d(a, b))
         agree = (near_duplicates.similarity_sketch(a) == near_duplicates.similarity_sketch(b)).mean()
         assert abs(agree - similarity) < 0.15
+
+
+def test_texts_outside_clusters_are_not_moved(spark, monkeypatch):
+    plans, confirmed = [], near_duplicates._confirmed
+
+    def seen(texts, *settings):
+        plans.append(texts._jdf.queryExecution().optimizedPlan().toString())
+        return confirmed(texts, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", seen)
+    near_duplicates.near_duplicates(spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "d e f")], "doc_id long, text string")).count()
+    assert plans and all("LeftSemi" in plan for plan in plans)
