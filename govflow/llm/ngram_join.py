@@ -25,7 +25,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from govflow.llm.common import connected_components, grouped, row_key, shingle_set, stored, with_columns
@@ -126,10 +126,10 @@ def _sets(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
 
 def _prefixes(nodes: DataFrame, percent: int) -> DataFrame:
     """Per node the prefix n-grams that other nodes hold too (``keys``), and their places in its set."""
-    held = nodes.select("node", F.explode("ranked").alias("key"))
-    shared = held.groupBy("key").agg(F.count("key").alias("times")).where("times > 1")
-    found = held.join(shared, "key").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("times", "key"))).alias("listed"))
-    own = nodes.select("node", "n", "row", F.size("ranked").alias("n_ranked"), "others").join(found, "node", "left") \
+    times = F.count("key").over(Window.partitionBy("key"))  # one shuffle of all n-grams, where counting and joining back would take two
+    held = nodes.select("at", F.explode("ranked").alias("key")).withColumn("times", times).where("times > 1")
+    found = held.groupBy("at").agg(F.sort_array(F.collect_list(F.struct("times", "key"))).alias("listed"))
+    own = nodes.select("at", "node", "n", "row", F.size("ranked").alias("n_ranked"), "others").join(found, "at", "left") \
         .withColumn("listed", F.coalesce("listed", F.array().cast("array<struct<times: long, key: long>>")))
     alone = F.col("n_ranked") - F.size("listed")  # n-grams of no other node come before all others
     length = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
@@ -156,8 +156,9 @@ def _links(documents: DataFrame, work: DataFrame, shingle: int, percent: int) ->
 
     work = stored(work)
     texts = documents.select(row_key().alias("row"), "text").join(bounded_broadcast(work.select("row").distinct()), "row", "left_semi")
-    texts = texts.join(work, "row").dropDuplicates(["task", "node"])
-    return texts.repartition("task").sortWithinPartitions("task").mapInPandas(compare, "a long, b long")
+    # Moved to their task first: rows that repeat one another are then dropped without a second shuffle.
+    texts = texts.join(work, "row").repartition("task").dropDuplicates(["task", "node"])
+    return texts.sortWithinPartitions("task").mapInPandas(compare, "a long, b long")
 
 
 def similarity_join(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:

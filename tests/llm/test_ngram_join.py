@@ -39,3 +39,9 @@ def test_linked_sets_share_a_prefix_element():
     for size in range(1, 300):
         least = min(common for common in range(size + 1) if 100 * common >= 80 * size)
         assert ngram_join.prefix_length(size, 80) == size - least + 1
+
+
+def test_ranked_ngrams_are_shuffled_once(spark):
+    rows = spark.createDataFrame([(0, 7, 3, 1, [1, 2], [9])], "at long, row long, n long, node long, ranked array<long>, others array<long>")
+    plan = ngram_join._prefixes(rows, 80)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("explode(ranked") == 1
