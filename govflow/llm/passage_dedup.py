@@ -18,10 +18,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from govflow.llm.common import mixed, row_key, stored, with_columns
+from govflow.operators.routing import bounded_broadcast
 
 MIN_PASSAGE_WORDS = 25
 
@@ -119,10 +120,9 @@ def repeated_spans(starts: np.ndarray, ends: np.ndarray, repeated: np.ndarray, m
 
 def in_several_documents(digests: DataFrame) -> DataFrame:
     """``owner, digest, keeper`` of the digests that several owners have; the smallest is the keeper."""
-    single = digests.select("owner", F.explode("digests").alias("digest"))
-    shared = (single.groupBy("digest").agg(F.min("owner").alias("keeper"), F.max("owner").alias("last"))
-              .where("keeper <> last").select("digest", "keeper"))
-    return single.join(shared, "digest")
+    same = Window.partitionBy("digest")  # one shuffle of all digests, where grouping and joining back would take two
+    return digests.select("owner", F.explode("digests").alias("digest")).select(
+        "*", F.min("owner").over(same).alias("keeper"), F.max("owner").over(same).alias("last")).where("keeper <> last").drop("last")
 
 
 def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
@@ -157,9 +157,6 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WO
     def without(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         rows = []
         for text, digests in zip(texts, repeated):
-            if digests is None:
-                rows.append((text, []))
-                continue
             raw, starts, ends = split(text)
             runs = run_digests(raw, starts, ends, min_words).view(np.int64) if len(starts) >= min_words else np.empty(0, np.int64)
             kept, passages, done, at = [], [], 0, 0
@@ -177,10 +174,15 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_PASSAGE_WO
     common = in_several_documents(stored(texts.select("owner", chunks("text").alias("digests"))))
     wanted = common.groupBy("owner").agg(F.collect_set("digest").alias("shared"))
     runs = stored(texts.join(wanted, "owner").select("owner", runs_of_shared_chunks("text", "shared").alias("digests")))
-    repeated = (in_several_documents(runs).where("owner <> keeper")
-                .groupBy("owner").agg(F.collect_set("digest").alias("_repeated")).withColumnRenamed("owner", "_owner"))
-    matched = with_columns(documents, _owner=owner).join(repeated, "_owner", "left")
-    cut = with_columns(matched, _cut=without("text", F.col("_repeated")))
+    repeated = stored(in_several_documents(runs).where("owner <> keeper")
+                      .groupBy("owner").agg(F.collect_set("digest").alias("_repeated")).withColumnRenamed("owner", "_owner"))
+    # Most texts repeat nothing and stay where they are: only the others are shuffled to meet their digests.
+    named, owners = with_columns(documents, _owner=owner), bounded_broadcast(repeated.select("_owner"))
+    cut = named.join(owners, "_owner", "left_semi").join(repeated, "_owner")
+    cut = with_columns(cut, _cut=without("text", F.col("_repeated")))
     spans = F.col("_cut.passages")
-    return with_columns(cut, text=F.col("_cut.text"), passages=spans, n_dropped_chars=F.aggregate(
+    cut = with_columns(cut, text=F.col("_cut.text"), passages=spans, n_dropped_chars=F.aggregate(
         spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)).drop("_owner", "_repeated", "_cut")
+    whole = with_columns(named.join(owners, "_owner", "left_anti"), text=F.col("text"), passages=F.array().cast(
+        cut.schema["passages"].dataType), n_dropped_chars=F.lit(0).cast("long")).drop("_owner")
+    return whole.unionByName(cut)

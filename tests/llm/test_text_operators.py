@@ -85,6 +85,13 @@ def test_repeated_passage_stays_in_one_document(spark):
     assert passage_dedup.drop_repeated_passages(table(spark, [])).count() == 0
 
 
+def test_digests_are_shuffled_once(spark):
+    digests = spark.createDataFrame([(1, [1, 2]), (2, [2, 3]), (3, [2])], "owner long, digests array<long>")
+    shared = passage_dedup.in_several_documents(digests)
+    assert shared._jdf.queryExecution().executedPlan().toString().count("explode(") == 1
+    assert sorted((r.owner, r.digest, r.keeper) for r in shared.collect()) == [(1, 2, 1), (2, 2, 1), (3, 2, 1)]
+
+
 def test_passages_just_over_the_minimum_are_cut_whole(spark):
     rng = random.Random(5)
     passages = [sentence(rng, n) for n in (25, 26, 30, 40, 51, 60) for _ in range(10)]
