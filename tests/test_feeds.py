@@ -11,9 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from govflow.functions.csv import split_record
+from govflow.functions.csv import count_cells, split_record
 from govflow.functions.text import is_sensitive_id
-from govflow.operators import feeds, routing
+from govflow.operators import feeds, routing, snapshots
+from govflow.plans.context import FeedJob
+from tests.conftest import data_dir
 
 T0 = dt.datetime(2026, 1, 1, 8, 0, 0)
 
@@ -149,3 +151,19 @@ def test_routing_and_dispositions(spark):
     assert {r.project_name: r.outcome for r in gate.collect()} == {"p1": "WITHHELD", "p3": "PASSED"}
     honored = routing.gate_splits(routing.route_rows(rows, reg), reg, honor_flag=True)
     assert {r.project_name: r.outcome for r in honored.collect()}["p1"] == "WITHHELD"
+
+
+def test_only_lines_of_the_newest_snapshot_are_parsed_for_its_treatments(spark):
+    job = FeedJob(spark, data_dir("sf0.01"))
+    newest = snapshots.newest_snapshot(job.headers).first().feed_id
+    expected = job.records.where(F.col("feed_id") == newest)
+    assert sorted(job.newest_records.collect()) == sorted(expected.collect())
+    plan = job.newest_records._jdf.queryExecution().executedPlan().toString()
+    assert f"EqualTo(feed_id,{newest})" in plan, "the scan itself leaves out other feeds"
+
+
+def test_most_cells_are_counted_as_the_records_are_split(spark):
+    texts = ["", ",", "a,b", '"a,b"', '"a,b",c', '"a""b,",', 'a"b,c', '"a"b,c', '"open,c', '"two\nlines",x,', "é,ü"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    counted = rows.select(count_cells(F.col("t")), F.size(split_record(F.col("t")))).collect()
+    assert all(count == size for count, size in counted)
