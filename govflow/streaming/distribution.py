@@ -47,12 +47,14 @@ def timeline(job: DeliveryJob) -> DataFrame:
 def new_items(job: DeliveryJob, history: DataFrame) -> DataFrame:
     """Queue rows that the job's uploads add, each routed by the registry as it was when the upload landed.
 
-    Splits that this registry refuses are left in ``job.refused``, with the reason.
+    All splits are left in ``job.splits``, and those that this registry refuses in
+    ``job.refused``, with the reason.
     """
     landed = job.arrivals.select("feed_id", F.col("landed_at").alias("received_at"))
     version = F.col("then.status") == "ACTIVE"
-    splits = delivery.split_facts(job.dc_rows, job.sensitive_ids).join(landed, "feed_id")
-    splits = reg_ops.in_force(splits, history, "then").withColumn("accepted", F.coalesce(version, F.lit(False))).checkpoint()
+    splits = reg_ops.in_force(job.facts.join(landed, "feed_id"), history, "then") \
+        .withColumn("accepted", F.coalesce(version, F.lit(False))).checkpoint()
+    job.splits = splits
     job.refused = splits.where("not accepted or split_sensitive").select(
         "feed_id", "project_name", F.when(F.col("accepted"), "SENSITIVE").otherwise("INVALID_PROJECT").alias("reason"))
     job.routed = splits.where("accepted").select("feed_id", "project_name", "then.module_name", F.lit(routing.ACCEPTED).alias("route"))
@@ -127,12 +129,12 @@ def handle_batch(spark: SparkSession, root: str, arrivals: DataFrame, batch_id:
     if done is not None:
         job.registry = store.state("registry")
     landed = job.arrivals.select("feed_id", "landed_at")
-    entries = reg_ops.config_entries(job.classified, job.lines, job.flag_key)
-    applied = reg_ops.applied_entries(entries, reg_ops.validate_configs(entries)).join(landed, "feed_id") \
+    applied = reg_ops.applied_entries(job.config_entries, reg_ops.validate_configs(job.config_entries)).join(landed, "feed_id") \
         .withColumn("apply_order", F.col("apply_order").withField("t", F.col("landed_at"))).drop("landed_at").checkpoint()
     history = reg_ops.versions(job.registry, applied).checkpoint()
     line = timeline(job).checkpoint()
 
+    job.facts = delivery.split_facts(job.dc_rows, job.sensitive_ids).checkpoint()
     fresh = new_items(job, history).withColumn("entered", F.col("feed_id"))
     if done is None:
         waiting = one_per_item(job.t.delivery_queue).withColumn("state", F.lit(delivery.QUEUED)).withColumn("n_tries", F.lit(0).cast("long"))
@@ -140,16 +142,16 @@ def handle_batch(spark: SparkSession, root: str, arrivals: DataFrame, batch_id:
         waiting = store.state("delivery_queue").join(store.state("waiting"), KEY)
     items = waiting.unionByName(fresh, allowMissingColumns=True).fillna({"state": delivery.QUEUED, "n_tries": 0}).checkpoint()
     job.registry = reg_ops.upsert_registry(job.registry, applied).checkpoint()
-    # Lines of all feeds in the queue, also those that landed in other batches.
-    queued = DeliveryJob(spark, root)
-    queued.queue = items
-    feed_ids = routing.bounded_broadcast(items.select("feed_id").distinct())
-    queued.arrivals = job.t.feed_arrivals.join(feed_ids, "feed_id", "left_semi")
-    queued.lines = job.t.feed_lines.join(feed_ids, "feed_id", "left_semi")
-    job.queued_records, job.queued_rows = queued.queued_records, queued.queued_rows
+    # The queue also holds feeds that landed in other batches; only their lines are still to be read.
+    older = DeliveryJob(spark, root)
+    feed_ids = routing.bounded_broadcast(items.join(job.arrivals, "feed_id", "left_anti").select("feed_id").distinct().checkpoint())
+    older.arrivals = job.t.feed_arrivals.join(feed_ids, "feed_id", "left_semi")
+    older.lines = job.t.feed_lines.join(feed_ids, "feed_id", "left_semi")
+    job.queued_headers = job.headers.unionByName(older.headers)
+    facts = job.facts.unionByName(delivery.split_facts(older.dc_rows, job.sensitive_ids).checkpoint())
 
     numbered = delivery.pending_items(items).select(*KEY, "kind", "delivery_seq")
-    answered = delivery.with_answers(items.join(numbered, KEY), job.registry, delivery.split_facts(job.queued_rows, job.sensitive_ids),
+    answered = delivery.with_answers(items.join(numbered, KEY), job.registry, facts,
                                      delivery.latest_outcomes(job.t.copy_outcomes))
     job.states = drained(answered, line, history).checkpoint()
     published(job, f"{store.folder}/destinations")

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from govflow.operators import feeds
 from govflow.plans import delivery, distribution
 from govflow.sources.state import StateStore
 
@@ -98,3 +99,21 @@ def test_snapshots_that_every_project_has_are_released(spark, out_dir):
     land(spark, out_dir, {4: FIRST[4]}, [(4, "alpha", True)])
     delivery.ptt_feed_ingest(spark, out_dir, f"{out_dir}/run")
     assert [(r.feed_id, r.complete) for r in spark.read.parquet(f"{out_dir}/run/release").collect()] == [(4, True)]
+
+
+def test_only_feeds_that_a_destination_keeps_are_read_again(spark, out_dir, monkeypatch):
+    uploads = {i: (f"data_classification_{i}.csv", [DC_HEADER, f"alpha,t,e,c,{i}"]) for i in (1, 2, 3)}
+    land(spark, out_dir, uploads, [(i, "alpha", True) for i in uploads])
+    job = delivery.DeliveryJob(spark, out_dir)
+    job.queue = delivery.enqueued(job)
+    job.states = job.states.checkpoint()
+    read, records = [], feeds.feed_records
+
+    def noted(headers, lines):
+        read.append({r.feed_id for r in lines.select("feed_id").distinct().collect()})
+        return records(headers, lines)
+
+    monkeypatch.setattr(feeds, "feed_records", noted)
+    delivery.published(job, f"{out_dir}/destinations")
+    assert read == [{3}]
+    assert [r.value for r in spark.read.text(f"{out_dir}/destinations").collect()] == ["t,e,c,3"]
