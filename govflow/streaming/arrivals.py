@@ -7,13 +7,13 @@ own id.  Each micro-batch is handled with ``foreachBatch``:
 * arrivals are handled in (landed_at, feed_id) order;
 * the registry a DC arrival is routed against is the registry state
   carried from earlier batches, updated by the valid config uploads of this
-  batch that were handled before it (an as-of join per project: config
-  entries of one project are few);
+  batch that were handled before it;
 * the batch's result rows and the registry after the batch are written
   under ``batch_id=<id>`` with partition overwrite, so a batch replayed after
   a failure rewrites the same files instead of adding to them;
-* the delivery queue is drained after each valid or empty feed, as in
-  ``streaming.distribution``, whose tables lie under ``deliveries``.
+* the delivery queue is drained after each valid or empty feed.  Intake and
+  drain are one job, that of ``streaming.distribution``, so the lines of an
+  upload are read and routed once; its tables lie under ``deliveries``.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from govflow.operators import feeds, registry as reg_ops, routing
+from govflow.operators import feeds, routing
+from govflow.plans.delivery import DeliveryJob
 from govflow.session import checkpoint_dir, input_key, shared_dir
 from govflow.sources import sinks
 from govflow.sources.state import StateStore
@@ -46,75 +47,38 @@ def _previous_registry(spark: SparkSession, state_dir: str, batch_id: int, base:
     return states.filter(F.col("batch_id") == last).drop("batch_id")
 
 
-def handle_batch(spark: SparkSession, arrivals: DataFrame, lines: DataFrame, base_registry: DataFrame,
-                 out_dir: str, batch_id: int, flag_key: str) -> None:
-    """Route one micro-batch of arrivals and advance the registry state."""
-    state_dir = f"{out_dir}/registry"
-    current = _previous_registry(spark, state_dir, batch_id, base_registry)
-    classified = feeds.classify_arrivals(arrivals)
-    batch_lines = lines.join(classified.select("feed_id"), "feed_id", "left_semi")
-    order = F.struct(F.lit(1).alias("stage"), F.col("landed_at").alias("t"), F.col("feed_id").alias("f"))
-    # Registry changes of this batch, each with the order in which it was handled.
-    entries = reg_ops.config_entries(classified, batch_lines, flag_key)
-    validity = reg_ops.validate_configs(entries)
-    applied = entries.join(validity.filter("valid").select("feed_id"), "feed_id", "left_semi").select(
-        "project_name", "module_name", "delivery_path",
-        F.coalesce(F.col("flag"), F.lit("FALSE")).alias("gate_flag"),
-        F.coalesce(F.col("status"), F.lit("ACTIVE")).alias("status"),
-        F.col("received_at").alias("entry_dt"), F.col("file_name").alias("filename"),
-        F.struct(F.lit(1).alias("stage"), F.col("landed_at").alias("t"), F.col("feed_id").alias("f"),
-                 F.col("pos").cast("long").alias("p")).alias("apply_order"))
-    start = current.select(
-        "project_name", "module_name", "delivery_path", "gate_flag", "status", "entry_dt", "filename",
-        F.struct(F.lit(0).alias("stage"), F.lit(None).cast("timestamp_ntz").alias("t"),
-                 F.lit(None).cast("long").alias("f"), F.lit(None).cast("long").alias("p")).alias("apply_order"))
-    versions = start.unionByName(applied)
-    # DC intake of this batch against the registry as of each arrival.
-    headers = feeds.validate_headers(classified, batch_lines)
-    records = feeds.feed_records(headers, batch_lines)
-    outcomes = feeds.intake_outcomes(headers, records).filter(F.col("kind") == feeds.DC)
-    feed_rows = outcomes.filter(F.col("outcome") != "VALID").select(
+def intake_rows(job: DeliveryJob) -> DataFrame:
+    """Outcomes of a batch's DC uploads, each split routed by the registry as it was when its upload landed."""
+    feed_rows = job.outcomes.filter((F.col("kind") == feeds.DC) & (F.col("outcome") != "VALID")).select(
         "feed_id", F.lit("FEED").alias("level"), F.lit(None).cast("string").alias("project_name"),
         F.when(F.col("outcome") == "INVALID", F.lit("INVALID_HEADER")).otherwise(F.col("outcome")).alias("outcome"),
         F.col("n_data").alias("n_rows"))
-    splits = feeds.clean_dc_rows(records).groupBy("feed_id", "project_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    arrival_order = classified.select("feed_id", order.alias("_ord"))
-    s = splits.join(arrival_order, "feed_id")
-    v = versions.select(F.col("project_name").alias("_p"), F.col("status").alias("_s"), "apply_order")
-    asof = s.join(v, (s.project_name == v._p) & (
-        (F.col("apply_order.stage") == 0)
-        | (F.struct(F.col("apply_order.t"), F.col("apply_order.f")) < F.struct(F.col("_ord.t"), F.col("_ord.f")))),
-        "left")
-    latest = asof.groupBy("feed_id", "project_name", "n_rows").agg(
-        F.max_by("_s", "apply_order").alias("_status"))
-    split_rows = latest.select(
+    return feed_rows.unionByName(job.splits.select(
         "feed_id", F.lit("SPLIT").alias("level"), "project_name",
-        F.when(F.col("_status") == "ACTIVE", F.lit("QUEUED")).otherwise(F.lit("REJECTED_PROJECT")).alias("outcome"),
-        "n_rows")
-    rows = feed_rows.unionByName(split_rows).withColumn("batch_id", F.lit(batch_id))
-    sinks.overwrite_parquet(rows, f"{out_dir}/rows", ["batch_id"])
-    after = versions.groupBy("project_name").agg(
-        F.max_by(F.struct(*reg_ops.REGISTRY_FIELDS, "entry_dt", "filename"), F.col("apply_order")).alias("r"))
-    sinks.overwrite_parquet(after.select("project_name", "r.*").withColumn("batch_id", F.lit(batch_id)),
-                            state_dir, ["batch_id"])
+        F.when(F.col("accepted"), F.lit("QUEUED")).otherwise(F.lit("REJECTED_PROJECT")).alias("outcome"),
+        F.col("split_rows").alias("n_rows")))
+
+
+def handle_batch(spark: SparkSession, root: str, arrivals: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Route one micro-batch of arrivals, advance the registry state and drain the queue."""
+    state_dir = f"{out_dir}/registry"
+    base = routing.registry(Tables(spark, root).targets)
+
+    def keep(job: DeliveryJob) -> None:
+        batch = F.lit(batch_id).alias("batch_id")
+        sinks.overwrite_parquet(intake_rows(job).select("*", batch), f"{out_dir}/rows", ["batch_id"], F.col("feed_id"))
+        sinks.overwrite_parquet(job.registry.select("*", batch), state_dir, ["batch_id"])
+
+    distribution.handle_batch(spark, root, arrivals, batch_id, StateStore(spark, f"{out_dir}/deliveries"),
+                              _previous_registry(spark, state_dir, batch_id, base), keep)
 
 
 def run_arrival_stream(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every available arrival record, then return all result rows written so far."""
-    t = Tables(spark, root)
-    stream = read_stream(spark, root, "feed_arrivals", max_files_per_trigger)
-    base = routing.registry(t.targets)
-    lines, flag_key = t.feed_lines, routing.flag_column(t.targets).upper()
-
-    deliveries = StateStore(spark, f"{out_dir}/deliveries")
     checkpoint_dir(spark)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        handle_batch(spark, batch, lines, base, out_dir, batch_id, flag_key)
-        distribution.handle_batch(spark, root, batch, batch_id, deliveries)
-
-    q = (stream.writeStream.foreachBatch(on_batch)
+    q = (read_stream(spark, root, "feed_arrivals", max_files_per_trigger).writeStream
+         .foreachBatch(lambda batch, batch_id: handle_batch(spark, root, batch, out_dir, batch_id))
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()

@@ -15,6 +15,8 @@ number, so a batch that is repeated after a stop changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -118,15 +120,23 @@ def drained(items: DataFrame, line: DataFrame, history: DataFrame) -> DataFrame:
         *delivery.QUEUE_COLUMNS, "kind", "delivery_seq", "destination", "attempted_at", "error_text", "state", "ended_by", "n_tries", "tries")
 
 
-def handle_batch(spark: SparkSession, root: str, arrivals: DataFrame, batch_id: int, store: StateStore) -> None:
-    """Take in the uploads of one micro-batch and commit what they change, once."""
+def handle_batch(spark: SparkSession, root: str, arrivals: DataFrame, batch_id: int, store: StateStore,
+                 registry: DataFrame | None = None, keep: Callable[[DeliveryJob], None] | None = None) -> None:
+    """Take in the uploads of one micro-batch and commit what they change, once.
+
+    ``registry`` is the one to start from, by default the store's.  ``keep`` may
+    write more of the job's results.  It is called before they are committed, so
+    again if the batch is repeated after a stop.
+    """
     done = store.log("batches")
     if done is not None and not done.where(F.col("batch_id") == batch_id).isEmpty():
         return
     job = DeliveryJob(spark, root)
     job.arrivals = arrivals.checkpoint()
     job.lines = job.t.feed_lines.join(routing.bounded_broadcast(job.arrivals.select("feed_id")), "feed_id", "left_semi")
-    if done is not None:
+    if registry is not None:
+        job.registry = registry
+    elif done is not None:
         job.registry = store.state("registry")
     landed = job.arrivals.select("feed_id", "landed_at")
     applied = reg_ops.applied_entries(job.config_entries, reg_ops.validate_configs(job.config_entries)).join(landed, "feed_id") \
@@ -160,6 +170,8 @@ def handle_batch(spark: SparkSession, root: str, arrivals: DataFrame, batch_id:
     refused = routing.bounded_broadcast(job.refused.withColumnRenamed("feed_id", "_feed").withColumnRenamed("project_name", "_project"))
     refused_rows = feeds.clean_dc_rows(job.records, job.surplus, "text").join(
         refused, (F.col("feed_id") == F.col("_feed")) & F.col("project_name").eqNullSafe(F.col("_project")))
+    if keep is not None:
+        keep(job)
     store.commit(
         {"registry": job.registry, "delivery_queue": delivery.settle(states, job.now_col), "waiting": states.where(~ended).select(*KEY, "state", "n_tries")},
         {"items": states.where(ended).select(*COLUMNS), "history": delivery.history_rows(states),
