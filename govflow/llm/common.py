@@ -65,10 +65,12 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     size = min(size, len(words))
-    runs = hashes[: len(words) - size + 1].copy()
+    n_runs = len(words) - size + 1
+    runs, scrambled = hashes[:n_runs], mixed(hashes)
     for k in range(1, size):
-        runs = runs * _ODD + mixed(hashes[k: len(words) - size + 1 + k])
-    return np.unique(mixed(runs))
+        runs = runs * _ODD + scrambled[k: n_runs + k]
+    elements = np.sort(mixed(runs))  # np.unique takes several times as long for the few hundred runs of a text
+    return elements[np.append(True, elements[1:] != elements[:-1])]
 
 
 def grouped(batches: Iterator, key: str) -> Iterator:

@@ -34,7 +34,7 @@ from govflow.operators.routing import bounded_broadcast
 BLOCK_NODES = 2_000
 BLOCK_SHINGLES = 500_000
 SHARED_MEMBERS = 8
-RANGES = 32
+RANGES = 128
 _RANKED = np.uint64((1 << 64) // 3)
 
 
@@ -50,7 +50,7 @@ class Nodes:
         self.sets, self.percent = sets, percent
         self.size = np.array([len(s) for s in sets])
         #: Elements by range of hash, which bounds what two sets can't have in common.
-        self.spread = np.array([np.bincount((s >> np.uint64(59)).astype(np.intp), minlength=RANGES) for s in sets])
+        self.spread = np.array([np.bincount((s >> np.uint64(57)).astype(np.intp), minlength=RANGES) for s in sets], np.int32)
         self.order = np.argsort(self.size, kind="stable")
         rank = np.empty(len(sets), np.intp)
         rank[self.order] = np.arange(len(sets))
@@ -65,15 +65,19 @@ class Nodes:
         begins = np.searchsorted(key[listed], key)
         own = np.empty(len(listed), np.intp)
         own[listed] = np.arange(len(listed))
-        #: For each node, in order of place: where an n-gram's holders begin, and where the node is among them.
+        #: For each node, in order of place: where an n-gram's holders begin, and where the node is among them, if not first.
         self.lists = [[] for _ in sets]
-        for i in np.lexsort((place, node)):
-            self.lists[node[i]].append((begins[i], own[i]))
+        later = np.lexsort((place, node))
+        later = later[own[later] > begins[later]]
+        for x, first, last in zip(node[later].tolist(), begins[later].tolist(), own[later].tolist()):
+            self.lists[x].append((first, last))
 
     def candidates(self, x: int, first: int, own: int, open_to: np.ndarray) -> np.ndarray:
         """Smaller holders of an n-gram of ``x`` that may be linked with it; ``open_to`` marks those not yet met."""
         y, place = self.holder[first:own], self.place[first:own]
         new = open_to[y]
+        if not new.any():  # so it is for most n-grams: like texts share many, and are compared at the first
+            return y[:0]
         y, place = y[new], place[new]
         open_to[y] = False
         least = -(-self.percent * (self.size[x] + self.size[y]) // (100 + self.percent))  # in common, to be linked
