@@ -87,14 +87,27 @@ def scored(words: DataFrame, *keys: str) -> DataFrame:
         F.xxhash64("word", turn(k)).bitwiseAND(F.lit(0xFFFF))))
 
 
+def counted_words(texts: DataFrame, *keys: str) -> DataFrame:
+    """Hash and count (``times``) of each distinct ``word`` of every row's ``text``.
+
+    Words are counted inside their row, in the sorted array of their hashes: a
+    grouping by row and word would hold the words of all texts of a task at once.
+    """
+    trimmed = F.regexp_replace(F.coalesce("text", F.lit("")), f"^{SPACE}|{SPACE}$", "")
+    hashes = F.sort_array(F.transform(F.split(trimmed, SPACE), lambda word: F.xxhash64(word)))
+    ends = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), lambda i: ~F.get("hashes", i).eqNullSafe(F.get("hashes", i + 1)))
+    counts = F.transform("ends", lambda end, i: F.struct(
+        F.get("hashes", end).alias("word"), (end - F.coalesce(F.get("ends", i - 1), F.lit(-1))).alias("times")))
+    rows = texts.select(*keys, hashes.alias("hashes")).select(*keys, "hashes", ends.alias("ends"))
+    return rows.select(*keys, F.inline(counts))
+
+
 def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     """One row per distinct ``keys`` with ``samples``, an array of 64 small integers, for its ``text``.
 
     ``keys`` must name one row each.  Null, empty and blank texts hold one empty word.
     """
-    trimmed = F.regexp_replace(F.coalesce("text", F.lit("")), f"^{SPACE}|{SPACE}$", "")
-    words = texts.select(*keys, F.explode(F.split(trimmed, SPACE)).alias("word"))
-    weighted = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.log(F.count("*").cast("double")).alias("weight"))
+    weighted = counted_words(texts, *keys).select(*keys, "word", F.log(F.col("times").cast("double")).alias("weight"))
     # A few samples per aggregation keep the generated code small enough to be compiled.
     drawn = weighted.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES - 1), F.lit(TOGETHER))))
     lowest = [F.min(f"s{k}").alias(f"s{k}") for k in range(TOGETHER)]

@@ -160,6 +160,21 @@ def test_likeness_of_texts_with_one_dominant_word(spark):
     assert min(np.mean(np.equal(a, b)) for a in prints for b in prints) > 0.85
 
 
+def test_words_are_counted_inside_their_text(spark):
+    rng = random.Random(4)
+    texts = odd_texts() + ["a", "a a", "b a b  a\tb", " A a ", "é e\u0301 é", " ".join(rng.choices("abcde", k=300)), sentence(rng, 50)]
+    docs = table(spark, rows(texts))
+    counted = fingerprints.counted_words(docs, "doc_id").collect()
+    space = " \t\n\x0b\x0c\r"
+    words = {i: Counter("".join(" " if c in space else c for c in text or "").strip(" ").split(" ")) for i, text in enumerate(texts)}
+    expected = spark.createDataFrame(
+        [(i, word, n) for i, found in words.items() for word, n in found.items() if word or len(found) == 1], "doc_id long, w string, times int")
+    expected = expected.selectExpr("doc_id", "xxhash64(w) as word", "times").collect()
+    assert sorted(counted) == sorted(expected)
+    plan = fingerprints.fingerprints(docs, "doc_id")._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan and "partial_count" not in plan, "no task holds the words of all its texts"
+
+
 def test_next_text_in_descending_order_of_ids(spark):
     ids = [0, 1, 511, 512, 5000, 7]
     docs = table(spark, [(i, f"text {i}", None, None, None) for i in ids])
